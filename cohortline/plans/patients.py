@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.operators.clean import conform
 from cohortline.operators.current import change_feed, latest_rows, patients_as_of as _as_of
+from cohortline.operators.upsert import stage_by_batch, upsert_batches
 from cohortline.plans.stages import STAGE1, STAGE2, clean_stage as _clean_stage
 from cohortline.plans.stages import feature_stage as _feature_stage
 from cohortline.plans.tables import SurveyTables
@@ -139,3 +140,24 @@ def feature_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _utc(ts: str) -> str:
     """Timestamp text with an explicit UTC offset, so the session time zone does not shift it."""
     return ts if ts.endswith(("Z", "+00:00")) else ts + "+00:00"
+
+
+INCREMENTAL_UPSERT_SQL = f"""
+WITH keyed AS (SELECT * FROM survey_rows WHERE patient_id IS NOT NULL),
+first_seen AS (SELECT patient_id, min(ingested_at) AS first_seen_at FROM keyed GROUP BY patient_id)
+SELECT {sql_conformed("l.")}, l.batch_id AS source_batch_id, l.ingested_at AS updated_at, f.first_seen_at
+FROM ({sql_latest_lines()}) l JOIN first_seen f ON l.patient_id = f.patient_id
+"""
+
+
+def incremental_upsert(spark: SparkSession, tables_dir: str, batches_per_commit: int = 1) -> DataFrame:
+    """Merge delivered batches, in arrival order, into a restartable current-patients table.
+
+    Lines are staged by batch, then each batch is merged as one committed
+    upsert; batches already in the merge log are skipped, so a rerun resumes
+    with the first unmerged batch and re-running a merged one changes nothing.
+    """
+    t = SurveyTables(spark, tables_dir)
+    staged = stage_by_batch(t.rows, t.output_dir("upsert", "staged"))
+    target = t.run_dir("upsert", "target")
+    return upsert_batches(spark, staged, t.batches, t.layout, target, batches_per_commit)
