@@ -123,11 +123,19 @@ def extend_history(history_path: str, new_lines: DataFrame, layout: Layout) -> D
 
 
 def versions_from(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Versions of lines that may start with a seed row carrying its version number in ``_base``."""
+    """Versions of lines that may start with a seed row carrying its version number in ``_base``.
+
+    The lines and the version starts are checkpointed (reliably, to the
+    checkpoint folder), so each of the two ordered passes reads them instead
+    of recomputing the de-duplication before it.
+    """
     key = layout.key
     values = layout.non_key_names
+    checkpoint_root(lines.sparkSession)
+    lines = lines.checkpoint()
     n1 = ordered_neighbors(lines, key, LINE_ORDER, values)
     starts = n1.where(F.col("prev").isNull() | ~_same_values(values)).select(key, *values, *LINE_ORDER, "_base")
+    starts = starts.checkpoint()
     base = starts.groupBy(key).agg(F.max("_base").alias("_b0"))
     n2 = ordered_neighbors(starts, key, LINE_ORDER, ["ingested_at"]).join(base, key, "left")
     version = (F.col("pos") - 1 + F.coalesce(F.col("_b0"), F.lit(1))).cast("int")
