@@ -128,13 +128,21 @@ def approx_heavy_keys(rows: DataFrame, key: str, threshold: float = 0.01, max_it
 
 
 def approx_distinct_by(rows: DataFrame, group: Sequence[str], key: str, day_col: str = "ingested_at",
-                       lg_k: int = 14) -> DataFrame:
-    """Approximate distinct non-NULL ``key`` per group from mergeable per-day HLL sketches."""
-    daily = (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(*group, utc_date(day_col).alias("_day"))
-        .agg(F.hll_sketch_agg(key, lg_k).alias("_sk"))
-    )
+                       lg_k: int = 14, dims: DataFrame | None = None, via: str = "batch_id") -> DataFrame:
+    """Approximate distinct non-NULL ``key`` per group from mergeable per-day HLL sketches.
+
+    With ``dims``, rows are first sketched per (``via``, day); only those
+    sketches are joined to ``dims`` for the group columns and unioned per
+    group, so the join sees one row per batch and day instead of one per line.
+    """
+    keyed = rows.where(F.col(key).isNotNull())
+    day = utc_date(day_col).alias("_day")
+    if dims is None:
+        daily = keyed.groupBy(*group, day).agg(F.hll_sketch_agg(key, lg_k).alias("_sk"))
+    else:
+        per_via = keyed.groupBy(via, day).agg(F.hll_sketch_agg(key, lg_k).alias("_sk"))
+        daily = per_via.join(dims.select(via, *group), via).groupBy(*group, "_day").agg(
+            F.hll_union_agg("_sk").alias("_sk"))
     return daily.groupBy(*group).agg(
         F.hll_sketch_estimate(F.hll_union_agg("_sk")).cast("double").alias("approx_distinct_keys")
     )
@@ -178,7 +186,8 @@ def site_scorecard(rows: DataFrame, batches: DataFrame, sites: DataFrame, layout
     """Per sending site: landed, repeated, quarantined and heavy-key rows, and the quarantine share.
 
     ``heavy`` holds the reported heavy keys; at most 1/threshold keys can
-    qualify, so it is broadcast.
+    qualify, so it is broadcast.  Counts are reduced per line, then per
+    batch, before the join with the batch table.
     """
     key = layout.key
     hk = F.broadcast(heavy.select(F.col(key).alias("_hk")).distinct())
@@ -190,13 +199,16 @@ def site_scorecard(rows: DataFrame, batches: DataFrame, sites: DataFrame, layout
     per_line = flagged.groupBy(*LINE).agg(
         F.count(F.lit(1)).alias("copies"), F.max("_q").alias("_q"), F.max("_h").alias("_h")
     )
-    with_site = per_line.join(batches.select("batch_id", "site_code"), "batch_id", "left")
-    per_site = with_site.groupBy("site_code").agg(
+    per_batch = per_line.groupBy("batch_id").agg(
         F.sum("copies").alias("landed_rows"),
         (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"),
         F.sum(F.col("copies") * F.col("_q")).alias("quarantined_rows"),
         F.sum(F.col("copies") * F.col("_h")).alias("heavy_key_rows"),
     )
+    with_site = per_batch.join(batches.select("batch_id", "site_code"), "batch_id", "left")
+    per_site = with_site.groupBy("site_code").agg(
+        *[F.sum(c).alias(c) for c in ("landed_rows", "repeated_rows", "quarantined_rows", "heavy_key_rows")]
+    )
     return per_site.join(sites.select("site_code", "site_name"), "site_code", "left").select(
         "site_code", "site_name",
         F.col("landed_rows").cast("long"), F.col("repeated_rows").cast("long"),

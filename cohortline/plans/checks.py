@@ -195,8 +195,8 @@ def approx_distinct_patients_by_site(spark: SparkSession, tables_dir: str) -> Da
     """Estimated distinct patient keys per sending site, merged from per-day HLL sketches."""
     t = SurveyTables(spark, tables_dir)
     key = t.layout.key
-    rows = t.rows.select("batch_id", "ingested_at", key).join(t.batches.select("batch_id", "site_code"), "batch_id")
-    return quality.approx_distinct_by(rows, ["site_code"], key)
+    rows = t.rows.select("batch_id", "ingested_at", key)
+    return quality.approx_distinct_by(rows, ["site_code"], key, dims=t.batches)
 
 
 def site_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
