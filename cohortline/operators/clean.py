@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortline.functions.conform import cast_failed, to_int
+from cohortline.functions.conform import to_int
 from cohortline.spec import Layout
 
 
@@ -69,13 +69,19 @@ def conform(df: DataFrame, layout: Layout, keep: Iterable[str] = (), errors: str
     Integer fields become int (NULL when the text does not conform); text
     fields stay untouched.  ``keep`` columns go first, unchanged.  When
     ``errors`` is set, that column lists the fields whose non-NULL text failed,
-    in layout order joined by ',', or is NULL.
+    in layout order joined by ',', or is NULL.  Each field is conformed once;
+    the error list compares the conformed value with the raw text.
     """
-    cols = [F.col(c) for c in keep]
-    for f in layout.fields:
-        cols.append((to_int(f.name) if f.is_integer else F.col(f.name)).alias(f.name))
+    keep = list(keep)
+    ints = [f.name for f in layout.fields if f.is_integer]
+    staged = df.select(
+        *[F.col(c) for c in keep],
+        *[F.col(f.name).alias(f"_raw_{f.name}") for f in layout.fields if f.is_integer and errors],
+        *[(to_int(f.name) if f.is_integer else F.col(f.name)).alias(f.name) for f in layout.fields],
+    )
+    cols = [F.col(c) for c in keep] + [F.col(f.name) for f in layout.fields]
     if errors:
-        flags = [F.when(cast_failed(f.name), F.lit(f.name)) for f in layout.fields if f.is_integer]
+        flags = [F.when(F.col(f"_raw_{n}").isNotNull() & F.col(n).isNull(), F.lit(n)) for n in ints]
         joined = F.concat_ws(",", *flags)
         cols.append(F.when(joined != "", joined).alias(errors))
-    return df.select(*cols)
+    return staged.select(*cols)

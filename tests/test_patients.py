@@ -64,7 +64,11 @@ def test_to_int_rule(spark):
 
 
 def test_plan_shuffles_once(spark, small):
-    df = patients.latest_patient_rows(spark, small)
+    from cohortline.operators.current import latest_rows
+    from cohortline.plans.tables import SurveyTables
+
+    t = SurveyTables(spark, small)
+    df = latest_rows(t.table("survey_rows"), t.layout)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") <= 1
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
