@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortline.session import dataset_tag, fresh_dir, work_dir
+from cohortline.session import dataset_tag, fresh_dir, ship_package, work_dir
 from cohortline.sources.parquet import read_layout, read_table
 from cohortline.spec import Layout
 
@@ -34,6 +34,9 @@ class SurveyTables:
     spark: SparkSession
     root: str
 
+    def __post_init__(self):
+        ship_package(self.spark)
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 

@@ -9,12 +9,15 @@ fresh temporary folder of its own.
 from __future__ import annotations
 
 import hashlib
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
 _LOCAL_ROOTS: dict[int, str] = {}
+_SHIPPED: set[str] = set()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -52,3 +55,29 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, never used folder under the checkpoint root (one per run)."""
     return work_dir(spark, *parts, uuid.uuid4().hex[:12])
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Tasks that run Python (archive expansion, CSV parsing, key
+    normalisation, correlation partials) unpickle functions of this package,
+    so workers must be able to import it.  The package is zipped once per
+    application and handed to ``SparkContext.addPyFile``, which copies it to
+    every executor.  Deployments that install the package on the executors
+    need nothing more.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="cohortline-code-"), "cohortline.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("cohortline", os.path.relpath(full, pkg)))
+    sc.addPyFile(out)
+    _SHIPPED.add(app)

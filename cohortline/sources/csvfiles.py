@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.operators.clean import drop_optional, rename_columns
-from cohortline.session import checkpoint_root
+from cohortline.session import checkpoint_root, ship_package
 from cohortline.sources import csvtext
 from cohortline.spec import Layout
 
@@ -32,6 +32,7 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
 def parse_csv_folder(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Parse every CSV file under ``path`` once; the result is checkpointed (see :mod:`csvtext`)."""
     checkpoint_root(spark)
+    ship_package(spark)
     files = read_csv_files(spark, path).withColumn("_id", F.lit(None).cast("long"))
     return csvtext.parse_csv_contents(files, layout, "_id", "path", "content").checkpoint()
 
