@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Sequence
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -148,20 +146,3 @@ def identity_components(rows: DataFrame, current: DataFrame, layout: Layout) ->
         F.col("node").alias(key), F.col("label").alias("component_id"), "component_size"
     )
 
-
-def components_by_brute_force(pairs: Sequence[tuple[str, str]]) -> dict[str, str]:
-    """Union-find over explicit links; a small reference used to test :func:`connected_components`."""
-    parent: dict[str, str] = {}
-
-    def find(x):
-        parent.setdefault(x, x)
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    for a, b in pairs:
-        ra, rb = find(a), find(b)
-        if ra != rb:
-            parent[max(ra, rb)] = min(ra, rb)
-    return {x: find(x) for x in list(parent)}

@@ -29,6 +29,24 @@ def test_normalize_key_text():
     assert n("   ") == ""
 
 
+def _union_find(pairs):
+    """Smallest member of each connected set of the linked pairs, by plain union-find."""
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in pairs:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    return {x: find(x) for x in list(parent)}
+
+
 def _python_variants(rows):
     counts = {}
     for r in rows:
@@ -69,7 +87,7 @@ def test_components_match_union_find(spark, odd):
             profiles.setdefault(prof, []).append(r["patient_id"])
     for group in list(by_norm.values()) + list(profiles.values()):
         links += [(group[0], g) for g in group[1:]]
-    label = identity.components_by_brute_force(links)
+    label = _union_find(links)
     sizes = {}
     for k, lab in label.items():
         sizes[lab] = sizes.get(lab, 0) + 1
