@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.functions.conform import to_int
+from cohortline.functions.conform import declared_length, to_int
 from cohortline.functions.time import utc_date
 from cohortline.operators.constraints import rule_flags, rule_reasons
 from cohortline.spec import Layout
@@ -222,3 +222,57 @@ def landed_schema_names(rows: DataFrame, layout: Layout) -> list[str]:
     names = [c for c in rows.columns if c == "export_index"]
     return names + [n for n in layout.names if n in rows.columns]
 
+
+
+# Key texts that site software writes when no id was entered, compared ignoring case.
+BLANK_LIKE_KEYS = ("-", "null", "n/a")
+
+
+def key_hygiene(rows: DataFrame, batches: DataFrame, layout: Layout, heavy: DataFrame, normalize) -> DataFrame:
+    """Per site: how landed keys are typed.
+
+    Counts rows whose key is NULL or blank-like (empty after trimming white
+    space, or a placeholder text such as '-', 'NULL' or 'n/a'), a heavy key
+    (``heavy``, at most 1/threshold keys, broadcast), padded with white space
+    (including no-break and ideographic spaces), spelled in a non-canonical
+    form (``normalize`` gives another text), or over the declared length.
+    Rows are first reduced per (batch_id, key), normalisation runs once per
+    distinct key, and per-batch sums are joined to the batch table.
+    """
+    key = layout.key
+    limit = layout.key_field.max_length
+    per_key = rows.groupBy("batch_id", key).agg(F.count(F.lit(1)).alias("n"))
+    keys = per_key.select(key).where(F.col(key).isNotNull()).distinct()
+    canon = keys.withColumn("_norm", normalize(F.col(key)))
+    hk = F.broadcast(heavy.select(F.col(key).alias("_hk")).distinct())
+    k = F.col(key)
+    stripped = F.regexp_replace(k, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    blank = k.isNull() | (stripped == "") | F.lower(stripped).isin(list(BLANK_LIKE_KEYS))
+    flagged = (
+        per_key.join(canon, key, "left").join(hk, k == F.col("_hk"), "left")
+        .select(
+            "batch_id", "n",
+            blank.cast("int").alias("_blank"),
+            F.col("_hk").isNotNull().cast("int").alias("_heavy"),
+            (k.isNotNull() & (stripped != k)).cast("int").alias("_padded"),
+            (k.isNotNull() & ~blank & (F.col("_norm") != k)).cast("int").alias("_variant"),
+            F.coalesce(declared_length(k) > F.lit(limit), F.lit(False)).cast("int").alias("_long"),
+        )
+    )
+    issue = (F.col("_blank") + F.col("_heavy") + F.col("_padded") + F.col("_variant") + F.col("_long")) > 0
+    per_batch = flagged.groupBy("batch_id").agg(
+        F.sum("n").alias("landed_rows"),
+        F.sum(F.col("n") * F.col("_blank")).alias("blank_like_rows"),
+        F.sum(F.col("n") * F.col("_heavy")).alias("placeholder_rows"),
+        F.sum(F.col("n") * F.col("_padded")).alias("padded_rows"),
+        F.sum(F.col("n") * F.col("_variant")).alias("variant_rows"),
+        F.sum(F.col("n") * F.col("_long")).alias("over_length_rows"),
+        F.sum(F.when(~issue, F.col("n")).otherwise(0)).alias("clean_rows"),
+    )
+    counts = ["landed_rows", "blank_like_rows", "placeholder_rows", "padded_rows", "variant_rows",
+              "over_length_rows", "clean_rows"]
+    per_site = per_batch.join(batches.select("batch_id", "site_code"), "batch_id", "left").groupBy("site_code").agg(
+        *[F.sum(c).cast("long").alias(c) for c in counts]
+    )
+    return per_site.withColumn("clean_share", (F.col("clean_rows") / F.col("landed_rows")).cast("double"))
+

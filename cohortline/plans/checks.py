@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortline.functions.conform import declared_length
 from cohortline.operators import quality
 from cohortline.operators.constraints import domain_violations, key_violations
+from cohortline.operators.identity import normalize_key
 from cohortline.plans.patients import sql_int
 from cohortline.plans.tables import SurveyTables
 from cohortline.spec import PATIENT_LAYOUT
@@ -210,3 +211,10 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fill, distinct values, blanks, integer conformity, range and longest text of each raw field."""
     t = SurveyTables(spark, tables_dir)
     return quality.column_profile(t.rows, quality.landed_schema_names(t.rows, t.layout))
+
+
+def site_key_hygiene(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site: rows whose key is blank-like, a placeholder, padded, a variant spelling or too long."""
+    t = SurveyTables(spark, tables_dir)
+    heavy = quality.heavy_keys(t.rows, t.layout.key, HEAVY_SHARE)
+    return quality.key_hygiene(t.rows, t.batches, t.layout, heavy, normalize_key)

@@ -82,3 +82,39 @@ def test_approx_distinct_by_site(spark, medium):
     assert set(exact) == set(approx)
     for site, n in exact.items():
         assert abs(approx[site] - n) <= 0.05 * n
+
+
+def test_site_key_hygiene_against_python(spark, odd):
+    import re
+
+    from cohortline.operators.identity import normalize_key_text
+
+    t = checks.SurveyTables(spark, odd)
+    site_of = {r.batch_id: r.site_code for r in t.batches.collect()}
+    keys = [(r.batch_id, r.patient_id) for r in t.rows.select("batch_id", "patient_id").collect()]
+    keyed = [k for _, k in keys if k is not None]
+    counts = {}
+    for k in keyed:
+        counts[k] = counts.get(k, 0) + 1
+    heavy = {k for k, c in counts.items() if c * 100 >= len(keyed)}
+    space = "[ \t\n\x0b\f\r\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
+    want = {}
+    for b, k in keys:
+        site = site_of.get(b)
+        w = want.setdefault(site, [0] * 7)
+        stripped = None if k is None else re.sub(f"^{space}|{space}$", "", k)
+        blank = k is None or stripped == "" or stripped.lower() in ("-", "null", "n/a")
+        flags = [
+            blank,
+            k in heavy,
+            k is not None and stripped != k,
+            k is not None and not blank and normalize_key_text(k) != k,
+            k is not None and len(k.rstrip(" ")) > 50,
+        ]
+        w[0] += 1
+        for i, f in enumerate(flags):
+            w[i + 1] += int(f)
+        w[6] += int(not any(flags))
+    got = {r.site_code: [r.landed_rows, r.blank_like_rows, r.placeholder_rows, r.padded_rows, r.variant_rows,
+                         r.over_length_rows, r.clean_rows] for r in checks.site_key_hygiene(spark, odd).collect()}
+    assert got == want
