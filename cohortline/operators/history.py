@@ -43,7 +43,13 @@ def level_changes(rows: DataFrame, layout: Layout) -> DataFrame:
 
 
 def answer_drift(lines: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
-    """(measure, n_pairs, n_changed, mean_abs_change) over consecutive lines of each key."""
+    """(measure, n_pairs, n_changed, mean_abs_change) over consecutive lines of each key.
+
+    The lines are checkpointed first, so the ordered pass does not recompute
+    the de-duplication before it.
+    """
+    checkpoint_root(lines.sparkSession)
+    lines = lines.checkpoint()
     paired = ordered_neighbors(lines, key, LINE_ORDER, measures).where(F.col("prev").isNotNull())
     long = paired.select(F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(f"prev.{m}").alias("a"), F.col(m).alias("b"))

@@ -29,6 +29,19 @@ def _as_long(c: Column, dtype: T.DataType) -> Column:
     return c.cast("long")
 
 
+def _hot_keys(df: DataFrame, key: str, n: int) -> DataFrame:
+    """Keys that may hold more than 1/n of the rows, from a bounded frequent-items sketch.
+
+    Which keys are cut only changes how work is spread, never the result, so
+    an estimate is enough; at most n keys come back.
+    """
+    total = df.agg(F.count(F.lit(1))).scalar()
+    top = df.agg(F.expr(f"approx_top_k({key}, {n}, {max(10_000, 40 * n)})").alias("_t"))
+    key_type = df.schema[key].dataType
+    hot = top.select(F.explode("_t").alias("_e")).where(F.col("_e.count") * F.lit(n) > total)
+    return hot.select(F.col("_e.item").cast(key_type).alias(key))
+
+
 def ordered_neighbors(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str],
                       partitions: int | None = None, prev_col: str = "prev", next_col: str = "next",
                       pos_col: str = "pos") -> DataFrame:
@@ -41,12 +54,10 @@ def ordered_neighbors(df: DataFrame, key: str, order: Sequence[str], carry: Sequ
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     lead_col = order[0]
     dtype = df.schema[lead_col].dataType
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
-    total = df.agg(F.count(F.lit(1))).scalar()
-    hot = counts.where(F.col("_c") * F.lit(n) > total).select(key)
     fractions = [i / n for i in range(1, n)]
     cuts = []
     if fractions:
+        hot = _hot_keys(df, key, n)
         cuts = (
             df.join(F.broadcast(hot), key, "left_semi")
             .groupBy(key)
