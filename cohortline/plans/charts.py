@@ -105,7 +105,7 @@ SELECT * FROM ranked WHERE rank <= {TOP_SITES}
 """
 
 SITE_INTAKE_DAILY_SQL = """
-SELECT b.site_code, CAST(r.ingested_at AS DATE) AS day, count(DISTINCT r.batch_id) AS batches,
+SELECT b.site_code, CAST(timezone('UTC', r.ingested_at) AS DATE) AS day, count(DISTINCT r.batch_id) AS batches,
   count(DISTINCT (r.batch_id, r.line_no)) AS lines, count(*) AS landed_rows,
   count(DISTINCT r.patient_id) AS distinct_keys
 FROM survey_rows r JOIN survey_batches b ON r.batch_id = b.batch_id
@@ -115,10 +115,10 @@ GROUP BY 1, 2
 LATE_BATCH_REPORT_SQL = f"""
 WITH landed AS (SELECT batch_id, count(*) AS n FROM survey_rows GROUP BY batch_id)
 SELECT b.batch_id, b.site_code, b.period_start, b.received_at,
-  CAST(CAST(b.received_at AS DATE) - b.period_start AS INTEGER) AS days_late,
+  CAST(CAST(timezone('UTC', b.received_at) AS DATE) - b.period_start AS INTEGER) AS days_late,
   coalesce(l.n, 0) AS landed_rows
 FROM survey_batches b LEFT JOIN landed l ON b.batch_id = l.batch_id
-WHERE CAST(b.received_at AS DATE) - b.period_start > {LATE_DAYS}
+WHERE CAST(timezone('UTC', b.received_at) AS DATE) - b.period_start > {LATE_DAYS}
 """
 
 
