@@ -32,9 +32,8 @@ def _norm(v, digits: int):
     if isinstance(v, decimal.Decimal):
         return round(float(v), digits)
     if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
+        # naive values (from Spark) are in the process's local zone; compare instants in UTC
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
