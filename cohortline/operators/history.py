@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.conform import canonical_level, level_rank, to_int
 from cohortline.operators.current import LINE_ORDER
-from cohortline.operators.sequence import ordered_neighbors
+from cohortline.operators.sequence import ordered_neighbors, slice_cuts
 from cohortline.session import checkpoint_root
 from cohortline.spec import Layout
 
@@ -139,11 +139,12 @@ def versions_from(lines: DataFrame, layout: Layout) -> DataFrame:
     values = layout.non_key_names
     checkpoint_root(lines.sparkSession)
     lines = lines.checkpoint()
-    n1 = ordered_neighbors(lines, key, LINE_ORDER, values)
+    cuts = slice_cuts(lines, key, LINE_ORDER[0])
+    n1 = ordered_neighbors(lines, key, LINE_ORDER, values, cuts=cuts)
     starts = n1.where(F.col("prev").isNull() | ~_same_values(values)).select(key, *values, *LINE_ORDER, "_base")
     starts = starts.checkpoint()
     base = starts.groupBy(key).agg(F.max("_base").alias("_b0"))
-    n2 = ordered_neighbors(starts, key, LINE_ORDER, ["ingested_at"]).join(base, key, "left")
+    n2 = ordered_neighbors(starts, key, LINE_ORDER, ["ingested_at"], cuts=cuts).join(base, key, "left")
     version = (F.col("pos") - 1 + F.coalesce(F.col("_b0"), F.lit(1))).cast("int")
     return n2.select(
         key, *values, version.alias("version"),

@@ -42,33 +42,47 @@ def _hot_keys(df: DataFrame, key: str, n: int) -> DataFrame:
     return hot.select(F.col("_e.item").cast(key_type).alias(key))
 
 
+def slice_cuts(df: DataFrame, key: str, lead_col: str, partitions: int | None = None) -> list[tuple]:
+    """(key, sorted cut points) for keys holding more than 1/n of the rows; at most n keys.
+
+    Cut points are approximate quantiles of ``lead_col``; any cut points give
+    the same neighbours, so they can be reused for a subset of the rows.
+    """
+    spark = df.sparkSession
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    fractions = [i / n for i in range(1, n)]
+    if not fractions:
+        return []
+    dtype = df.schema[lead_col].dataType
+    hot = _hot_keys(df, key, n)
+    rows = (
+        df.join(F.broadcast(hot), key, "left_semi")
+        .groupBy(key)
+        .agg(F.percentile_approx(_as_long(F.col(lead_col), dtype), fractions, 10_000).alias("_cuts"))
+        .collect()
+    )
+    return [(r[0], sorted(set(r[1]))) for r in rows]
+
+
 def ordered_neighbors(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str],
                       partitions: int | None = None, prev_col: str = "prev", next_col: str = "next",
-                      pos_col: str = "pos") -> DataFrame:
+                      pos_col: str = "pos", cuts: list[tuple] | None = None) -> DataFrame:
     """Add the previous and next row (as structs of ``carry``) and the 1-based position within ``key``.
 
     ``order`` must be unique within a key.  ``prev`` is NULL on a key's first
-    row and ``next`` on its last.
+    row and ``next`` on its last.  ``cuts`` (from :func:`slice_cuts`) may be
+    passed to reuse the slices of an earlier pass over a superset of rows.
     """
     spark = df.sparkSession
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     lead_col = order[0]
     dtype = df.schema[lead_col].dataType
-    fractions = [i / n for i in range(1, n)]
-    cuts = []
-    if fractions:
-        hot = _hot_keys(df, key, n)
-        cuts = (
-            df.join(F.broadcast(hot), key, "left_semi")
-            .groupBy(key)
-            .agg(F.percentile_approx(_as_long(F.col(lead_col), dtype), fractions, 10_000).alias("_cuts"))
-            .collect()
-        )
+    if cuts is None:
+        cuts = slice_cuts(df, key, lead_col, partitions)
     lead = _as_long(F.col(lead_col), dtype)
     if cuts:
         key_type = df.schema[key].dataType
         cut_df = spark.createDataFrame(
-            [(r[0], sorted(set(r[1]))) for r in cuts],
+            cuts,
             T.StructType([T.StructField("_ck", key_type), T.StructField("_cuts", T.ArrayType(T.LongType()))]),
         )
         sliced = df.join(F.broadcast(cut_df), F.col(key).eqNullSafe(F.col("_ck")), "left").withColumn(
