@@ -3,7 +3,7 @@
 Each public function takes a SparkSession and the folder of landed tables and
 returns a DataFrame; ``*_SQL`` constants state results that plain SQL can
 express (normalising keys needs Unicode NFKC, which the SQL engine used in the
-tests lacks, so those queries are tested against a Python reference instead).
+tests lacks, so those queries are tested against brute-force Python versions instead).
 """
 
 from __future__ import annotations

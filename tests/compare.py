@@ -1,4 +1,4 @@
-"""Multiset comparison of Spark results with DuckDB runs of the reference SQL."""
+"""Multiset comparison of Spark results with DuckDB runs of SQL stating the same results."""
 
 from __future__ import annotations
 
