@@ -134,3 +134,54 @@ def test_queries_on_landed_archives(spark, medium):
     assert ext.where(F.length("content") != F.col("byte_size")).count() == 0
     again = plans.extract_job(spark, medium)
     assert sorted((r.archive_id, r.member_name, r.byte_size) for r in again.select("archive_id", "member_name", "byte_size").collect()) == first
+
+
+def _brute_force(archives, layout):
+    """Records, malformed lines and header findings of every archive, parsed one by one in Python."""
+    import csv as pycsv
+
+    raw = layout.raw_headers
+    want = {h.lower(): i for i, h in enumerate(raw)}
+    records, malformed, headers = [], [], {}
+    for row in archives.select("archive_id", "content").collect():
+        try:
+            zf = zipfile.ZipFile(io.BytesIO(bytes(row.content)))
+            infos = [i for i in zf.infolist() if not i.is_dir()]
+        except zipfile.BadZipFile:
+            continue
+        for info in infos:
+            if not info.filename.lower().endswith(".csv"):
+                continue
+            data = zf.read(info)
+            text = data.decode("utf-8-sig")
+            rows = [r for r in pycsv.reader(io.StringIO(text, newline="")) if r]
+            head, body = rows[0], rows[1:]
+            pos = {}
+            for p, h in enumerate(head):
+                i = want.get(h.lower())
+                if i is not None and i not in pos:
+                    pos[i] = p
+            missing = [raw[i] for i in range(len(raw)) if i not in pos]
+            headers[(row.archive_id, info.filename)] = (data.startswith(csvtext.BOM), missing)
+            for n, rec in enumerate(body, start=1):
+                if len(rec) != len(head):
+                    malformed.append((row.archive_id, info.filename, n, len(rec), len(head)))
+                if not missing:
+                    vals = [rec[pos[i]] if pos[i] < len(rec) else None for i in range(len(raw))]
+                    records.append((row.archive_id, info.filename, n, *[v if v != "" else None for v in vals]))
+    return records, malformed, headers
+
+
+@pytest.mark.parametrize("fixture", ["medium", "odd"])
+def test_archive_queries_match_brute_force(spark, request, fixture):
+    from collections import Counter
+
+    medium = request.getfixturevalue(fixture)
+    t = plans.SurveyTables(spark, medium)
+    records, malformed, headers = _brute_force(t.archives, t.layout)
+    got = Counter(tuple(r) for r in plans.archive_to_records(spark, medium).collect())
+    assert got == Counter(records)
+    assert sorted(tuple(r) for r in plans.malformed_lines(spark, medium).collect()) == sorted(malformed)
+    drift = {(r.archive_id, r.member_name): (r.has_bom, list(r.missing_headers))
+             for r in plans.header_drift_report(spark, medium).collect()}
+    assert drift == headers
