@@ -2,7 +2,7 @@
 
 ``read_survey_csv`` binds every file's fields by its own header, so files with
 reordered or differently cased columns give the same records, and a file
-lacking a declared header fails the read.  ``read_csv_inferred`` is the plain
+lacking a declared header fails the read.  Parsing stays in the JVM.  ``read_csv_inferred`` is the plain
 Spark reader with type inference, for callers that want Spark's guesses.
 """
 
@@ -10,51 +10,68 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortline.operators.clean import drop_optional, rename_columns
-from cohortline.session import checkpoint_root, ship_package
-from cohortline.sources import csvtext
+from cohortline.sources.csvtext import INDEX_HEADER
 from cohortline.spec import Layout
 
 
-class MissingHeadersError(ValueError):
-    """A CSV file lacks one or more declared headers."""
-
-
-def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """(path, content) of every file under ``path`` whose name ends in .csv, in any case."""
-    df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return df.where(F.lower("path").endswith(".csv")).select("path", "content")
-
-
-def parse_csv_folder(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Parse every CSV file under ``path`` once; the result is checkpointed (see :mod:`csvtext`)."""
-    checkpoint_root(spark)
-    ship_package(spark)
-    files = read_csv_files(spark, path).withColumn("_id", F.lit(None).cast("long"))
-    return csvtext.parse_csv_contents(files, layout, "_id", "path", "content").checkpoint()
-
-
-def read_survey_csv(spark: SparkSession, path: str, layout: Layout, provenance: bool = False) -> DataFrame:
+def read_survey_csv(spark: SparkSession, path: str, layout: Layout, provenance: bool = False,
+                    max_columns: int = 64) -> DataFrame:
     """Text records of every CSV file under ``path``, bound by header name.
 
-    Columns: ``export_index`` (the optional ``index`` column) and the layout
-    fields, verbatim, empty fields NULL.  With ``provenance`` the file path
-    and record number come first as ``source_file`` and ``record_no``.
-    Raises :class:`MissingHeadersError` naming the files that lack a header.
+    Spark's own CSV reader parses the files (multi-line records, doubled
+    quotes, CRLF, byte-order marks, blank lines) into a wide positional
+    schema; a window per file takes its first record as the header, and each
+    declared field is picked by the position of its raw header, matched
+    ignoring case.  Columns: ``export_index`` (the optional ``index``
+    column) and the layout fields, verbatim, empty fields NULL.  With
+    ``provenance`` the file path and record number come first as
+    ``source_file`` and ``record_no``.  A file lacking a declared header
+    fails the query when it runs; a record may hold at most ``max_columns``
+    fields.
     """
-    parsed = parse_csv_folder(spark, path, layout)
-    bad = csvtext.members_of(parsed).where(F.col("problem").isNotNull()).select("member_name", "problem").limit(20).collect()
-    if bad:
-        listed = "; ".join(f"{r.member_name}: {r.problem}" for r in bad)
-        raise MissingHeadersError(f"CSV files without the declared headers: {listed}")
-    recs = csvtext.records_of(parsed)
-    cols = ["export_index", *layout.names]
+    cols = [f"_c{i}" for i in range(max_columns)]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
+    raw = (
+        spark.read.schema(schema)
+        .option("header", False).option("multiLine", True).option("escape", '"')
+        .option("mode", "PERMISSIVE").option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.[cC][sS][vV]")
+        .csv(path)
+        .select(F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_id"),
+                F.array(*[F.col(c) for c in cols]).alias("_f"))
+    )
+    w = Window.partitionBy("_file").orderBy("_id")
+    numbered = raw.withColumn("_rn", F.row_number().over(w))
+    lower_header = F.transform("_f", lambda h: F.lower(h))
+    names = [f.name for f in layout.fields]
+    positions = F.struct(
+        *[F.array_position(lower_header, f.raw_header.lower()).cast("int").alias(f.name) for f in layout.fields],
+        F.array_position(lower_header, INDEX_HEADER).cast("int").alias("_index"),
+    )
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    framed = numbered.withColumn(
+        "_p", F.first(F.when(F.col("_rn") == 1, positions), ignorenulls=True).over(upto)
+    )
+    missing = None
+    for n in names:
+        m = F.col(f"_p.{n}") == 0
+        missing = m if missing is None else missing | m
+    message = F.concat(F.lit("CSV file without the declared headers: "), F.col("_file"))
+    records = framed.where(F.when(missing, F.raise_error(message)).otherwise(F.col("_rn") > 1))
+
+    def field(p):
+        v = F.try_element_at("_f", p)
+        return F.when((p > 0) & (v != ""), v)
+
+    out = [field(F.col("_p._index")).alias("export_index")] + [field(F.col(f"_p.{n}")).alias(n) for n in names]
     if provenance:
-        return recs.select(F.col("member_name").alias("source_file"), "record_no", *cols)
-    return recs.select(*cols)
+        out = [F.col("_file").alias("source_file"), (F.col("_rn") - 1).cast("int").alias("record_no")] + out
+    return records.select(*out)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, rename: Mapping[str, str] | None = None,

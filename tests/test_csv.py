@@ -1,7 +1,7 @@
 import pytest
 
 from cohortline.plans.transform import transform_job
-from cohortline.sources.csvfiles import MissingHeadersError, read_csv_inferred, read_survey_csv
+from cohortline.sources.csvfiles import read_csv_inferred, read_survey_csv
 from cohortline.spec import PATIENT_LAYOUT
 
 RAW = PATIENT_LAYOUT.raw_headers
@@ -29,8 +29,8 @@ def test_reordered_files_give_same_records(spark, tmp_path):
 
 def test_missing_header_fails_the_read(spark, tmp_path):
     _write(tmp_path / "in" / "bad.csv", RAW[:-1], [_values("P1")[:-1]])
-    with pytest.raises(MissingHeadersError):
-        read_survey_csv(spark, str(tmp_path / "in"), PATIENT_LAYOUT)
+    with pytest.raises(Exception, match="without the declared headers"):
+        read_survey_csv(spark, str(tmp_path / "in"), PATIENT_LAYOUT).collect()
 
 
 def test_transform_rejects_wrong_argument_count(spark):
