@@ -86,7 +86,7 @@ def versions(lines: DataFrame, layout: Layout) -> DataFrame:
     passes over a key's lines use :func:`ordered_neighbors`, so a hot key is
     spread over many tasks.
     """
-    return versions_from(lines.withColumn("_base", F.lit(None).cast("int")), layout)
+    return versions_from(lines.withColumn("_base", F.lit(None).cast("int")), layout, seeded=False)
 
 
 def write_history(history: DataFrame, path: str) -> str:
@@ -120,7 +120,7 @@ def extend_history(history_path: str, new_lines: DataFrame, layout: Layout) -> D
         F.col("version").alias("_base"),
     )
     fresh = new_lines.select(key, *values, *LINE_ORDER, F.lit(None).cast("int").alias("_base"))
-    merged = versions_from(seed.unionByName(fresh), layout).checkpoint()
+    merged = versions_from(seed.unionByName(fresh), layout, seeded=True).checkpoint()
     closed = merged.where(~F.col("is_current")).drop("is_current")
     closed.write.mode("append").parquet(f"{history_path}/is_current=false")
     now = merged.where(F.col("is_current")).drop("is_current")
@@ -128,7 +128,7 @@ def extend_history(history_path: str, new_lines: DataFrame, layout: Layout) -> D
     return spark.read.parquet(f"{history_path}/is_current=true")
 
 
-def versions_from(lines: DataFrame, layout: Layout) -> DataFrame:
+def versions_from(lines: DataFrame, layout: Layout, seeded: bool = True) -> DataFrame:
     """Versions of lines that may start with a seed row carrying its version number in ``_base``.
 
     The lines and the version starts are checkpointed (reliably, to the
@@ -143,9 +143,13 @@ def versions_from(lines: DataFrame, layout: Layout) -> DataFrame:
     n1 = ordered_neighbors(lines, key, LINE_ORDER, values, cuts=cuts)
     starts = n1.where(F.col("prev").isNull() | ~_same_values(values)).select(key, *values, *LINE_ORDER, "_base")
     starts = starts.checkpoint()
-    base = starts.groupBy(key).agg(F.max("_base").alias("_b0"))
-    n2 = ordered_neighbors(starts, key, LINE_ORDER, ["ingested_at"], cuts=cuts).join(base, key, "left")
-    version = (F.col("pos") - 1 + F.coalesce(F.col("_b0"), F.lit(1))).cast("int")
+    n2 = ordered_neighbors(starts, key, LINE_ORDER, ["ingested_at"], cuts=cuts)
+    if seeded:
+        base = starts.groupBy(key).agg(F.max("_base").alias("_b0"))
+        n2 = n2.join(base, key, "left")
+        version = (F.col("pos") - 1 + F.coalesce(F.col("_b0"), F.lit(1))).cast("int")
+    else:
+        version = F.col("pos").cast("int")
     return n2.select(
         key, *values, version.alias("version"),
         F.col("ingested_at").alias("valid_from"),
