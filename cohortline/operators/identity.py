@@ -95,8 +95,10 @@ def connected_components(members: DataFrame, node: str = "node", group: str = "g
     ``members`` lists (node, group) memberships; nodes sharing a group are
     linked.  Groups are never expanded into node pairs: each round takes the
     minimum label per group, then the minimum over a node's groups, both
-    combinable aggregates.  Labels only decrease, so the loop ends at the
-    unique fixed point; every round is checkpointed to keep the plan short.
+    combinable aggregates, and then lets each node adopt its label's label
+    (pointer jumping), so a chain of length L settles in about log L rounds.
+    Labels only decrease, so the loop ends at the unique fixed point; every
+    round is checkpointed to keep the plan short.
     Returns (node, label) for nodes that belong to some group.
     """
     spark = members.sparkSession
@@ -105,10 +107,13 @@ def connected_components(members: DataFrame, node: str = "node", group: str = "g
     labels = m.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
     for _ in range(max_rounds):
         glabel = m.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
-        new = (
-            m.join(glabel, "g").groupBy("n").agg(F.min("gl").alias("nl"))
-            .join(labels, "n").select("n", F.least("nl", "label").alias("label"), (F.col("nl") < F.col("label")).alias("_c"))
-        ).checkpoint()
+        spread = m.join(glabel, "g").groupBy("n").agg(F.min("gl").alias("nl")).join(labels, "n")
+        step = spread.select("n", F.least("nl", "label").alias("label"), F.col("label").alias("_old"))
+        # pointer jumping: a node's label is a node of the same component, so take its label too
+        hop = labels.select(F.col("n").alias("label"), F.col("label").alias("_hop"))
+        new = step.join(hop, "label", "left").select(
+            "n", F.least("label", F.coalesce("_hop", "label")).alias("label"), "_old"
+        ).withColumn("_c", F.col("label") < F.col("_old")).checkpoint()
         changed = new.where("_c").limit(1).count()
         labels = new.select("n", "label")
         if not changed:

@@ -142,3 +142,14 @@ def test_history_extension_appends_only(spark, odd, tmp_path):
     closed_after = spark.read.parquet(f"{path}/is_current=false")
     assert closed_after.count() >= len(closed_before)
     assert unicodedata.is_normalized("NFKC", "P1")
+
+
+def test_long_chain_settles_in_few_rounds(spark):
+    # 300 nodes linked pairwise in a line; plain propagation would need ~300 rounds
+    n = 300
+    members = spark.createDataFrame(
+        [(f"n{i:04d}", f"g{i}") for i in range(n - 1)] + [(f"n{i + 1:04d}", f"g{i}") for i in range(n - 1)],
+        "node string, group string",
+    )
+    got = identity.connected_components(members, max_rounds=20).collect()
+    assert len(got) == n and {r.label for r in got} == {"n0000"}
