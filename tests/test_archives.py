@@ -185,3 +185,8 @@ def test_archive_queries_match_brute_force(spark, request, fixture):
     drift = {(r.archive_id, r.member_name): (r.has_bom, list(r.missing_headers))
              for r in plans.header_drift_report(spark, medium).collect()}
     assert drift == headers
+
+
+def test_member_over_size_cap_is_reported(archive_frame):
+    rows = zips.expand_archives(archive_frame, max_member_bytes=3).where(F.col("archive_id") == 4).collect()
+    assert [(r.member_name, r.problem, r.content) for r in rows] == [("readme.txt", "too_large", None)]

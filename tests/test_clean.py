@@ -44,3 +44,17 @@ def test_charts_on_an_empty_table(spark):
     empty = spark.createDataFrame([], "age int, level string")
     assert distribution(empty, ["age", "level"], {"age": 10}).count() == 0
     assert metric_summary(empty, ["level"], ["age"]).count() == 0
+
+
+def test_stage_overwrite_replaces_rows_and_schema(spark, tmp_path):
+    from cohortline.sources.parquet import read_stage, write_stage
+
+    root = str(tmp_path)
+    write_stage(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), root, "stage1", "t")
+    write_stage(spark.createDataFrame([(3.5,)], "w double"), root, "stage1", "t")
+    again = read_stage(spark, root, "stage1", "t")
+    assert again.columns == ["w"] and again.count() == 1
+    write_stage(spark.createDataFrame([], "k int"), root, "stage2", "empty")
+    assert read_stage(spark, root, "stage2", "empty").count() == 0
+    with pytest.raises(Exception):
+        read_stage(spark, root, "stage3", "missing").count()
