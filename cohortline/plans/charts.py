@@ -233,3 +233,43 @@ def late_batch_report(spark: SparkSession, tables_dir: str, late_days: int = LAT
         "batch_id", "site_code", "period_start", "received_at", F.col("days_late").cast("int"),
         F.coalesce("landed_rows", F.lit(0)).cast("long").alias("landed_rows"),
     )
+
+
+SITE_SUBMISSION_LATENCY_SQL = """
+WITH lines AS (
+  SELECT DISTINCT batch_id, line_no, CAST(timezone('UTC', ingested_at) AS DATE) AS day FROM survey_rows
+), timed AS (
+  SELECT b.site_code, CAST(date_trunc('month', b.period_start) AS DATE) AS month,
+    CAST(l.day - b.period_start AS INTEGER) AS days
+  FROM lines l JOIN survey_batches b ON l.batch_id = b.batch_id
+)
+SELECT site_code, month, count(*) AS lines,
+  quantile_cont(days, 0.25) AS p25_days, quantile_cont(days, 0.5) AS median_days,
+  quantile_cont(days, 0.75) AS p75_days, max(days) AS max_days
+FROM timed GROUP BY site_code, month
+"""
+
+
+def site_submission_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and survey month: landed lines and the quartiles of days from period start to landing.
+
+    Lines are counted per (batch, landing day) before the join with the batch
+    table; the quartiles are exact, interpolated, and weighted by those
+    counts, so the aggregate holds one entry per distinct day value.
+    """
+    t = SurveyTables(spark, tables_dir)
+    lines = t.rows.groupBy("batch_id", "line_no").agg(F.max(utc_date("ingested_at")).alias("day"))
+    per_day = lines.groupBy("batch_id", "day").agg(F.count(F.lit(1)).alias("n"))
+    timed = per_day.join(t.batches.select("batch_id", "site_code", "period_start"), "batch_id").select(
+        "site_code", month_start("period_start").alias("month"),
+        F.datediff("day", "period_start").alias("days"), "n",
+    )
+    q = F.percentile("days", [0.25, 0.5, 0.75], F.col("n"))
+    agg = timed.groupBy("site_code", "month").agg(
+        F.sum("n").cast("long").alias("lines"), q.alias("_q"), F.max("days").alias("max_days")
+    )
+    return agg.select(
+        "site_code", "month", "lines",
+        F.col("_q")[0].alias("p25_days"), F.col("_q")[1].alias("median_days"), F.col("_q")[2].alias("p75_days"),
+        F.col("max_days").cast("int"),
+    )

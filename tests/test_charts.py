@@ -65,3 +65,9 @@ def test_distribution_edges(spark):
     empty = spark.createDataFrame([(None, "Low")], "age int, level string")
     (row,) = metric_summary(empty, ["level"], ["age"]).collect()
     assert row.n == 0 and row.mean is None and row.min_value is None
+
+
+@pytest.mark.parametrize("fixture", ["odd", "medium"])
+def test_site_submission_latency(spark, request, fixture):
+    d = request.getfixturevalue(fixture)
+    assert_same(charts.site_submission_latency(spark, d), duck(d), charts.SITE_SUBMISSION_LATENCY_SQL)
