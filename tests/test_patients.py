@@ -73,3 +73,19 @@ def test_plan_shuffles_once(spark, small):
     assert plan.count("Exchange") <= 1
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     assert df.select(F.countDistinct("patient_id")).first()[0] == df.count()
+
+
+def test_stage_plans(spark, small, tmp_path):
+    from cohortline.operators.clean import select_features
+    from cohortline.plans.stages import STAGE1, clean_records, clean_stage
+    from cohortline.plans.tables import SurveyTables
+    from cohortline.sources.parquet import read_stage
+
+    t = SurveyTables(spark, small)
+    stage1 = clean_records(t.table("survey_rows"), t.layout)
+    plan1 = stage1._jdf.queryExecution().executedPlan().toString()
+    assert plan1.count("Exchange") == 1 and "Python" not in plan1
+    clean_stage(t.table("survey_rows"), t.layout, str(tmp_path))
+    stage2 = select_features(read_stage(spark, str(tmp_path), *STAGE1), t.layout.feature_names)
+    plan2 = stage2._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan2
