@@ -89,3 +89,11 @@ def test_stage_plans(spark, small, tmp_path):
     stage2 = select_features(read_stage(spark, str(tmp_path), *STAGE1), t.layout.feature_names)
     plan2 = stage2._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan2
+
+
+def test_as_of_keys_only_appear(spark, odd):
+    moments = ["2026-03-01 00:00:00", "2026-07-01 00:00:00", "2026-11-01 00:00:00"]
+    keys = [
+        {r[0] for r in patients.patients_as_of(spark, odd, m).select("patient_id").collect()} for m in moments
+    ]
+    assert keys[0] <= keys[1] <= keys[2]
