@@ -53,3 +53,13 @@ def test_inferred_reader_renames(spark, tmp_path):
     df = read_csv_inferred(spark, str(tmp_path / "in"), PATIENT_LAYOUT.rename_map)
     assert df.columns == PATIENT_LAYOUT.names
     assert dict(df.dtypes)["age"] == "int"
+
+
+def test_transform_rerun_gives_same_tables(spark, tmp_path):
+    _write(tmp_path / "in" / "a.csv", RAW, [_values("P1"), _values("P2", "High"), _values("P2", "Low")])
+    args = [str(tmp_path / "in"), str(tmp_path / "out")]
+    first = sorted(map(tuple, transform_job(spark, args).collect()))
+    stage1 = sorted(map(tuple, spark.read.parquet(str(tmp_path / "out" / "stage1" / "patients")).collect()))
+    second = sorted(map(tuple, transform_job(spark, args).collect()))
+    again = sorted(map(tuple, spark.read.parquet(str(tmp_path / "out" / "stage1" / "patients")).collect()))
+    assert first == second and stage1 == again
