@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortline.llm.hashing import RangeHashes, winnow
 from cohortline.llm.texts import chunks, id_and_text
+from cohortline.session import checkpoint_root, fresh_dir
 
 _PACKED = 7
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
@@ -95,15 +96,33 @@ def repeated_starts(symbols: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
+def repeated_by_hash(texts: list[bytes], length: int) -> np.ndarray:
+    """The same answer from window hashes, for more texts of one seed than a transform should hold.
+
+    Positions are those of the texts joined with one separator after each.
+    """
+    each = [RangeHashes(np.frombuffer(t, np.uint8).astype(np.uint64) + np.uint64(1)).windows(length) for t in texts]
+    _, inverse, counts = np.unique(np.concatenate(each), return_inverse=True, return_counts=True)
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    sizes = np.fromiter(map(len, each), np.int64, len(each))
+    at = np.arange(sizes.sum()) + np.repeat(ends - np.fromiter(map(len, texts), np.int64, len(texts)) - 1 - np.cumsum(sizes) + sizes, sizes)
+    out = np.zeros(ends[-1], bool)
+    out[at] = counts[inverse] > 1
+    return out
+
+
 def remove_repeats(docs: DataFrame, length: int = 400, seed: int = 16) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts anywhere else in the corpus.
 
     Winnowing picks a seed of ``seed`` bytes for each such string, by content,
     so equal strings have equal seeds.  Strings whose seed occurs once cannot
-    repeat and go no further.  The others travel with the text round their seed
-    to the task that owns it, equal surroundings from one chunk as one row.
-    Owners join many seeds' different surroundings into one text and find
-    its repeats on a Burrows-Wheeler transform.
+    repeat and go no further.  Where all places of a seed have the same
+    surroundings, all of its strings repeat.  For other seeds, the texts round
+    them go to the task that owns the seed, equal ones from one chunk as one
+    row.  Owners join the different surroundings of many seeds into one text
+    and find where its repeats begin and end on a Burrows-Wheeler transform.
+    Only a seed with more surroundings than one such text may hold is settled
+    by window hashes instead.
 
     Returns one row per input row: ``doc_id``, ``n_bytes``, ``spans`` (maximal
     removed runs, end exclusive) and ``kept`` (the remaining bytes).  A NULL
@@ -111,17 +130,26 @@ def remove_repeats(docs: DataFrame, length: int = 400, seed: int = 16) -> DataFr
     ``doc_id`` keep all bytes and count for no other row.
     """
     spark = docs.sparkSession
+    checkpoint_root(spark)
     source = id_and_text(docs)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    seeds = source.where("doc_id IS NOT NULL").mapInArrow(_seeds(length, seed), "seed long, id long, start int, size int")
+    folder = fresh_dir(spark, "repeat_seeds")
+    columns = "seed long, around long, id long, start int, size int"
+    source.where("doc_id IS NOT NULL").mapInArrow(_seeds(length, seed), columns).write.parquet(folder)
+    seeds = spark.read.schema(columns).parquet(folder)
     salts = 8
-    often = seeds.groupBy("seed").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("seed", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
-    met = seeds.withColumn("salt", F.pmod(F.hash("id", "start"), F.lit(salts))).join(often, ["seed", "salt"])
-    places = met.groupBy("id").agg(F.collect_list(F.struct("seed", "start", "size")).alias("places"))
-    near = source.join(places.hint("shuffle_hash"), F.col("doc_id") == F.col("id")).select("doc_id", "text", "places")
+    often = (
+        seeds.groupBy("seed").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("mixed")).where(F.col("n") > 1)
+        .select("seed", "mixed", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
+    )
+    met = seeds.withColumn("salt", F.pmod(F.hash("id", "start"), F.lit(salts))).join(often, ["seed", "salt"]).select("seed", "id", "start", "size", "mixed").checkpoint()
+    places = met.where("mixed").groupBy("id").agg(F.collect_list(F.struct("seed", "start", "size")).alias("places"))
+    near = source.join(places.hint("shuffle_hash"), F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "places")
     contexts = near.mapInArrow(_contexts(length), "seed long, ids array<long>, starts array<int>, context binary")
     owned = contexts.repartition(tasks, "seed").sortWithinPartitions("seed")
-    spans = owned.mapInArrow(_settle(length), "id long, start int, stop int").groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    whole = met.where("NOT mixed").select("id", "start", (F.col("start") + F.col("size") + length - 1).alias("stop"))
+    found = owned.mapInArrow(_settle(length), "id long, start int, stop int").union(whole)
+    spans = found.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     joined = source.join(spans.hint("shuffle_hash"), F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "spans")
     return joined.mapInArrow(_cut, "doc_id long, n_bytes long, spans array<struct<start:int,stop:int>>, kept binary")
 
@@ -132,16 +160,20 @@ def _seeds(length: int, seed: int):
             data = np.frombuffer(b"".join(texts), np.uint8)
             sizes = np.fromiter(map(len, texts), np.int64, len(texts))
             begin = np.cumsum(sizes) - sizes
-            hashes = RangeHashes(data.astype(np.uint64) + np.uint64(1)).windows(seed)
+            ranges = RangeHashes(data.astype(np.uint64) + np.uint64(1))
+            hashes = ranges.windows(seed)
             at = winnow(hashes, length - seed + 1)
-            doc = np.repeat(np.arange(len(texts)), np.maximum(0, sizes - length + 1))
-            starts = np.arange(len(doc)) - np.repeat(np.cumsum(np.maximum(0, sizes - length + 1)) - np.maximum(0, sizes - length + 1), np.maximum(0, sizes - length + 1))
+            strings = np.maximum(0, sizes - length + 1)
+            doc = np.repeat(np.arange(len(texts)), strings)
+            starts = np.arange(len(doc)) - np.repeat(np.cumsum(strings) - strings, strings)
             picked = at[begin[doc] + starts]
             cut = np.flatnonzero(np.concatenate(([len(doc) > 0], (np.diff(picked) != 0) | (np.diff(doc) != 0))))
             size = np.diff(np.append(cut, len(doc)))
+            first = begin[doc[cut]] + starts[cut]
+            around = ranges(first, first + size + length - 1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[picked[cut]].view(np.int64)), pa.array(np.array(ids, np.int64)[doc[cut]]), pa.array(starts[cut], pa.int32()), pa.array(size, pa.int32())],
-                ["seed", "id", "start", "size"],
+                [pa.array(hashes[picked[cut]].view(np.int64)), pa.array(around.view(np.int64)), pa.array(np.array(ids, np.int64)[doc[cut]]), pa.array(starts[cut], pa.int32()), pa.array(size, pa.int32())],
+                ["seed", "around", "id", "start", "size"],
             )
 
     return run
@@ -152,7 +184,7 @@ def _contexts(length: int):
         for ids, texts, part in chunks(batches):
             found: dict[tuple[int, bytes], tuple[list, list]] = {}
             for doc_id, text, places in zip(ids, texts, part.column("places").to_pylist()):
-                for p in places:
+                for p in places or []:
                     group = found.setdefault((p["seed"], text[p["start"] : p["start"] + p["size"] + length - 1]), ([], []))
                     group[0].append(doc_id)
                     group[1].append(p["start"])
@@ -169,24 +201,34 @@ def _contexts(length: int):
     return run
 
 
-def _settle(length: int, batch_bytes: int = 1 << 20):
-    def settled(groups: list[dict]) -> pa.RecordBatch:
-        """Removed runs of all places of these seeds, whose different contexts are joined into one text."""
-        several = [(c, places) for g in groups if len(g) > 1 for c, places in g.items()]
-        out = [(i, s, s + len(c)) for g in groups for c, places in g.items() if len(places) > 1 for i, s in places]
-        if several:
-            symbols = np.frombuffer(b"".join(c + b"\0" for c, _ in several), np.uint8).astype(np.uint16) + 1
-            stops = np.cumsum([len(c) + 1 for c, _ in several])
+def _settle(length: int, batch_bytes: int = 1 << 18):
+    def runs(texts: list[tuple[bytes, list]], transform: bool) -> Iterator[tuple]:
+        """Removed runs in those of the texts that stand in one place."""
+        stops = np.cumsum([len(c) + 1 for c, _ in texts])
+        if transform:
+            symbols = np.frombuffer(b"".join(c + b"\0" for c, _ in texts), np.uint8).astype(np.uint16) + 1
             symbols[stops - 1] = 0
             on = np.flatnonzero(repeated_starts(symbols, length))
-            text = np.searchsorted(stops, on, side="right")
-            cut = np.flatnonzero(np.concatenate(([len(on) > 0], (np.diff(on) != 1) | (np.diff(text) != 0))))
-            last = np.append(cut[1:], len(on)) - 1
-            for k, a, b in zip(text[cut].tolist(), on[cut].tolist(), on[last].tolist()):
-                context, places = several[k]
-                if len(places) == 1:
-                    offset = places[0][1] - (int(stops[k]) - len(context) - 1)
-                    out.append((places[0][0], a + offset, b + offset + length))
+        else:
+            on = np.flatnonzero(repeated_by_hash([c for c, _ in texts], length))
+        text = np.searchsorted(stops, on, side="right")
+        cut = np.flatnonzero(np.concatenate(([len(on) > 0], (np.diff(on) != 1) | (np.diff(text) != 0))))
+        last = np.append(cut[1:], len(on))[: len(cut)] - 1
+        for k, a, b in zip(text[cut].tolist(), on[cut].tolist(), on[last].tolist()):
+            context, places = texts[k]
+            if len(places) == 1:
+                offset = places[0][1] - (int(stops[k]) - len(context) - 1)
+                yield places[0][0], a + offset, b + offset + length
+
+    def settled(seeds: list[dict[bytes, list]]) -> pa.RecordBatch:
+        """Removed runs at all places of some seeds, given each one's different surroundings and their places."""
+        out = [(i, s, s + len(c)) for g in seeds for c, places in g.items() if len(places) > 1 for i, s in places]
+        large = [sum(map(len, g)) > 4 * batch_bytes for g in seeds]
+        for g, over in zip(seeds, large):
+            if over:
+                out += runs(list(g.items()), transform=False)
+        if several := [x for g, over in zip(seeds, large) if len(g) > 1 and not over for x in g.items()]:
+            out += runs(several, transform=True)
         columns = list(zip(*out)) or [[], [], []]
         return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.int32())], ["id", "start", "stop"])
 

@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 
-from cohortline.llm.repeats import remove_repeats, repeated_starts
+from cohortline.llm.repeats import remove_repeats, repeated_by_hash, repeated_starts
 
 
 def test_repeats_of_one_text():
@@ -20,6 +20,13 @@ def test_repeats_of_one_text():
             assert repeated_starts(symbols, length).tolist() == [len(s) == length and 0 not in s and seen[s] > 1 for s in strings]
 
 
+def test_window_hashes_agree_with_the_transform():
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("ab", k=rng.randrange(8, 60))).encode() for _ in range(50)]
+    symbols = np.concatenate([np.append(np.frombuffer(t, np.uint8).astype(np.uint16) + 1, 0) for t in texts])
+    assert repeated_by_hash(texts, 12).tolist() == repeated_starts(symbols.astype(np.uint16), 12).tolist()
+
+
 def brute(docs, length):
     seen = Counter((t or "").encode()[k : k + length] for i, t, _ in docs if i is not None for k in range(len((t or "").encode()) - length + 1))
     out = []
