@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +18,19 @@ _NORMAL, _USER_DEFINED, _BYTE, _BPE = 1, 4, 6, 2
 
 
 class PieceTransducer(dict):
-    """Transducer of a byte-fallback BPE model; as a mapping it gives the piece ids of one unit of text.
+    """Transducer of a byte-fallback BPE model; as a mapping it gives the piece ids (packed) of one unit of text.
 
-    The normaliser writes a space as a mark and puts one mark first.  Arcs are
+    The normaliser puts one space first and reads the model's mark for a space
+    as a space, so that most text stays ASCII.  Arcs are
     pieces, plus the bytes of each character that is no piece.  Two arcs in a
     row weigh nothing if merging their joint text by the model's priorities
     ends in just these two, and infinitely much otherwise.  A text has exactly
     one path of finite weight, and it is the model's own segmentation.  No
-    piece goes on past a word into the next mark, so a text is searched unit
+    piece goes on past a word into the next space, so a text is searched unit
     by unit; found units are remembered, up to ``max_units`` at once.
     """
 
-    def __init__(self, model: bytes, max_units: int = 800_000):
+    def __init__(self, model: bytes, max_units: int = 1_000_000):
         super().__init__()
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         spec = proto.normalizer_spec
@@ -41,15 +41,20 @@ class PieceTransducer(dict):
         if any(p.type == _USER_DEFINED for p in proto.pieces):
             raise ValueError("models with user-defined pieces are not supported")
         self.max_units = max_units
-        self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == _NORMAL}
-        self.scores = {p.piece: p.score for p in proto.pieces if p.type == _NORMAL}
-        self.names = [p.piece if p.type == _NORMAL else "" for p in proto.pieces]
-        self.bytes = [next(i for i, p in enumerate(proto.pieces) if p.piece == f"<0x{b:02X}>") for b in range(256)]
-        self.outputs = [p.piece.replace(MARK, " ").encode() if p.type == _NORMAL else bytes([int(p.piece[1:-1], 16)]) if p.type == _BYTE else b"" for p in proto.pieces]
+        codes = [i.to_bytes(4, "little") for i in range(len(proto.pieces))]
+        self.ids = {p.piece.replace(MARK, " "): codes[i] for i, p in enumerate(proto.pieces) if p.type == _NORMAL}
+        self.scores = {p.piece.replace(MARK, " "): p.score for p in proto.pieces if p.type == _NORMAL}
+        self.names = {i: p for p, i in self.ids.items()}
+        places = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == _BYTE}
+        self.bytes = [codes[places[f"<0x{b:02X}>"]] for b in range(256)]
+        outputs = [p.piece.replace(MARK, " ").encode() if p.type == _NORMAL else bytes([int(p.piece[1:-1], 16)]) if p.type == _BYTE else b"" for p in proto.pieces]
+        self.output = np.frombuffer(b"".join(outputs), np.uint8)
+        self.sizes = np.fromiter(map(len, outputs), np.int64, len(outputs))
+        self.starts = np.cumsum(self.sizes) - self.sizes
         self.longest = max(map(len, self.ids), default=1)
-        if any(MARK in p.lstrip(MARK) for p in self.ids):
+        if any(" " in p.lstrip(" ") for p in self.ids):
             raise ValueError("pieces that span words are not supported")
-        self.units = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
+        self.units = re.compile(" +[^ ]*|[^ ]+")
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -69,7 +74,7 @@ class PieceTransducer(dict):
         self.pairs[left, right] = free = self.merged(left + right) == ([left, right] if left else [right])
         return free
 
-    def __missing__(self, unit: str) -> tuple[int, ...]:
+    def __missing__(self, unit: str) -> bytes:
         """Ids of the shortest path over ``unit``: that of a shorter start of it, and one more arc.
 
         Every start of a unit has one path of finite weight, too, so the last
@@ -82,8 +87,8 @@ class PieceTransducer(dict):
         for i in range(max(0, len(unit) - self.longest), len(unit)):
             arc = unit[i:]
             if arc in ids or i == len(unit) - 1:
-                before = self[unit[:i]] if i else ()
-                last = (self.names[before[-1]] or unit[i - 1]) if i else ""
+                before = self[unit[:i]] if i else b""
+                last = self.names.get(before[-4:], unit[i - 1]) if i else ""
                 free = pairs.get((last, arc))
                 if self.free(last, arc) if free is None else free:
                     break
@@ -92,7 +97,7 @@ class PieceTransducer(dict):
         self[unit] = found = before + self.arc_ids(arc)
         return found
 
-    def _long(self, unit: str) -> tuple[int, ...]:
+    def _long(self, unit: str) -> bytes:
         """The same path for a unit too long to remember, found start by start."""
         arcs = [""]
         for end in range(1, len(unit) + 1):
@@ -107,19 +112,25 @@ class PieceTransducer(dict):
         while end:
             found.append(self.arc_ids(arcs[end]))
             end -= len(arcs[end])
-        return tuple(chain.from_iterable(reversed(found)))
+        return b"".join(reversed(found))
 
-    def arc_ids(self, arc: str) -> tuple[int, ...]:
+    def arc_ids(self, arc: str) -> bytes:
         """The piece of an arc, or the bytes of a character that is no piece."""
-        return (self.ids[arc],) if arc in self.ids else tuple(self.bytes[b] for b in arc.encode())
+        return self.ids.get(arc) or b"".join(self.bytes[b] for b in arc.encode())
+
+    def packed(self, text: str) -> bytes:
+        """Piece ids of a text as 32-bit numbers; an empty text has none."""
+        return b"".join(map(self.__getitem__, self.units.findall(" " + text.replace(MARK, " ")))) if text else b""
 
     def encode(self, text: str) -> list[int]:
-        """Piece ids of a text; an empty text has none."""
-        return list(chain.from_iterable(map(self.__getitem__, self.units.findall(MARK + text.replace(" ", MARK))))) if text else []
+        return np.frombuffer(self.packed(text), "<i4").tolist()
 
-    def decode(self, ids: list[int]) -> str:
-        """Text of piece ids: the arcs read backwards, without the first mark."""
-        return b"".join(map(self.outputs.__getitem__, ids))[1:].decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray) -> str:
+        """Text of piece ids: the arcs read backwards, without the first space."""
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[ids] - ends + sizes, sizes)
+        return self.output[at].tobytes()[1:].decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=1)
@@ -144,9 +155,9 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = transducer_of(model)
         for ids, texts, _ in chunks(batches):
-            found = [transducer.encode(t.decode("utf-8", "replace")) for t in texts]
-            sizes = np.fromiter(map(len, found), np.int32, len(found))
-            flat = np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))
+            found = [transducer.packed(t.decode("utf-8", "replace")) for t in texts]
+            sizes = np.fromiter((len(x) // 4 for x in found), np.int32, len(found))
+            flat = np.frombuffer(b"".join(found), "<i4")
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(flat))
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), lists, pa.array(sizes)], ["doc_id", "pieces", "n_pieces"])
 
@@ -162,7 +173,7 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                texts = [transducer.decode(x or []) for x in part.column("pieces").to_pylist()]
+                texts = [transducer.decode(x.values.to_numpy() if x.is_valid else np.zeros(0, np.int32)) for x in part.column("pieces")]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*names, "decoded"])
 
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema.fields)

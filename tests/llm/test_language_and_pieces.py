@@ -75,7 +75,7 @@ def test_pieces_equal_the_public_encoder(model_file):
     for text in made_up_texts():
         assert ours.encode(text) == theirs.encode(text), text
         if "▁" not in text:
-            assert ours.decode(ours.encode(text)) == text
+            assert ours.decode(np.array(ours.encode(text), int)) == text
 
 
 
