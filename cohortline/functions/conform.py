@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from cohortline.spec import LEVEL_ORDER
 
 # An integer field: an optional sign and ASCII digits, once leading and
-# trailing U+0020 spaces are removed.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# trailing U+0020 spaces are removed.  A final line break is not part of it.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:

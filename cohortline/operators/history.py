@@ -58,7 +58,7 @@ def answer_drift(lines: DataFrame, key: str, measures: Sequence[str]) -> DataFra
     agg = long.groupBy("measure").agg(
         F.count(F.lit(1)).alias("n_pairs"),
         F.count(F.when(F.col("a") != F.col("b"), F.lit(1))).alias("n_changed"),
-        F.avg(F.abs(F.col("b") - F.col("a"))).cast("double").alias("mean_abs_change"),
+        F.avg(F.abs(F.col("b").cast("long") - F.col("a").cast("long"))).cast("double").alias("mean_abs_change"),
     )
     names = lines.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
     return F.broadcast(names).join(agg, "measure", "left").select(

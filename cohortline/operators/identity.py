@@ -88,8 +88,7 @@ def shared_profiles(current: DataFrame, layout: Layout) -> DataFrame:
     return groups.where(F.col("group_size") >= 2).select("first_key", "patient_ids", "group_size")
 
 
-def connected_components(members: DataFrame, node: str = "node", group: str = "group",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(members: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``members`` lists (node, group) memberships; nodes sharing a group are
@@ -105,7 +104,8 @@ def connected_components(members: DataFrame, node: str = "node", group: str = "g
     checkpoint_root(spark)
     m = members.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct().checkpoint()
     labels = m.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         glabel = m.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
         spread = m.join(glabel, "g").groupBy("n").agg(F.min("gl").alias("nl")).join(labels, "n")
         step = spread.select("n", F.least("nl", "label").alias("label"), F.col("label").alias("_old"))
@@ -116,10 +116,6 @@ def connected_components(members: DataFrame, node: str = "node", group: str = "g
         ).withColumn("_c", F.col("label") < F.col("_old")).checkpoint()
         changed = new.where("_c").limit(1).count()
         labels = new.select("n", "label")
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels.select(F.col("n").alias(node), "label")
 
 

@@ -135,7 +135,7 @@ def approx_distinct_by(rows: DataFrame, group: Sequence[str], key: str, day_col:
     sketches are joined to ``dims`` for the group columns and unioned per
     group, so the join sees one row per batch and day instead of one per line.
     """
-    keyed = rows.where(F.col(key).isNotNull())
+    keyed = rows  # the sketch leaves NULL keys out, and a group of only those has an estimate of 0
     day = utc_date(day_col).alias("_day")
     if dims is None:
         daily = keyed.groupBy(*group, day).agg(F.hll_sketch_agg(key, lg_k).alias("_sk"))

@@ -29,11 +29,16 @@ def _as_long(c: Column, dtype: T.DataType) -> Column:
     return c.cast("long")
 
 
+# Most slices of one key, whatever the number of shuffle partitions.
+MAX_SLICES = 2000
+
+
 def _hot_keys(df: DataFrame, key: str, n: int) -> DataFrame:
     """Keys that may hold more than 1/n of the rows, from a bounded frequent-items sketch.
 
     Which keys are cut only changes how work is spread, never the result, so
-    an estimate is enough; at most n keys come back.
+    an estimate is enough; at most n keys come back.  ``n`` is at most
+    ``MAX_SLICES``, which keeps the sketch within what Spark allows.
     """
     total = df.agg(F.count(F.lit(1))).scalar()
     top = df.agg(F.expr(f"approx_top_k({key}, {n}, {max(10_000, 40 * n)})").alias("_t"))
@@ -50,6 +55,7 @@ def slice_cuts(df: DataFrame, key: str, lead_col: str, partitions: int | None =
     """
     spark = df.sparkSession
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    n = min(n, MAX_SLICES)
     fractions = [i / n for i in range(1, n)]
     if not fractions:
         return []

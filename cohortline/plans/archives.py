@@ -21,18 +21,16 @@ def parse_archives(archives: DataFrame, layout: Layout, staged: str) -> tuple[Da
     """Expand archives, parse their *.csv members and stage the result under ``staged``.
 
     Returns (records, files): records bound by header name, and one report
-    row per parsed file (header findings and problems).  Staging writes the
+    row per CSV member (header findings and problems, also of members whose bytes
+    cannot be read) and per archive that holds no file or is no ZIP.  Staging writes the
     parse once, so every later reader sees the same records and the archive
     bytes are not decompressed again.
     """
-    members = zips.expand_archives(archives).where(F.col("member_name").isNotNull() & zips.is_csv_name())
-    members = members.where(F.col("content").isNotNull())
-    parsed = csvtext.parse_csv_contents(members, layout, "archive_id", "member_name", "content")
+    members = zips.expand_archives(archives).where(F.col("member_name").isNull() | zips.is_csv_name())
+    parsed = csvtext.parse_csv_contents(members, layout, "archive_id", "member_name", "content", "problem")
     parsed.write.mode("overwrite").partitionBy("kind").parquet(staged)
-    spark = archives.sparkSession
-    recs = spark.read.parquet(f"{staged}/kind=record")
-    files = spark.read.parquet(f"{staged}/kind=member")
-    return recs, files
+    staged_rows = archives.sparkSession.read.schema(csvtext.parsed_schema(layout)).parquet(staged)
+    return staged_rows.where("kind = 'record'"), staged_rows.where("kind != 'record'")
 
 
 def _records_columns(layout: Layout):
@@ -40,7 +38,7 @@ def _records_columns(layout: Layout):
 
 
 def _parsed(t: SurveyTables):
-    return parse_archives(t.archives, t.layout, t.output_dir("archives", "parsed"))
+    return parse_archives(t.archives, t.layout, t.run_dir("archives", "parsed"))
 
 
 def archive_to_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +51,7 @@ def archive_to_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = SurveyTables(spark, tables_dir)
     recs, files = _parsed(t)
     out = t.output_dir("archives")
-    files.where(F.col("problem").isNotNull()).select(
+    files.where(F.col("problem").isNotNull() & F.col("member_name").isNotNull()).select(
         F.col("source_id").alias("archive_id"), "member_name", "problem", "missing_headers"
     ).write.mode("overwrite").parquet(f"{out}/bad_members")
     unreadable_archives(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/unreadable")
@@ -75,7 +73,7 @@ def header_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = SurveyTables(spark, tables_dir)
     _, files = _parsed(t)
     empty = F.array().cast("array<string>")
-    return files.select(
+    return files.where("kind = 'member'").select(
         F.col("source_id").alias("archive_id"), "member_name",
         F.coalesce("has_bom", F.lit(False)).alias("has_bom"), F.coalesce("crlf", F.lit(False)).alias("crlf"),
         F.coalesce("missing_headers", empty).alias("missing_headers"),

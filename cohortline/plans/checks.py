@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortline.functions.conform import declared_length
 from cohortline.operators import quality
@@ -164,8 +165,9 @@ def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split landed rows into accepted and quarantined tables; return the quarantine with reasons."""
     t = SurveyTables(spark, tables_dir)
     path = t.output_dir("quarantine")
-    _, bad = quality.split_quarantine(t.rows, t.layout, path)
-    return spark.read.parquet(bad).select("batch_id", "line_no", t.layout.key, "reasons")
+    quality.split_quarantine(t.rows, t.layout, path)
+    fields = T.StructType([t.rows.schema["batch_id"], t.rows.schema["line_no"], t.rows.schema[t.layout.key]]).add("reasons", T.ArrayType(T.StringType())).add("route", T.StringType())
+    return spark.read.schema(fields).parquet(path).where("route = 'quarantine'").select("batch_id", "line_no", t.layout.key, "reasons")
 
 
 def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,20 +12,6 @@ from cohortline.sources.parquet import read_layout, read_table
 from cohortline.spec import Layout
 
 
-def spread(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Hash-partition ``df`` on ``columns`` when its scan yields fewer partitions than the cluster has cores.
-
-    A table stored as a few large row groups is otherwise read, filtered and
-    partially aggregated by a few tasks.  Inputs already split into many
-    files or row groups are returned unchanged.  Hash partitioning is
-    deterministic, so a retried task sees the same rows.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *columns)
-
-
 @dataclass
 class SurveyTables:
     """The landed tables of one survey feed: survey_rows, survey_batches,
@@ -42,8 +28,8 @@ class SurveyTables:
 
     @property
     def rows(self) -> DataFrame:
-        """Landed lines, spread over the cluster's cores when the files give fewer splits."""
-        return spread(self.table("survey_rows"), ["batch_id", "line_no"])
+        """Landed lines; the session's split size decides how many tasks read them."""
+        return self.table("survey_rows")
 
     @property
     def batches(self) -> DataFrame:

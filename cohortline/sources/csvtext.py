@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import csv
 import io
+import re
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -26,8 +28,7 @@ from cohortline.spec import Layout
 BOM = b"\xef\xbb\xbf"
 INDEX_HEADER = "index"
 BATCH_ROWS = 8192
-# Longest single field accepted, in characters (free-text notes can be long).
-MAX_FIELD_CHARS = 1 << 28
+LONE_CR = re.compile(r"\r(?!\n)")
 
 
 def parsed_schema(layout: Layout) -> T.StructType:
@@ -86,8 +87,12 @@ def parse_file(source_id, name: str, data: bytes, layout: Layout) -> Iterator[di
     except UnicodeDecodeError:
         yield dict(base, kind="member", has_bom=has_bom, crlf=crlf, problem="not_utf8")
         return
-    csv.field_size_limit(MAX_FIELD_CHARS)
-    reader = csv.reader(io.StringIO(text, newline=""))
+    csv.field_size_limit(sys.maxsize)
+    # only LF and CRLF end a record; the tokenizer would also end one at a lone CR
+    lone = next(chr(c) for c in range(0xE000, 0xF900) if chr(c) not in text) if LONE_CR.search(text) else None
+    reader = csv.reader(io.StringIO(LONE_CR.sub(lone, text) if lone else text, newline=""))
+    if lone:
+        reader = ([v.replace(lone, "\r") for v in row] for row in reader)
     header = None
     try:
         for row in reader:
@@ -124,14 +129,21 @@ def parse_file(source_id, name: str, data: bytes, layout: Layout) -> Iterator[di
                    extra_headers=[], case_differs=False, reordered=False, problem="no_header")
 
 
-def parse_csv_contents(files: DataFrame, layout: Layout, id_col: str, name_col: str, content_col: str) -> DataFrame:
-    """Parse files held as (id, name, bytes) rows into member and record rows (see :func:`parsed_schema`)."""
+def parse_csv_contents(files: DataFrame, layout: Layout, id_col: str, name_col: str, content_col: str, problem_col: str | None = None) -> DataFrame:
+    """Parse files held as (id, name, bytes) rows into member and record rows (see :func:`parsed_schema`).
+
+    A row without bytes gives one report row with the text in ``problem_col``:
+    of kind ``member``, or ``archive`` if it has no name either.
+    """
     schema = parsed_schema(layout)
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out: list[dict] = []
         for pdf in batches:
-            for sid, name, data in zip(pdf["_id"], pdf["_name"], pdf["_data"]):
+            for sid, name, data, problem in zip(pdf["_id"], pdf["_name"], pdf["_data"], pdf["_problem"]):
                 sid = None if pd.isna(sid) else int(sid)
+                if data is None:
+                    out.append({"source_id": sid, "member_name": name, "kind": "archive" if name is None else "member", "problem": problem or "no_content"})
+                    continue
                 for rec in parse_file(sid, name, bytes(data), layout):
                     out.append(rec)
                     if len(out) >= BATCH_ROWS:
@@ -141,7 +153,8 @@ def parse_csv_contents(files: DataFrame, layout: Layout, id_col: str, name_col:
             yield batch_frame(out, schema)
 
     src = files.select(
-        F.col(id_col).cast("long").alias("_id"), F.col(name_col).alias("_name"), F.col(content_col).alias("_data")
+        F.col(id_col).cast("long").alias("_id"), F.col(name_col).alias("_name"), F.col(content_col).alias("_data"),
+        (F.col(problem_col) if problem_col else F.lit(None).cast("string")).alias("_problem"),
     )
     return src.mapInPandas(run, schema)
 

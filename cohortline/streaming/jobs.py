@@ -167,13 +167,14 @@ def archive_ingest_stream(archives: DataFrame, layout: Layout, sink: str, checkp
                           available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Parse each arriving archive once into records; file reports go beside them.
 
-    Output: ``<sink>/kind=record`` (records bound by header name) and
-    ``<sink>/kind=member`` (one report row per CSV member).  The file sink
-    commits each micro-batch once, so no archive is written twice.
+    Rows are told apart by ``kind``: ``record`` (bound by header name),
+    ``member`` (one report row per CSV member) and ``archive`` (one per archive
+    that holds no file or is no ZIP).  Read ``sink`` itself and filter on
+    ``kind``: only there does Spark follow the sink's commit log, by which no
+    archive counts twice.
     """
-    members = zips.expand_archives(archives).where(F.col("member_name").isNotNull() & zips.is_csv_name())
-    members = members.where(F.col("content").isNotNull())
-    parsed = csvtext.parse_csv_contents(members, layout, "archive_id", "member_name", "content")
+    members = zips.expand_archives(archives).where(F.col("member_name").isNull() | zips.is_csv_name())
+    parsed = csvtext.parse_csv_contents(members, layout, "archive_id", "member_name", "content", "problem")
     writer = (parsed.writeStream.format("parquet").outputMode("append").partitionBy("kind")
               .option("path", sink).option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()

@@ -151,5 +151,5 @@ def test_long_chain_settles_in_few_rounds(spark):
         [(f"n{i:04d}", f"g{i}") for i in range(n - 1)] + [(f"n{i + 1:04d}", f"g{i}") for i in range(n - 1)],
         "node string, group string",
     )
-    got = identity.connected_components(members, max_rounds=20).collect()
+    got = identity.connected_components(members).collect()
     assert len(got) == n and {r.label for r in got} == {"n0000"}

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from cohortline.functions.conform import declared_length, to_int
 from cohortline.operators.identity import normalize_key_text
 
-TEXT = st.text(alphabet=" +-0123456789.aNA\t\u00a0\uff30", max_size=14)
+TEXT = st.text(alphabet=" +-0123456789.aNA\t\n\r\u00a0\uff30", max_size=14)
 
 
 def python_int(s):
