@@ -30,7 +30,7 @@ class PieceTransducer(dict):
     by unit; found units are remembered, up to ``max_units`` at once.
     """
 
-    def __init__(self, model: bytes, max_units: int = 1_000_000):
+    def __init__(self, model: bytes, max_units: int = 500_000):
         super().__init__()
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         spec = proto.normalizer_spec
@@ -135,7 +135,7 @@ class PieceTransducer(dict):
 
 @lru_cache(maxsize=1)
 def transducer_of(model: bytes) -> PieceTransducer:
-    """The compiled transducer, kept with its found units by a worker that runs several tasks."""
+    """The compiled transducer, kept with the pairs it has weighed by a worker that runs several tasks."""
     return PieceTransducer(model)
 
 
@@ -145,9 +145,12 @@ def read_model(path: str) -> bytes:
         return f.read()
 
 
-def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, decoded: bool = False) -> DataFrame:
     """Piece ids of every whole text: ``doc_id``, ``pieces`` and ``n_pieces``; NULL and empty texts have none.
 
+    With ``decoded`` the text that the ids decode to comes along, from the same
+    task, as :func:`decode_pieces` would add it.
+
     Repeated rows are encoded each.  Bytes that are not UTF-8 count as the
     replacement character.
     """
@@ -159,9 +162,13 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
             sizes = np.fromiter((len(x) // 4 for x in found), np.int32, len(found))
             flat = np.frombuffer(b"".join(found), "<i4")
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(flat))
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), lists, pa.array(sizes)], ["doc_id", "pieces", "n_pieces"])
+            columns = [pa.array(ids, pa.int64()), lists, pa.array(sizes)]
+            if decoded:
+                columns.append(pa.array([transducer.decode(np.frombuffer(x, "<i4")) for x in found], pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "pieces", "n_pieces", "decoded"][: len(columns)])
+        transducer.clear()
 
-    return id_and_text(docs).mapInArrow(run, "doc_id long, pieces array<int>, n_pieces int")
+    return id_and_text(docs).mapInArrow(run, "doc_id long, pieces array<int>, n_pieces int" + ", decoded string" * decoded)
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:

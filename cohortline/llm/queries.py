@@ -14,7 +14,7 @@ from cohortline.llm.pages import extract_main_text
 from cohortline.llm.passages import shared_passages
 from cohortline.llm.personal_data import KINDS, find_personal_data
 from cohortline.llm.phrase_index import find_phrases
-from cohortline.llm.pieces import decode_pieces, encode_pieces, read_model
+from cohortline.llm.pieces import encode_pieces, read_model
 from cohortline.llm.repeats import remove_repeats
 from cohortline.llm.simhash import simhash_near_duplicates
 from cohortline.sources.parquet import read_table
@@ -43,7 +43,7 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def piece_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, and the text that they decode to."""
     model = read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return decode_pieces(encode_pieces(read_table(spark, tables_dir, "documents"), model), model)
+    return encode_pieces(read_table(spark, tables_dir, "documents"), model, decoded=True)
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

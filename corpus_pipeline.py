@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortline.llm.exact_dedup import exact_duplicates
 from cohortline.llm.language import UNDETERMINED, identify_languages, train_language_model
 from cohortline.llm.phrase_index import find_phrases
-from cohortline.llm.pieces import decode_pieces, encode_pieces, read_model
+from cohortline.llm.pieces import encode_pieces, read_model
 from cohortline.llm.queries import held_out
 from cohortline.llm.simhash import simhash_near_duplicates
 from cohortline.session import fresh_dir
@@ -52,7 +52,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def to_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to."""
     model = read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return decode_pieces(encode_pieces(docs, model), model)
+    return encode_pieces(docs, model, decoded=True)
 
 
 STAGES = [

@@ -88,4 +88,5 @@ def test_piece_tables(spark, model_file, small):
         assert r.pieces == theirs.encode(rows[r.doc_id]) and r.decoded == rows[r.doc_id]
     odd = spark.createDataFrame([(1, None, 5), (None, "a b", None), (2, "", 1), (None, "a b", None)], "doc_id long, text string, pieces int")
     assert sorted((r.doc_id or 0, r.decoded) for r in decode_pieces(encode_pieces(odd, model), model).collect()) == [(0, "a b"), (0, "a b"), (1, ""), (2, "")]
+    assert sorted(map(str, encode_pieces(odd, model, decoded=True).collect())) == sorted(map(str, decode_pieces(encode_pieces(odd, model), model).collect()))
     assert encode_pieces(odd.limit(0), model).count() == 0
