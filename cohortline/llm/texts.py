@@ -21,7 +21,7 @@ def id_and_text(table: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
 
 
-def chunks(batches: Iterator[pa.RecordBatch], max_bytes: int = 2 << 20) -> Iterator[tuple[list, list[bytes], pa.RecordBatch]]:
+def chunks(batches: Iterator[pa.RecordBatch], max_bytes: int = 1 << 20) -> Iterator[tuple[list, list[bytes], pa.RecordBatch]]:
     """Cut Arrow batches into runs of rows whose texts hold about ``max_bytes``; a longer text is a run of its own.
 
     Yields the ids, the texts and the rows themselves.
