@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -133,12 +132,6 @@ class PieceTransducer(dict):
         return self.output[at].tobytes()[1:].decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=1)
-def transducer_of(model: bytes) -> PieceTransducer:
-    """The compiled transducer, kept with the pairs it has weighed by a worker that runs several tasks."""
-    return PieceTransducer(model)
-
-
 def read_model(path: str) -> bytes:
     """Bytes of a model file on the machine that starts the job; they travel to the tasks with the code."""
     with open(path, "rb") as f:
@@ -156,7 +149,7 @@ def encode_pieces(docs: DataFrame, model: bytes, decoded: bool = False) -> DataF
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = transducer_of(model)
+        transducer = PieceTransducer(model)
         for ids, texts, _ in chunks(batches):
             found = [transducer.packed(t.decode("utf-8", "replace")) for t in texts]
             sizes = np.fromiter((len(x) // 4 for x in found), np.int32, len(found))
@@ -166,7 +159,6 @@ def encode_pieces(docs: DataFrame, model: bytes, decoded: bool = False) -> DataF
             if decoded:
                 columns.append(pa.array([transducer.decode(np.frombuffer(x, "<i4")) for x in found], pa.string()))
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "pieces", "n_pieces", "decoded"][: len(columns)])
-        transducer.clear()
 
     return id_and_text(docs).mapInArrow(run, "doc_id long, pieces array<int>, n_pieces int" + ", decoded string" * decoded)
 
@@ -176,7 +168,7 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     names = encoded.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = transducer_of(model)
+        transducer = PieceTransducer(model)
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
