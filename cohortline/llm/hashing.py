@@ -10,11 +10,21 @@ import numpy as np
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
+_KEPT_POWERS = 1 << 16
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``; only a short table stays in memory between calls."""
+    if n <= _KEPT_POWERS:
+        return _short_powers(base)[:n]
+    steps = np.full(n, base, np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps, out=steps)
 
 
 @lru_cache(maxsize=2)
-def _powers(base: int, bits: int) -> np.ndarray:
-    steps = np.full(1 << bits, base, np.uint64)
+def _short_powers(base: int) -> np.ndarray:
+    steps = np.full(_KEPT_POWERS, base, np.uint64)
     steps[0] = 1
     return np.multiply.accumulate(steps)
 
@@ -30,10 +40,9 @@ class RangeHashes:
     """Hash of any range of an array in constant time: polynomial prefix sums modulo 2**64."""
 
     def __init__(self, values: np.ndarray):
-        bits = max(16, int(len(values)).bit_length())
-        self.back = _powers(_INVERSE, bits)
+        self.back = _powers(_INVERSE, len(values) + 1)
         self.sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * _powers(_BASE, bits)[: len(values)], out=self.sums[1:])
+        np.cumsum(values * _powers(_BASE, len(values)), out=self.sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.back[starts])

@@ -11,10 +11,18 @@ from pyspark.sql import functions as F
 
 from cohortline.session import ship_package
 
+#: Rows reach Python in Arrow batches of about this many bytes; a longer text is a batch of its own.
+BATCH_BYTES = 4 << 20
+
 
 def id_and_text(table: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id as long and the text's UTF-8 bytes (NULL counts as empty); other columns are left out of the scan."""
+    """The id as long and the text's UTF-8 bytes (NULL counts as empty); other columns are left out of the scan.
+
+    Bounds the session's Arrow batches by ``BATCH_BYTES``: each is held several
+    times over, by the executor and by its Python worker.
+    """
     ship_package(table.sparkSession)
+    table.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return table.select(
         F.col(id_col).cast("long").alias("doc_id"),
         F.coalesce(F.col(text_col).cast("binary"), F.lit("").cast("binary")).alias("text"),
@@ -24,7 +32,8 @@ def id_and_text(table: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def chunks(batches: Iterator[pa.RecordBatch], max_bytes: int = 1 << 20) -> Iterator[tuple[list, list[bytes], pa.RecordBatch]]:
     """Cut Arrow batches into runs of rows whose texts hold about ``max_bytes``; a longer text is a run of its own.
 
-    Yields the ids, the texts and the rows themselves.
+    Yields the ids, the texts and the rows themselves.  Memory that Arrow has
+    freed goes back to the system after each batch, since workers live on.
     """
     for batch in batches:
         texts = batch.column("text")
@@ -37,6 +46,7 @@ def chunks(batches: Iterator[pa.RecordBatch], max_bytes: int = 1 << 20) -> Itera
             held += size
         if start < batch.num_rows:
             yield _rows(batch, start, batch.num_rows)
+        pa.default_memory_pool().release_unused()
 
 
 def _rows(batch: pa.RecordBatch, start: int, stop: int) -> tuple[list, list[bytes], pa.RecordBatch]:
