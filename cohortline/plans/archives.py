@@ -97,11 +97,13 @@ def extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Member bytes go to ``<output>/files/<archive_id>/<member path>``, the
     member table to ``<output>/members`` and archives that do not open to
-    ``<output>/unreadable``.  Input archives are only read.  Returns
+    ``<output>/unreadable``.  Every run has an output folder of its own, so
+files of archives that have left the input are not carried along.  Input
+archives are only read.  Returns
     (archive_id, archive_name, member_name, byte_size, content).
     """
     t = SurveyTables(spark, tables_dir)
-    out = t.output_dir("extract")
+    out = t.run_dir("extract")
     expanded = zips.expand_archives(t.archives)
     names = t.archives.select("archive_id", "archive_name")
     members = expanded.where(F.col("member_name").isNotNull()).join(names, "archive_id").select(

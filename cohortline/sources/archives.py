@@ -12,6 +12,7 @@ import io
 import posixpath
 import zipfile
 from collections.abc import Iterator
+from urllib.parse import urlsplit
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +41,24 @@ def read_archive_files(spark: SparkSession, path: str, glob: str = "*.zip") -> D
     )
 
 
-def _safe_name(name: str) -> bool:
-    norm = posixpath.normpath(name)
-    return not (name.startswith("/") or norm.startswith("..") or "\\" in name or ":" in name.split("/")[0])
+def _relative_path(name: str) -> str | None:
+    """Path of a member below its archive's folder, or None if it would leave that folder.
+
+    Colons and backslashes, which some file systems refuse, are percent-encoded,
+    and so is the percent sign, so different names stay different.
+    """
+    path = posixpath.normpath(name)
+    if path.startswith("/") or path in (".", "..") or path.startswith("../"):
+        return None
+    return path.replace("%", "%25").replace(":", "%3A").replace("\\", "%5C")
+
+
+def _with_scheme(spark: SparkSession, root: str) -> str:
+    """``root`` as a URI; a path without a scheme belongs to the file system that Spark uses by default."""
+    if urlsplit(root).scheme:
+        return root.replace("file:/", "file:///", 1) if root.startswith("file:/") and not root.startswith("file://") else root
+    default = urlsplit(spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS"))
+    return f"{default.scheme}://{default.netloc}{root}"
 
 
 def _expand(archive_id: int, data: bytes, with_content: bool, max_bytes: int) -> Iterator[dict]:
@@ -113,7 +129,8 @@ def write_member_files(members: DataFrame, root: str) -> DataFrame:
     Files are written from the executors through ``pyarrow.fs``, so ``root``
     may be any file system Arrow can reach.  A rerun writes the same paths
     with the same bytes.  Member names that would leave their archive folder
-    (absolute paths or '..') are not written and come back with a NULL path.
+    (absolute paths or '..') are not written and come back with a NULL path;
+    colons, backslashes and percent signs in names are percent-encoded.
     """
     schema = T.StructType([
         T.StructField("archive_id", T.LongType()),
@@ -121,17 +138,19 @@ def write_member_files(members: DataFrame, root: str) -> DataFrame:
         T.StructField("path", T.StringType()),
     ])
     root = root.rstrip("/")
+    uri = _with_scheme(members.sparkSession, root)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
 
-        filesystem, base = pafs.FileSystem.from_uri(root if "://" in root else "file://" + root)
+        filesystem, base = pafs.FileSystem.from_uri(uri)
         for pdf in batches:
             rows = []
             for aid, name, data in zip(pdf["archive_id"], pdf["member_name"], pdf["content"]):
                 path = None
-                if _safe_name(name) and data is not None:
-                    rel = f"{int(aid)}/{posixpath.normpath(name)}"
+                inside = _relative_path(name)
+                if inside and data is not None:
+                    rel = f"{int(aid)}/{inside}"
                     target = f"{base}/{rel}"
                     filesystem.create_dir(posixpath.dirname(target), recursive=True)
                     with filesystem.open_output_stream(target) as out:

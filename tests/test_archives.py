@@ -119,6 +119,31 @@ def test_unsafe_member_names_are_not_written(spark, tmp_path):
     assert not os.path.exists(tmp_path / "escape.csv")
 
 
+def test_odd_member_names_are_written_apart(spark, tmp_path):
+    names = ["a:b.csv", "a%3Ab.csv", "c\\d.csv", "..notes.csv"]
+    df = spark.createDataFrame([(9, n, n.encode()) for n in names], "archive_id long, member_name string, content binary")
+    for row in zips.write_member_files(df, str(tmp_path / "out")).collect():
+        with open(row.path, "rb") as fh:
+            assert fh.read() == row.member_name.encode()
+
+
+def test_rerun_leaves_out_files_of_removed_archives(spark, tmp_path):
+    def archive(name):
+        data = io.BytesIO()
+        with zipfile.ZipFile(data, "w") as zf:
+            zf.writestr(name, b"x")
+        return data.getvalue()
+
+    rows = [(1, "one.zip", archive("a.csv")), (2, "two.zip", archive("b.csv"))]
+    for kept in (rows, rows[:1]):
+        df = spark.createDataFrame(kept, "archive_id long, archive_name string, content binary")
+        df.write.mode("overwrite").parquet(str(tmp_path / "survey_archives.parquet"))
+        members = plans.extract_job(spark, str(tmp_path))
+        out = members.inputFiles()[0].split("/members/")[0].removeprefix("file:")
+        out = "/" + out.lstrip("/")
+        assert sorted(n for n in os.listdir(f"{out}/files")) == [str(r[0]) for r in kept]
+
+
 def test_queries_on_landed_archives(spark, medium):
     recs = plans.archive_to_records(spark, medium)
     assert recs.columns[:3] == ["archive_id", "member_name", "record_no"]
