@@ -48,9 +48,14 @@ def merged_batches(spark: SparkSession, target: str) -> DataFrame:
         raise
 
 
-def pending_batches(spark: SparkSession, batches: DataFrame, target: str) -> list[int]:
-    """Batch ids not yet merged, in order of arrival (received_at, then batch_id)."""
-    todo = batches.select("batch_id", "received_at").join(merged_batches(spark, target), "batch_id", "left_anti")
+def pending_batches(spark: SparkSession, staged: str, batches: DataFrame, target: str) -> list[int]:
+    """Batch ids not yet merged, in order of arrival (received_at, then batch_id).
+
+    Batches that have staged lines but no row in ``batches`` come first.
+    """
+    landed = spark.read.parquet(staged).select(F.col("batch_id").cast("long")).where("batch_id IS NOT NULL").distinct()
+    known = batches.groupBy("batch_id").agg(F.min("received_at").alias("received_at"))
+    todo = known.join(landed, "batch_id", "full").join(merged_batches(spark, target), "batch_id", "left_anti")
     return [r.batch_id for r in todo.orderBy("received_at", "batch_id").collect()]
 
 
@@ -84,7 +89,7 @@ def upsert_batches(spark: SparkSession, staged: str, batches: DataFrame, layout:
     stops early, as a scheduled run with a time budget would.
     """
     schema = table_schema(layout)
-    pending = pending_batches(spark, batches, target)
+    pending = pending_batches(spark, staged, batches, target)
     epoch = (snapshots.last_committed(spark, target) or 0) + 1
     done = 0
     for i in range(0, len(pending), batches_per_commit):

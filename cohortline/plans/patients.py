@@ -159,5 +159,5 @@ def incremental_upsert(spark: SparkSession, tables_dir: str, batches_per_commit:
     """
     t = SurveyTables(spark, tables_dir)
     staged = stage_by_batch(t.rows, t.output_dir("upsert", "staged"))
-    target = t.run_dir("upsert", "target")
+    target = t.output_dir("upsert", "target")
     return upsert_batches(spark, staged, t.batches, t.layout, target, batches_per_commit)

@@ -29,3 +29,15 @@ def test_restart_and_remerge(spark, small, tmp_path):
     assert sorted(map(tuple, again.collect())) == sorted(
         map(tuple, snapshots.read_version(spark, target, schema).collect()))
     assert len(before) == t.rows.where(F.col("patient_id").isNotNull()).select("patient_id").distinct().count()
+
+
+def test_second_call_merges_nothing_and_unlisted_batches_count(spark, small, tmp_path):
+    t = SurveyTables(spark, small)
+    for name, table in (("survey_rows", t.rows), ("survey_batches", t.batches.where("batch_id > 2")), ("field_specs", t.table("field_specs"))):
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    patients.incremental_upsert(spark, str(tmp_path), batches_per_commit=50)
+    target = SurveyTables(spark, str(tmp_path)).output_dir("upsert", "target")
+    merged = upsert.merged_batches(spark, target).count()
+    again = patients.incremental_upsert(spark, str(tmp_path), batches_per_commit=50)
+    assert upsert.merged_batches(spark, target).count() == merged
+    assert_same(again, duck(small), patients.INCREMENTAL_UPSERT_SQL)
