@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -75,18 +76,58 @@ def subtree_hash(html: str, e: Element) -> int:
 
 
 def may_be_template(e: Element) -> bool:
-    """An article, what holds it and its prose are a page's own; inline elements go with their block."""
+    """An article and its prose are a page's own; inline elements go with their block."""
     return e.tag not in _INLINE and e.tag not in ("html", "body", "article", "main", "li") and not (e.in_article and e.tag in _PROSE)
 
 
+def outermost(elements: list[Element], chosen: Callable[[Element], bool]) -> list[tuple[int, int]]:
+    """Places of the chosen elements that lie in no other chosen one."""
+    places, until = [], 0
+    for e in elements:
+        if e.start >= until and chosen(e):
+            places.append((e.start, e.stop))
+            until = e.stop
+    return places
+
+
+def text_sizes(html: str, marks: list[tuple[int, int, bool]], gone: list[tuple[int, int]]) -> Callable[[int, int], int]:
+    """A function that tells how much text lies between two places, without what is ``gone``."""
+    starts, totals, at, g = [], [0], 0, 0
+    for start, stop, _ in [*marks, (len(html), len(html), False)]:
+        while g < len(gone) and gone[g][1] <= at:
+            g += 1
+        if start > at and not (g < len(gone) and gone[g][0] <= at):
+            starts.append(at)
+            totals.append(totals[-1] + len(html[at:start].strip()))
+        at = stop
+    return lambda a, b: totals[bisect_left(starts, b)] - totals[bisect_left(starts, a)]
+
+
+def removed_parts(html: str, elements: list[Element], marks: list[tuple[int, int, bool]], templates: set[int]) -> list[tuple[int, int]]:
+    """Places of asides and template subtrees.
+
+    If the templates would take most of the page's largest article and leave
+    less text than it has, the article is a copy of others: then no block in
+    it or round it is a template.  The same holds for a page without articles
+    of which nothing would be left.
+    """
+    asides = outermost(elements, lambda e: e.aside)
+    if not templates:
+        return asides
+    repeated = {e for e in elements if may_be_template(e) and subtree_hash(html, e) in templates}
+    gone = outermost(elements, lambda e: e.aside or e in repeated)
+    full, left = text_sizes(html, marks, asides), text_sizes(html, marks, gone)
+    articles = [(e.start, e.stop) for tag in ("article", "main") for e in elements if e.tag == tag and full(e.start, e.stop)]
+    own = max(articles, key=lambda a: full(*a), default=(0, len(html)))
+    if 2 * left(*own) >= full(*own) or left(0, len(html)) >= full(*own) or not articles and left(*own):
+        return gone
+    return outermost(elements, lambda e: e.aside or e in repeated and (e.stop <= own[0] or own[1] <= e.start))
+
+
 def main_text(html: str, templates: set[int]) -> str:
     """Text of the page's articles, or of the whole page if it has none, without asides and template subtrees."""
     elements, marks = parse(html)
-    gone, until = [], 0
-    for e in elements:
-        if e.start >= until and (e.aside or templates and may_be_template(e) and subtree_hash(html, e) in templates):
-            gone.append((e.start, e.stop))
-            until = e.stop
+    gone = removed_parts(html, elements, marks, templates)
     kept = lambda e: not any(a <= e.start < b for a, b in gone)
     for tag in ("article", "main", ""):
         wanted = [(e.start, e.stop) for e in elements if e.tag == tag and kept(e)] if tag else [(0, len(html))]
@@ -106,15 +147,16 @@ def main_text(html: str, templates: set[int]) -> str:
     return " ".join("".join(parts).split())
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = 10) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.1) -> DataFrame:
     """Main text of every page, by removing what its site repeats.
 
     The subtree of every block element is hashed and counted per host.  One
-    that stands on at least ``min_pages`` pages of a host is part of the site's
-    template and is deleted from them.  So are elements whose tag, class or
-    role says that they are menus, notices, adverts, forms or comments, which
-    also covers hosts with few pages.  An article and its paragraphs are never
-    taken for a template, however many copies a site has of them.
+    that stands on at least ``min_share`` of a host's pages is part of the
+    site's template and is deleted from them; fewer than ``min_pages`` pages
+    are no evidence.  So are elements whose tag, class or role says that they
+    are menus, notices, adverts, forms or comments, which also covers hosts
+    with few pages.  An article, its paragraphs and blocks that hold most of
+    its text are never taken for a template, however many copies a site has.
 
     Returns one row per input row: ``page_id``, ``url`` and ``text``: blocks in
     page order with character references decoded and white space reduced to
@@ -124,9 +166,12 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10) -> DataFrame:
     ship_package(pages.sparkSession)
     source = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
     host = F.lower(F.regexp_extract("url", r"^[^/?#]*//(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    subtrees = source.where(F.col("page_id").isNotNull() & (host != "")).select("page_id", host.alias("host"), "html").mapInArrow(_subtrees, "page_id long, host string, subtree long")
+    placed = source.where(F.col("page_id").isNotNull() & (host != "")).select("page_id", host.alias("host"), "html")
+    subtrees = placed.mapInArrow(_subtrees, "page_id long, host string, subtree long")
+    sizes = placed.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
     counted = subtrees.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-    repeated = subtrees.join(counted, ["host", "subtree"]).groupBy(F.col("page_id").alias("id")).agg(F.collect_set("subtree").alias("templates"))
+    common = counted.join(sizes, "host").where(F.col("n") >= min_share * F.col("pages")).select("host", "subtree")
+    repeated = subtrees.join(common, ["host", "subtree"]).groupBy(F.col("page_id").alias("id")).agg(F.collect_set("subtree").alias("templates"))
     joined = source.join(repeated.hint("shuffle_hash"), F.col("page_id") == F.col("id"), "left").select("page_id", "url", "html", "templates")
     return joined.mapInArrow(_texts, "page_id long, url string, text string")
 

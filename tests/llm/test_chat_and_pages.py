@@ -69,3 +69,20 @@ def test_templates_of_a_host_are_removed(spark):
     assert all(texts[100 + i] == "Same story." for i in range(40))
     assert (texts[200], texts[201], texts[None]) == ("", "Always here Story 0 begins.", "a<b")
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_copied_articles_keep_their_blocks(spark):
+    menu = "<div><p>All our sections and offers</p></div>"
+    bodies = {
+        "wrapped": "<article><div class=body><p>Same long story, told again and again.</p></div></article>",
+        "parted": "<article><div><p>First third.</p></div><section><p>Second third.</p></section><div><p>Last third.</p></div></article>",
+        "held": "<div class=page><article><p>Same long story, told again and again.</p></article></div>",
+        "plain": "<div><p>Same long story, told again and again.</p></div>",
+    }
+    rows = [(100 * k + i, f"http://{name}.example/{i}", (menu if name != "plain" else "") + body) for k, (name, body) in enumerate(bodies.items()) for i in range(40)]
+    rows += [(1000 + i, f"http://large.example/{i}", f"{menu}<div><p>{'Shared by few.' if i < 12 else f'Story {i}.'}</p></div>") for i in range(200)]
+    texts = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    story = "Same long story, told again and again."
+    for k, want in enumerate([story, "First third. Second third. Last third.", story, story]):
+        assert {texts[100 * k + i] for i in range(40)} == {want}
+    assert all(texts[1000 + i] == ("Shared by few." if i < 12 else f"Story {i}.") for i in range(200))
