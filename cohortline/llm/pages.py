@@ -24,10 +24,15 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn",
 _PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "ul", "ol", "dl", "li", "dt", "dd", "table", "thead", "tbody", "tr", "td", "th", "figure", "figcaption"}
 #: Elements that hold no main text wherever they stand, and those that hold none outside an article.
 _ASIDE, _PAGE_ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}, {"header"}
-#: Class names, ids and roles of menus, notices, adverts and reader comments.
+#: Class names, ids and roles of menus, notices, adverts and reader comments, and words that only say where or how they stand.
+_NAMES = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|sidebar|complementary|menu|nav|navbar|navigation"
+    r"|breadcrumbs?|footer|contentinfo|search|share|social|related|comments?|replies|disqus\w*)"
+)
+_BESIDE = r"(?:site|page|main|top|bottom|user|reader|post|article|mobile|slot|box|block|widget|list|bar|section|wrap|wrapper|container|inner|area|items?|links?|buttons?|posts|form|thread|[0-9]+)"
+#: A whole name made of such words, so that "ad-slot" is an advert but "has-sidebar" is no sidebar.
 _ASIDE_NAMES = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?(?:[^"'>]*[\s_-])?(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|"""
-    r"""sidebar|complementary|menu|nav|navbar|navigation|breadcrumbs?|footer|contentinfo|search|share|social|related|comments?|replies|disqus\w*)(?=["'\s>_-]|$)""",
+    rf"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"(?:[^"]*\s)?|'(?:[^']*\s)?|(?=[^"'\s]))(?:{_BESIDE}[_-]+)*{_NAMES}(?:[_-]+(?:{_NAMES}|{_BESIDE}))*(?=["'\s>]|$)""",
     re.I,
 )
 
@@ -125,13 +130,15 @@ def removed_parts(html: str, elements: list[Element], marks: list[tuple[int, int
 
 
 def main_text(html: str, templates: set[int]) -> str:
-    """Text of the page's articles, or of the whole page if it has none, without asides and template subtrees."""
+    """Text of a page without asides and template subtrees; if articles hold most of it, theirs alone."""
     elements, marks = parse(html)
     gone = removed_parts(html, elements, marks, templates)
-    kept = lambda e: not any(a <= e.start < b for a, b in gone)
-    for tag in ("article", "main", ""):
-        wanted = [(e.start, e.stop) for e in elements if e.tag == tag and kept(e)] if tag else [(0, len(html))]
-        if wanted:
+    left = text_sizes(html, marks, gone)
+    wanted = [(0, len(html))]
+    for tag in ("article", "main"):
+        places = outermost(elements, lambda e: e.tag == tag)
+        if 2 * sum(left(*p) for p in places) > left(0, len(html)):
+            wanted = places
             break
     parts, at, w, g = [], 0, 0, 0
     for start, stop, parted in [*marks, (len(html), len(html), False)]:

@@ -86,3 +86,14 @@ def test_copied_articles_keep_their_blocks(spark):
     for k, want in enumerate([story, "First third. Second third. Last third.", story, story]):
         assert {texts[100 * k + i] for i in range(40)} == {want}
     assert all(texts[1000 + i] == ("Shared by few." if i < 12 else f"Story {i}.") for i in range(200))
+
+
+def test_story_outside_of_articles_and_beside_a_sidebar():
+    teasers = "".join(f"<article class=teaser><p>Read {i}</p></article>" for i in range(3))
+    story = "The story itself is much longer than what the page says of others."
+    assert main_text(f"<div><p>{story}</p></div>{teasers}", set()) == f"{story} Read 0 Read 1 Read 2"
+    assert main_text(f"<main><p>{story}</p></main>{teasers}", set()) == story
+    for name in ("content has-sidebar", "no-sidebar", "with_comments", "share-price"):
+        assert main_text(f'<div class="{name}"><article><p>{story}</p></article></div>', set()) == story
+    for name in ("sidebar", "left ad-slot", "user-comments", "related-posts wide"):
+        assert main_text(f'<p>{story}</p><div class="{name}">More</div><div class={name.split()[-1]} id=\'{name}\'>More</div>', set()) == story
