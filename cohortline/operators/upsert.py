@@ -1,12 +1,16 @@
 """Merge delivered batches into a current-patients table, restartably.
 
 The target folder holds table versions (see :mod:`cohortline.streaming.snapshots`)
-and a merge log ``_merged`` of (batch_id, epoch).  Each commit merges one
-group of batches: the newest version and the batches' conformed lines are
-reduced to the latest line per key (a combinable ``max``), written as a new
-version, and only then logged.  A stop between the two leaves the batch
-unlogged; merging it again changes nothing, because the merge keeps the
-later line per key whatever the order.
+and a merge log ``_merged`` of (batch_id, epoch, lines, checksum).  Each commit
+merges one group of batches: the newest logged version and the batches'
+conformed lines are reduced to the latest line per key (a combinable ``max``),
+written as a new version, and only then logged.  A stop between the two leaves
+a version that no later merge builds on, and the batches are merged again.
+
+The log tells which lines of a batch were merged.  When a merged batch has
+other lines by now, because some landed late or were corrected or withdrawn,
+all merged batches are read anew in one commit: a value that a withdrawn line
+brought cannot be taken out of the current table.
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ from cohortline.spec import Layout
 from cohortline.streaming import snapshots
 
 _MERGED = "_merged"
+_LOG_SCHEMA = "batch_id long, epoch long, lines long, checksum string"
+_NO_LINES = (0, None)
 
 
 def table_schema(layout: Layout) -> T.StructType:
@@ -38,24 +44,41 @@ def stage_by_batch(rows: DataFrame, path: str) -> str:
     return path
 
 
-def merged_batches(spark: SparkSession, target: str) -> DataFrame:
-    """(batch_id, epoch) of batches already merged into ``target``."""
+def _merge_log(spark: SparkSession, target: str) -> DataFrame:
+    """The newest log entry of each batch; entries without a checksum say nothing about the lines merged."""
     try:
-        return spark.read.parquet(f"{target}/{_MERGED}")
+        spark.read.parquet(f"{target}/{_MERGED}")
     except Exception as e:
         if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return spark.createDataFrame([], "batch_id long, epoch long")
+            return spark.createDataFrame([], _LOG_SCHEMA)
         raise
+    log = spark.read.schema(_LOG_SCHEMA).parquet(f"{target}/{_MERGED}")
+    newest = log.groupBy("batch_id").agg(F.max(F.struct("epoch", "lines", "checksum")).alias("m"))
+    return newest.select("batch_id", "m.*")
+
+
+def merged_batches(spark: SparkSession, target: str) -> DataFrame:
+    """(batch_id, epoch) of batches whose lines are merged into ``target``."""
+    return _merge_log(spark, target).where("lines IS NULL OR lines > 0").select("batch_id", "epoch")
+
+
+def staged_batches(spark: SparkSession, staged: str) -> DataFrame:
+    """Number and order-free checksum of the staged lines of each batch."""
+    rows = spark.read.parquet(staged).where("batch_id IS NOT NULL")
+    columns = [F.col(c) for c in sorted(rows.columns) if c != "batch_id"]
+    line = F.xxhash64(*columns, *[c.isNull() for c in columns]).cast("decimal(20,0)")
+    return rows.groupBy(F.col("batch_id").cast("long").alias("batch_id")).agg(F.count("*").alias("lines"), F.sum(line).cast("string").alias("checksum"))
 
 
 def pending_batches(spark: SparkSession, staged: str, batches: DataFrame, target: str) -> list[int]:
-    """Batch ids not yet merged, in order of arrival (received_at, then batch_id).
+    """Ids of staged batches that were never merged, in order of arrival (received_at, then batch_id).
 
-    Batches that have staged lines but no row in ``batches`` come first.
+    Batches that have staged lines but no row in ``batches`` come first; those
+    without lines wait until some land.
     """
     landed = spark.read.parquet(staged).select(F.col("batch_id").cast("long")).where("batch_id IS NOT NULL").distinct()
     known = batches.groupBy("batch_id").agg(F.min("received_at").alias("received_at"))
-    todo = known.join(landed, "batch_id", "full").join(merged_batches(spark, target), "batch_id", "left_anti")
+    todo = landed.join(known, "batch_id", "left").join(merged_batches(spark, target), "batch_id", "left_anti")
     return [r.batch_id for r in todo.orderBy("received_at", "batch_id").collect()]
 
 
@@ -85,24 +108,28 @@ def upsert_batches(spark: SparkSession, staged: str, batches: DataFrame, layout:
     """Merge every unmerged batch from the ``staged`` lines into ``target``; return the current table.
 
     Batches are applied in arrival order, ``batches_per_commit`` per commit
-    (1 gives one committed upsert per delivered batch).  ``limit_commits``
-    stops early, as a scheduled run with a time budget would.
+    (1 gives one committed upsert per delivered batch).  If lines of merged
+    batches have changed, one commit first reads all merged batches anew.
+    ``limit_commits`` stops early, as a scheduled run with a time budget would.
     """
     schema = table_schema(layout)
-    pending = pending_batches(spark, staged, batches, target)
+    found = {r.batch_id: (r.lines, r.checksum) for r in staged_batches(spark, staged).collect()}
+    log = {r.batch_id: r for r in _merge_log(spark, target).collect()}
+    base = max((r.epoch for r in log.values()), default=0)
     epoch = (snapshots.last_committed(spark, target) or 0) + 1
-    done = 0
-    for i in range(0, len(pending), batches_per_commit):
-        if limit_commits is not None and done >= limit_commits:
-            break
-        group = pending[i:i + batches_per_commit]
-        current = snapshots.read_version(spark, target, schema)
+    pending = pending_batches(spark, staged, batches, target)
+    groups = [pending[i:i + batches_per_commit] for i in range(0, len(pending), batches_per_commit)]
+    changed = any((r.lines, r.checksum) != found.get(b, _NO_LINES) for b, r in log.items())
+    if changed:
+        groups.insert(0, sorted(set(log) - set(pending)))
+    for done, group in enumerate(groups[:limit_commits]):
+        anew = changed and done == 0
+        current = spark.createDataFrame([], schema) if anew else snapshots.read_version(spark, target, schema, before=base + 1)
         lines = spark.read.parquet(staged).where(F.col("batch_id").isin(group))
         snapshots.commit_version(merge_into(current, lines, layout), target, epoch)
-        spark.createDataFrame([(int(b), epoch) for b in group], "batch_id long, epoch long").write.mode(
-            "append").parquet(f"{target}/{_MERGED}")
-        epoch += 1
-        done += 1
+        entries = [(int(b), epoch, *found.get(b, _NO_LINES)) for b in group]
+        spark.createDataFrame(entries, _LOG_SCHEMA).write.mode("append").parquet(f"{target}/{_MERGED}")
+        base, epoch = epoch, epoch + 1
     return current_table(spark, target, layout)
 
 

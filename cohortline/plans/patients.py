@@ -154,8 +154,8 @@ def incremental_upsert(spark: SparkSession, tables_dir: str, batches_per_commit:
     """Merge delivered batches, in arrival order, into a restartable current-patients table.
 
     Lines are staged by batch, then each batch is merged as one committed
-    upsert; batches already in the merge log are skipped, so a rerun resumes
-    with the first unmerged batch and re-running a merged one changes nothing.
+    upsert; batches merged before are skipped while their lines stay the same,
+    so a rerun resumes with the first unmerged batch.
     """
     t = SurveyTables(spark, tables_dir)
     staged = stage_by_batch(t.rows, t.output_dir("upsert", "staged"))

@@ -41,3 +41,21 @@ def test_second_call_merges_nothing_and_unlisted_batches_count(spark, small, tmp
     again = patients.incremental_upsert(spark, str(tmp_path), batches_per_commit=50)
     assert upsert.merged_batches(spark, target).count() == merged
     assert_same(again, duck(small), patients.INCREMENTAL_UPSERT_SQL)
+
+
+def test_late_corrected_and_withdrawn_lines_reach_the_table(spark, small, tmp_path):
+    t = SurveyTables(spark, small)
+    target, some = str(tmp_path / "target"), t.rows.where("batch_id <= 4")
+    batches = t.batches.where("batch_id <= 4")
+    states = [
+        some.where("batch_id <> 3 AND (batch_id <> 2 OR line_no % 2 = 0)"),
+        some,
+        some.withColumn("patient_id", F.when(F.col("line_no") % 5 == 0, F.concat(F.lit("0"), "patient_id")).otherwise(F.col("patient_id"))),
+        some.where("batch_id <> 1"),
+    ]
+    for i, rows in enumerate(states):
+        staged = upsert.stage_by_batch(rows, str(tmp_path / f"staged{i}"))
+        got = upsert.upsert_batches(spark, staged, batches, t.layout, target, batches_per_commit=50)
+        want = upsert.upsert_batches(spark, staged, batches, t.layout, str(tmp_path / f"fresh{i}"), batches_per_commit=50)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+        assert upsert.merged_batches(spark, target).count() == rows.select("batch_id").distinct().count()
