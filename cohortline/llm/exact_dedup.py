@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from cohortline.llm.texts import chunks, id_and_text
 from cohortline.session import fresh_dir
 
-_INDEX_COLUMNS = ["text_sha256", "keep_id", "group_size"]
+_INDEX_COLUMNS = ["text_sha256", "keep_id", "keep_row", "group_size"]
+_INDEX = "text_sha256 binary, keep_id long, keep_row long, group_size long"
 
 
 def build_directory(sizes: dict[int, int], depth: int, bucket_bytes: int) -> np.ndarray:
@@ -41,7 +42,7 @@ def build_directory(sizes: dict[int, int], depth: int, bucket_bytes: int) -> np.
     return np.repeat(np.cumsum(new) - 1, 1 << (depth - bits)).astype(np.int32)
 
 
-def exact_duplicates(docs: DataFrame, bucket_bytes: int = 8 << 20, depth: int = 16) -> DataFrame:
+def exact_duplicates(docs: DataFrame, bucket_bytes: int = 8 << 20, depth: int = 16, row_col: str | None = None) -> DataFrame:
     """Group documents whose texts are equal after lower-casing A-Z; the largest ``doc_id`` of a group stays.
 
     Keys are XXH64 hashes of the normalised text.  The bytes held under each
@@ -58,13 +59,16 @@ def exact_duplicates(docs: DataFrame, bucket_bytes: int = 8 << 20, depth: int =
     (rows), ``kept`` and ``text_sha256`` (of the normalised text).  A NULL text
     counts as empty.  Repeated rows with one ``doc_id`` cannot be told apart
     and stay together; rows without ``doc_id`` stay only if no copy has one.
+    ``row_col`` names a column that is unique to each row: then exactly one row
+    of a group stays, the largest by ``doc_id`` and then by that column, which
+    the result has as ``row``.
     """
     spark = docs.sparkSession
-    source = id_and_text(docs)
+    source = id_and_text(docs, row_col=row_col)
     folder = fresh_dir(spark, "text_index")
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts, _ in chunks(batches):
+        for ids, texts, part in chunks(batches):
             lower = [t.lower() for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -72,21 +76,23 @@ def exact_duplicates(docs: DataFrame, bucket_bytes: int = 8 << 20, depth: int =
                     pa.array([xxhash.xxh64_intdigest(t) >> (64 - depth) for t in lower], pa.int32()),
                     pa.array([hashlib.sha256(t).digest() for t in lower], pa.binary()),
                     pa.array([len(t) + 64 for t in lower], pa.int64()),
+                    _rows_of(part),
                 ],
-                ["doc_id", "prefix", "text_sha256", "size"],
+                ["doc_id", "prefix", "text_sha256", "size", "row"],
             )
 
-    source.mapInArrow(digest, "doc_id long, prefix int, text_sha256 binary, size long").write.parquet(f"{folder}/rows")
-    rows = spark.read.schema("doc_id long, prefix int, text_sha256 binary, size long").parquet(f"{folder}/rows")
+    source.mapInArrow(digest, "doc_id long, prefix int, text_sha256 binary, size long, row long").write.parquet(f"{folder}/rows")
+    rows = spark.read.schema("doc_id long, prefix int, text_sha256 binary, size long, row long").parquet(f"{folder}/rows")
     held = rows.groupBy("prefix").agg(F.sum("size")).collect()
     directory = build_directory(dict(map(tuple, held)), depth, bucket_bytes)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts, _ in chunks(batches, 16 << 20):
+        for ids, texts, part in chunks(batches, 16 << 20):
             found: dict[bytes, list] = {}
-            for i, t in zip(ids, texts):
-                group = found.setdefault(t.lower(), [None, 0])
-                group[0] = i if group[0] is None else max(group[0], i if i is not None else group[0])
+            for i, t, row in zip(ids, texts, _rows_of(part).to_pylist()):
+                last = (i is not None, i, row)
+                group = found.setdefault(t.lower(), [last, 0])
+                group[0] = max(group[0], last)
                 group[1] += 1
             keys = np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found))
             yield pa.RecordBatch.from_arrays(
@@ -94,39 +100,47 @@ def exact_duplicates(docs: DataFrame, bucket_bytes: int = 8 << 20, depth: int =
                     pa.array(directory[(keys >> np.uint64(64 - depth)).astype(np.int64)], pa.int32()),
                     pa.array(keys.view(np.int64), pa.int64()),
                     pa.array(list(found), pa.binary()),
-                    pa.array([g[0] for g in found.values()], pa.int64()),
+                    pa.array([g[0][1] for g in found.values()], pa.int64()),
+                    pa.array([g[0][2] for g in found.values()], pa.int64()),
                     pa.array([g[1] for g in found.values()], pa.int64()),
                 ],
-                ["bucket", "key", "text", "doc_id", "copies"],
+                ["bucket", "key", "text", "doc_id", "row", "copies"],
             )
 
-    routed = source.mapInArrow(route, "bucket int, key long, text binary, doc_id long, copies long")
+    routed = source.mapInArrow(route, "bucket int, key long, text binary, doc_id long, row long, copies long")
     owned = routed.repartition("bucket").sortWithinPartitions("bucket", "key")
-    owned.mapInArrow(_own, "text_sha256 binary, keep_id long, group_size long").write.parquet(f"{folder}/groups")
-    groups = spark.read.schema("text_sha256 binary, keep_id long, group_size long").parquet(f"{folder}/groups")
+    owned.mapInArrow(_own, _INDEX).write.parquet(f"{folder}/groups")
+    groups = spark.read.schema(_INDEX).parquet(f"{folder}/groups")
     return rows.join(groups, "text_sha256").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.lower(F.hex("text_sha256")).alias("text_sha256")
+        "doc_id", "keep_id", "group_size", (F.col("doc_id").eqNullSafe(F.col("keep_id")) & F.col("row").eqNullSafe(F.col("keep_row"))).alias("kept"),
+        F.lower(F.hex("text_sha256")).alias("text_sha256"), *(["row"] if row_col else []),
     )
 
 
+def _rows_of(part: pa.RecordBatch) -> pa.Array:
+    """The rows' own numbers, or NULLs if they have none."""
+    return part.column("row") if "row" in part.schema.names else pa.nulls(part.num_rows, pa.int64())
+
+
 def _own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Read rows in key order; chain the different texts of a key and settle each text's group."""
     key, chain, done = None, {}, []
 
     def settled() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*done), (pa.binary(), pa.int64(), pa.int64()))], _INDEX_COLUMNS)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*done), (pa.binary(), pa.int64(), pa.int64(), pa.int64()))], _INDEX_COLUMNS)
 
     for batch in batches:
-        for k, text, doc_id, copies in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "doc_id", "copies"))):
+        for k, text, doc_id, row, copies in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "doc_id", "row", "copies"))):
             if k != key:
-                done += [(hashlib.sha256(t).digest(), *g) for t, g in chain.items()]
+                done += [(hashlib.sha256(t).digest(), *g[0][1:], g[1]) for t, g in chain.items()]
                 key, chain = k, {}
-            group = chain.setdefault(text, [None, 0])
-            group[0] = max((i for i in (group[0], doc_id) if i is not None), default=None)
+            last = (doc_id is not None, doc_id, row)
+            group = chain.setdefault(text, [last, 0])
+            group[0] = max(group[0], last)
             group[1] += copies
         if done:
             yield settled()
             done = []
-    done += [(hashlib.sha256(t).digest(), *g) for t, g in chain.items()]
+    done += [(hashlib.sha256(t).digest(), *g[0][1:], g[1]) for t, g in chain.items()]
     if done:
         yield settled()

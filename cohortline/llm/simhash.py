@@ -37,20 +37,20 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     return int.from_bytes(np.packbits(2 * ones > n).tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (a signed long) of every row; a NULL text has no words."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, row_col: str | None = None) -> DataFrame:
+    """``doc_id`` and ``fingerprint`` (a signed long) of every row, and ``row`` if it has a ``row_col``; a NULL text has no words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts, _ in chunks(batches):
+        for ids, texts, part in chunks(batches):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array([fingerprint(t, shingle_words) for t in texts], pa.int64())],
-                ["doc_id", "fingerprint"],
+                [pa.array(ids, pa.int64()), pa.array([fingerprint(t, shingle_words) for t in texts], pa.int64()), *([part.column("row")] if row_col else [])],
+                ["doc_id", "fingerprint", *(["row"] if row_col else [])],
             )
 
-    return id_and_text(docs).mapInArrow(run, "doc_id long, fingerprint long")
+    return id_and_text(docs, row_col=row_col).mapInArrow(run, "doc_id long, fingerprint long" + ", row long" * bool(row_col))
 
 
-def simhash_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def simhash_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, row_col: str | None = None) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``max_distance`` differing bits.
 
     Every distinct fingerprint emits all values within half the distance of
@@ -64,12 +64,16 @@ def simhash_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distanc
     and ``component_id``, the smallest ``doc_id`` reachable.  Texts without
     words (empty or NULL) have fingerprint zero and are linked like others.
     Repeated rows are linked to each other; a row without ``doc_id`` keeps a
-    NULL id and never names a component that has another id.
+    NULL id and never names a component that has another id.  ``row_col`` names
+    a column that is unique to each row: the result then has it as ``row``, and
+    ``kept`` marks one row of each component, the smallest by ``doc_id`` and
+    then by that column.
     """
     if max_distance % 2:
         raise ValueError("max_distance must be even")
-    prints = fingerprints(docs, shingle_words).checkpoint()
-    groups = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    prints = fingerprints(docs, shingle_words, row_col).checkpoint()
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row") if row_col else F.col("doc_id")
+    groups = prints.groupBy("fingerprint").agg(F.min(first).alias("first"))
 
     masks = [0]
     for _ in range(max_distance // 2):
@@ -84,7 +88,10 @@ def simhash_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distanc
         .distinct()
     )
     roots = connected_components(links)
-    placed = groups.join(roots, groups.fingerprint == roots.node, "left").select(fp, "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    names = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = placed.join(names, "root").select(fp, "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    placed = groups.join(roots, groups.fingerprint == roots.node, "left").select(fp, "first", F.coalesce("root", "fingerprint").alias("root"))
+    names = placed.groupBy("root").agg(F.min("first").alias("first"))
+    named = placed.drop("first").join(names, "root").select(fp, "first")
+    found = prints.join(named, "fingerprint")
+    if not row_col:
+        return found.select("doc_id", "fingerprint", F.col("first").alias("component_id"))
+    return found.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"), "row", (F.col("row") == F.col("first.row")).alias("kept"))

@@ -15,17 +15,19 @@ from cohortline.session import ship_package
 BATCH_BYTES = 4 << 20
 
 
-def id_and_text(table: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def id_and_text(table: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
     """The id as long and the text's UTF-8 bytes (NULL counts as empty); other columns are left out of the scan.
 
     Bounds the session's Arrow batches by ``BATCH_BYTES``: each is held several
-    times over, by the executor and by its Python worker.
+    times over, by the executor and by its Python worker.  With
+    ``row_col`` that column follows as ``row``.
     """
     ship_package(table.sparkSession)
     table.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return table.select(
         F.col(id_col).cast("long").alias("doc_id"),
         F.coalesce(F.col(text_col).cast("binary"), F.lit("").cast("binary")).alias("text"),
+        *([F.col(row_col).cast("long").alias("row")] if row_col else []),
     )
 
 

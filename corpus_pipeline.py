@@ -17,36 +17,59 @@ from cohortline.session import fresh_dir
 from cohortline.sources.parquet import read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id is not in ``dropped``.
+#: Numbers the rows from the first stage on: ids may be missing, or stand on several rows.
+ROW = "_row"
 
-    The ids are written first, so that Spark knows their size and moves the
-    texts only if the ids are too many to send to every task.
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a written number for each row."""
+    if ROW in docs.columns:
+        return docs
+    folder = fresh_dir(docs.sparkSession, "numbered_documents")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """Texts under their row numbers, for operators that judge each text by itself."""
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _without(docs: DataFrame, dropped: DataFrame, row: str) -> DataFrame:
+    """Documents whose row number is not in column ``row`` of ``dropped``.
+
+    The numbers are written first, so that Spark knows their size and moves the
+    texts only if the numbers are too many to send to every task.
     """
     folder = fresh_dir(docs.sparkSession, "dropped_documents")
-    dropped.select("doc_id").write.parquet(folder)
-    return docs.join(docs.sparkSession.read.schema("doc_id long").parquet(folder), "doc_id", "left_anti")
+    dropped.select(F.col(row).alias(ROW)).write.parquet(folder)
+    return docs.join(docs.sparkSession.read.schema(f"{ROW} long").parquet(folder), ROW, "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in which no language can be told."""
-    found = identify_languages(docs, train_language_model(docs.where(~held_out())))
-    return _without(docs, found.where(F.col("lang_pred") == UNDETERMINED))
+    docs = _numbered(docs)
+    found = identify_languages(_by_row(docs), train_language_model(docs.where(~held_out())))
+    return _without(docs, found.where(F.col("lang_pred") == UNDETERMINED), "doc_id")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return _without(docs, exact_duplicates(docs).where(~F.col("kept")))
+    docs = _numbered(docs)
+    return _without(docs, exact_duplicates(docs, row_col=ROW).where(~F.col("kept")), "row")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of linked fingerprints."""
-    return _without(docs, simhash_near_duplicates(docs).where(F.col("doc_id") != F.col("component_id")))
+    docs = _numbered(docs)
+    return _without(docs, simhash_near_duplicates(docs, row_col=ROW).where(~F.col("kept")), "row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    return _without(docs, find_phrases(docs, read_table(spark, tables_dir, "benchmark")).where(F.size("spans") > 0))
+    docs = _numbered(docs)
+    found = find_phrases(_by_row(docs), read_table(spark, tables_dir, "benchmark"))
+    return _without(docs, found.where(F.size("spans") > 0), "doc_id")
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
