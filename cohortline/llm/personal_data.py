@@ -32,8 +32,11 @@ LOOSE = {
 }
 #: Words before a span that tell what a number is, in the languages of the corpus.
 CUES = r"(?i)(?:mail|e-?mail|tel|phone|call|fax|mobile|kontakt|contact|correo|card|visa|carte|karte|tarjeta|server|host|addr|login)"
+#: Those that name a phone number, and what follows a number that goes on.
+PHONE_CUES = r"(?i)(?:tel|phone|call|fax|mobile|kontakt|contact|correo)"
+GOES_ON = r"^[\x20.-]?[0-9]"
 NOT_CUES = r"(?i)(?:version|release|order|invoice|isbn|issn|art|no|nr|page|license|id)[.:#]?\x20?$"
-_FEATURES = ["kind", "chars", "digits", "groups", "plus", "brackets", "dots", "letters", "luhn", "octets", "cue", "no_cue", "joined"]
+_FEATURES = ["kind", "chars", "digits", "groups", "plus", "brackets", "dots", "letters", "luhn", "octets", "cue", "phone_cue", "no_cue", "joined", "goes_on"]
 
 
 def _digits(value: Column) -> Column:
@@ -87,8 +90,11 @@ def find_personal_data(docs: DataFrame, sample: int = 20000, precision: float =
 
     Strict formats with their checks (parts up to 255, Luhn, digit counts)
     always count.  Looser patterns propose further spans, which may overlap.
-    Boosted trees learn, from at most ``sample`` proposals, which formats and
-    contexts go with spans that are strictly valid.  On the other half of the
+    A proposal is valid if it is a strict span, or if its plain spelling passes
+    the check of its kind and the words round it do not speak against it; a
+    phone number without a plus needs a word that announces it.  Boosted trees
+    learn, from at most ``sample`` proposals, which formats and contexts go
+    with valid ones.  On the other half of the
     documents each kind gets the lowest threshold at which ``precision`` of
     the chosen proposals are valid; a kind without valid proposals, or a corpus
     without examples of both sorts, adds nothing.  Proposals that reach it and
@@ -117,19 +123,31 @@ def find_personal_data(docs: DataFrame, sample: int = 20000, precision: float =
     return found.join(added, "row", "left").select("doc_id", "strict", F.coalesce("added", F.slice("strict", 1, 0)).alias("added"))
 
 
+def _plausible(value: Column, measures: dict[str, Column]) -> Column:
+    """Whether a loose spelling stands for valid personal data, by the check of its kind and the text beside it."""
+    plain = F.regexp_replace(F.regexp_replace(value, r"\x20?[(\[]at[)\]]\x20?", "@"), r"\x20?[(\[]dot[)\]]\x20?", ".")
+    announced = measures["plus"] | measures["phone_cue"] & ~measures["goes_on"]
+    checks = {"email": plain.rlike(r"\.[A-Za-z]{2,}$"), "ip": measures["octets"], "card": measures["luhn"], "phone": measures["digits"].between(9, 15) & announced}
+    valid = F.lit(False)
+    for i, kind in enumerate(KINDS):
+        valid = F.when(measures["kind"] == i, checks[kind]).otherwise(valid)
+    return valid & ~measures["no_cue"] & ~measures["joined"]
+
+
 def _features(spans: DataFrame) -> DataFrame:
-    """Numbers that describe each proposal, whether it is a strict span (``label``) and whether it touches one."""
+    """Numbers that describe each proposal, whether it is valid (``label``) and whether it touches a strict span."""
     value, before = F.col("s.value"), F.col("s.before")
     same = lambda b: (b["kind"] == F.col("s.kind")) & (b["start"] == F.col("s.start")) & (b["stop"] == F.col("s.stop"))
     measures = {
         "kind": F.col("s.kind"), "chars": F.length(value), "digits": F.length(_digits(value)), "groups": F.size(F.split(value, "[^0-9]+")),
         "plus": value.startswith("+"), "brackets": value.contains("("), "dots": F.length(F.regexp_replace(value, "[^.]", "")),
         "letters": F.length(F.regexp_replace(value, "[^A-Za-z]", "")), "luhn": luhn(value), "octets": octets(value),
-        "cue": before.rlike(CUES), "no_cue": before.rlike(NOT_CUES), "joined": before.rlike(r"[\p{L}0-9=/_.-]$") | F.col("s.after").rlike(r"^[\p{L}0-9=/_-]"),
+        "cue": before.rlike(CUES), "phone_cue": before.rlike(PHONE_CUES), "no_cue": before.rlike(NOT_CUES), "joined": before.rlike(r"[\p{L}0-9=/_.-]$") | F.col("s.after").rlike(r"^[\p{L}0-9=/_-]"),
+        "goes_on": F.col("s.after").rlike(GOES_ON),
     }
     return spans.select(
         "row", "s.start", "s.stop", *[m.cast("double").alias(k) for k, m in measures.items()],
-        F.exists("strict", same).cast("double").alias("label"),
+        (F.exists("strict", same) | _plausible(value, measures)).cast("double").alias("label"),
         F.exists("strict", lambda b: (b["start"] < F.col("s.stop")) & (F.col("s.start") < b["stop"])).alias("touches"),
     )
 

@@ -55,5 +55,16 @@ def test_number_that_runs_into_another_is_added(spark):
     assert not any(got[i].added for i in range(410, 810))
 
 
+def test_national_numbers_and_spelled_out_addresses_are_added(spark):
+    rng = random.Random(3)
+    digits = lambda: f"({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)}"
+    texts = [f"please call {digits()} today" for _ in range(200)] + [f"write to name{i} (at) host{i} (dot) org today" for i in range(200)]
+    texts += [f"order {digits()} shipped" for _ in range(200)] + [f"write to name{i}@host.org, or +1 {digits()} today" for i in range(200)]
+    got = {r.doc_id: r for r in find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert all([texts[i][a.start : a.stop] for a in got[i].added] == [texts[i][12:-6]] for i in range(200))
+    assert all([texts[i][a.start : a.stop] for a in got[i].added] == [texts[i][9:-6]] for i in range(200, 400))
+    assert not any(got[i].added for i in range(400, 800))
+
+
 def test_no_rows(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
