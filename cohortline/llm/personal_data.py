@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortline.session import checkpoint_root
@@ -93,9 +93,11 @@ def find_personal_data(docs: DataFrame, sample: int = 20000, precision: float =
     A proposal is valid if it is a strict span, or if its plain spelling passes
     the check of its kind and the words round it do not speak against it; a
     phone number without a plus needs a word that announces it.  Boosted trees
-    learn, from at most ``sample`` proposals, which formats and contexts go
-    with valid ones.  On the other half of the
-    documents each kind gets the lowest threshold at which ``precision`` of
+    learn which formats and contexts go with valid ones, from half of the
+    documents: at most ``sample`` proposals, with an equal share for the valid
+    and the other ones of each kind, so that a frequent kind leaves room for a
+    rare one.  On all proposals of the other half
+    each kind gets the lowest threshold at which ``precision`` of
     the chosen proposals are valid; a kind without valid proposals, or a corpus
     without examples of both sorts, adds nothing.  Proposals that reach it and
     touch no strict span are added.
@@ -114,12 +116,18 @@ def find_personal_data(docs: DataFrame, sample: int = 20000, precision: float =
     found = rows.select("doc_id", F.transform(F.concat(*strict), place).alias("strict"), F.concat(*loose).alias("loose"), F.monotonically_increasing_id().alias("row")).checkpoint()
 
     proposed = _features(found.select("row", "strict", F.explode("loose").alias("s")))
-    model, thresholds = _fit(proposed, sample, precision)
+    model = _fit(proposed, sample)
+    none = found.select("doc_id", "strict", F.slice("strict", 1, 0).alias("added"))
+    if model is None:
+        return none
+    step = F.floor(vector_to_array("probability")[1] * 100).cast("int")
+    scored = model.transform(proposed).select("row", F.col("kind").cast("int").alias("kind"), "start", "stop", "label", "touches", step.alias("step")).checkpoint()
+    thresholds = _thresholds(scored.where(~_for_training()), precision)
     if not thresholds:
-        return found.select("doc_id", "strict", F.slice("strict", 1, 0).alias("added"))
-    least = F.element_at(F.create_map(*[F.lit(x) for pair in thresholds.items() for x in pair]), F.col("kind").cast("int"))
-    chosen = model.transform(proposed.where(~F.col("touches"))).where(vector_to_array("probability")[1] >= least)
-    added = chosen.groupBy("row").agg(F.array_sort(F.collect_list(F.struct(F.col("kind").cast("int").alias("kind"), "start", "stop"))).alias("added"))
+        return none
+    least = F.element_at(F.create_map(*[F.lit(x) for pair in thresholds.items() for x in pair]), F.col("kind"))
+    chosen = scored.where(~F.col("touches") & (F.col("step") >= least))
+    added = chosen.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("kind", "start", "stop"))).alias("added"))
     return found.join(added, "row", "left").select("doc_id", "strict", F.coalesce("added", F.slice("strict", 1, 0)).alias("added"))
 
 
@@ -152,21 +160,29 @@ def _features(spans: DataFrame) -> DataFrame:
     )
 
 
-def _fit(proposed: DataFrame, sample: int, precision: float):
-    """Trees fitted on half of the sampled rows, and each kind's threshold from the other half."""
-    order = F.xxhash64("row", "start", "kind")
-    part = F.pmod(F.xxhash64("row"), F.lit(2)) == 0
+def _for_training() -> Column:
+    """Half of the documents serve to fit the trees, the others to set the thresholds."""
+    return F.pmod(F.xxhash64("row"), F.lit(2)) == 0
+
+
+def _fit(proposed: DataFrame, sample: int) -> PipelineModel | None:
+    """Trees fitted on the proposals with the smallest hashes of each kind and label, or None without both labels."""
+    order = Window.partitionBy("kind", "label").orderBy(F.xxhash64("row", "start", "kind"), "row", "start")
+    ranked = proposed.where(_for_training()).withColumn("n", F.row_number().over(order))
     vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-    drawn = vectors.transform(proposed.orderBy(order, "row", "start", "kind").limit(sample)).checkpoint()
-    if drawn.where(part).agg(F.count_distinct("label")).first()[0] < 2:
-        return None, {}
-    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(drawn.where(part))
-    step = F.floor(vector_to_array("probability")[1] * 100).cast("int")
-    counts = trees.transform(drawn.where(~part)).groupBy(F.col("kind").cast("int").alias("kind"), step.alias("step")).agg(F.sum("label").alias("valid"), F.count("*").alias("n"))
+    drawn = vectors.transform(ranked.where(F.col("n") <= max(1, sample // (2 * len(KINDS))))).select("features", "label").checkpoint()
+    if drawn.agg(F.count_distinct("label")).first()[0] < 2:
+        return None
+    return PipelineModel([vectors, GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(drawn)])
+
+
+def _thresholds(scored: DataFrame, precision: float) -> dict[int, int]:
+    """The lowest step of each kind from which on ``precision`` of the proposals are valid."""
+    counts = scored.groupBy("kind", "step").agg(F.sum("label").alias("valid"), F.count("*").alias("n"))
     thresholds, totals = {}, {}
     for r in sorted(counts.collect(), key=lambda r: -r.step):
         valid, n = totals.get(r.kind, (0, 0))
         totals[r.kind] = valid, n = valid + r.valid, n + r.n
         if valid and r.step >= 50 and valid >= precision * n:
-            thresholds[r.kind] = r.step / 100
-    return PipelineModel([vectors, trees]), thresholds
+            thresholds[r.kind] = r.step
+    return thresholds

@@ -66,5 +66,13 @@ def test_national_numbers_and_spelled_out_addresses_are_added(spark):
     assert not any(got[i].added for i in range(400, 800))
 
 
+def test_rare_kind_beside_a_frequent_one(spark):
+    order = lambda i: " ".join(f"order {200 + (i + j) % 700}-555-{1000 + j} shipped" for j in range(50))
+    texts = [f"write to name{i} (at) host{i} (dot) org today" for i in range(30)] + [order(i) for i in range(400)]
+    got = {r.doc_id: r for r in find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), sample=400).collect()}
+    assert all([KINDS[a.kind] for a in got[i].added] == ["email"] for i in range(30))
+    assert not any(got[i].added for i in range(30, 430))
+
+
 def test_no_rows(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
