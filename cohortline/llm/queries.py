@@ -17,6 +17,7 @@ from cohortline.llm.phrase_index import find_phrases
 from cohortline.llm.pieces import encode_pieces, read_model
 from cohortline.llm.repeats import remove_repeats
 from cohortline.llm.simhash import simhash_near_duplicates
+from cohortline.llm.urls import filter_urls
 from cohortline.sources.parquet import read_table
 
 
@@ -91,3 +92,9 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["stop"])), ",")
     counts = [F.size(F.filter("strict", lambda s: s["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(places(F.col("strict")), 256).alias("base_sha256"), places(F.array_sort(F.concat("strict", "added"))).alias("spans"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict on the URL of every web page, by rule or by wording."""
+    found = filter_urls(read_table(spark, tables_dir, "pages"))
+    return found.select("page_id", "host", "path", "rule", F.when(F.col("blocked"), "block").otherwise("allow").alias("verdict"))
