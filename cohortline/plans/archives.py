@@ -26,8 +26,8 @@ def parse_archives(archives: DataFrame, layout: Layout, staged: str) -> tuple[Da
     parse once, so every later reader sees the same records and the archive
     bytes are not decompressed again.
     """
-    members = zips.expand_archives(archives).where(F.col("member_name").isNull() | zips.is_csv_name())
-    parsed = csvtext.parse_csv_contents(members, layout, "archive_id", "member_name", "content", "problem")
+    members = zips.list_members(archives).where(F.col("member_name").isNull() | zips.is_csv_name())
+    parsed = csvtext.parse_csv_members(zips.spread_members(members), layout)
     parsed.write.mode("overwrite").partitionBy("kind").parquet(staged)
     staged_rows = archives.sparkSession.read.schema(csvtext.parsed_schema(layout)).parquet(staged)
     return staged_rows.where("kind = 'record'"), staged_rows.where("kind != 'record'")
@@ -95,24 +95,23 @@ def malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expand every readable archive into its file members and write them out.
 
-    Member bytes go to ``<output>/files/<archive_id>/<member path>``, the
-    member table to ``<output>/members`` and archives that do not open to
-    ``<output>/unreadable``.  Every run has an output folder of its own, so
-files of archives that have left the input are not carried along.  Input
-archives are only read.  Returns
-    (archive_id, archive_name, member_name, byte_size, content).
+    Member bytes of any size go to ``<run>/files/<archive_id>/<member path>``,
+    the member table to ``<run>/members``, where ``<run>`` is a folder of this
+    run's own, so files of archives that have left the input are not carried
+    along.  The job's output folder always shows the newest run: ``files`` has
+    the path of each written member, and ``problems`` the archives that do not
+    open and the members that are damaged or too large for a value.  Input
+    archives are only read.  Returns (archive_id, archive_name, member_name,
+    byte_size, content).
     """
     t = SurveyTables(spark, tables_dir)
-    out = t.run_dir("extract")
-    expanded = zips.expand_archives(t.archives)
+    run, out = t.run_dir("extract"), t.output_dir("extract")
+    zips.spread_members(zips.list_members(t.archives)).write.parquet(f"{run}/listed")
+    listed = spark.read.parquet(f"{run}/listed")
     names = t.archives.select("archive_id", "archive_name")
-    members = expanded.where(F.col("member_name").isNotNull()).join(names, "archive_id").select(
-        "archive_id", "archive_name", "member_name", "byte_size", "content"
-    )
-    members.write.mode("overwrite").parquet(f"{out}/members")
-    written = spark.read.parquet(f"{out}/members")
-    zips.write_member_files(written, f"{out}/files").write.mode("overwrite").parquet(f"{out}/written")
-    expanded.where(F.col("member_name").isNull() & (F.col("problem") == "not_zip")).select(
-        "archive_id", "problem"
-    ).write.mode("overwrite").parquet(f"{out}/unreadable")
-    return written
+    zips.read_members(listed).join(names, "archive_id").write.parquet(f"{run}/members")
+    written = spark.read.parquet(f"{run}/members")
+    zips.write_member_files(listed, f"{run}/files").write.mode("overwrite").parquet(f"{out}/files")
+    problems = written.where("problem IS NOT NULL AND problem != 'no_members'")
+    problems.select("archive_id", "member_name", "problem").write.mode("overwrite").parquet(f"{out}/problems")
+    return written.where("member_name IS NOT NULL").select("archive_id", "archive_name", "member_name", "byte_size", "content")

@@ -1,17 +1,24 @@
-"""ZIP archives held as binary rows: list, expand and write their members.
-
-Archives arrive either as a table with a binary column or as files read with
-Spark's ``binaryFile`` source.  Each archive is opened with :mod:`zipfile`
-inside a ``mapInPandas`` task; the work is spread by archive, and archives are
-never modified or deleted.
+"""ZIP archives: list their members, read them wherever they are, and write them out.
+
+Archives are rows with a binary column, or files in a folder.  One task per
+archive reads only its directory and gives a row for each member, with the
+member's packed bytes or the place of them in the file.  The members are then
+spread over tasks of their own, which unpack them block by block, so neither a
+large archive nor a large member has to fit into memory.  Archives are never
+modified or deleted.
 """
 
 from __future__ import annotations
 
 import io
+import lzma
 import posixpath
+import shutil
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 from urllib.parse import urlsplit
 
 import pandas as pd
@@ -21,26 +28,51 @@ from pyspark.sql import types as T
 
 from cohortline.functions.frames import batch_frame
 
-# Largest member expanded into a row; Spark binary values are limited to 2 GiB.
+# Largest member that is returned as a value; Spark binary values are limited to 2 GiB.
 MAX_MEMBER_BYTES = 1 << 30
-
-MEMBER_SCHEMA = T.StructType([
+#: Members are unpacked in blocks of this size.
+BLOCK_BYTES = 1 << 20
+#: Unpacked bytes that one task should read, as far as members can be told apart.
+TASK_BYTES = 256 << 20
+#: What reading damaged or unsupported packed bytes raises, other than the errors of a file system.
+DAMAGED = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, NotImplementedError)
+
+#: Where the packed bytes of a member are: in ``data``, or in the file ``path`` from ``start`` on.
+PACKED = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("start", T.LongType()),
+    T.StructField("size", T.LongType()),
+    T.StructField("unpacked", T.LongType()),
+    T.StructField("method", T.IntegerType()),
+    T.StructField("crc", T.LongType()),
+    T.StructField("data", T.BinaryType()),
+])
+_LISTED = [
     T.StructField("archive_id", T.LongType()),
     T.StructField("member_name", T.StringType()),
     T.StructField("byte_size", T.LongType()),
-    T.StructField("content", T.BinaryType()),
-    T.StructField("problem", T.StringType()),
-])
+]
+LISTING_SCHEMA = T.StructType([*_LISTED, T.StructField("problem", T.StringType()), T.StructField("packed", PACKED)])
+MEMBER_SCHEMA = T.StructType([*_LISTED, T.StructField("content", T.BinaryType()), T.StructField("problem", T.StringType())])
 
 
-def read_archive_files(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
-    """(archive_id, archive_name, content) for every archive file under ``path``."""
+def read_archive_files(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
+    """(archive_id, archive_name, path) of every file under ``path``; their content is not read yet."""
     df = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
     return df.select(
-        F.xxhash64("path").alias("archive_id"), F.col("path").alias("archive_name"), "content"
+        F.xxhash64("path").alias("archive_id"), F.substring_index("path", "/", -1).alias("archive_name"), "path"
     )
 
 
+def open_file(path: str) -> BinaryIO:
+    """A file of any file system that Arrow can reach, for reading in any order."""
+    from pyarrow import fs as pafs
+
+    uri = urlsplit(path)
+    filesystem, base = pafs.FileSystem.from_uri(f"{uri.scheme or 'file'}://{uri.netloc}/")
+    return filesystem.open_input_file(base.rstrip("/") + path[path.index(uri.path):] if uri.path else base)
+
+
 def _relative_path(name: str) -> str | None:
     """Path of a member below its archive's folder, or None if it would leave that folder.
 
@@ -61,52 +93,105 @@ def _with_scheme(spark: SparkSession, root: str) -> str:
     return f"{default.scheme}://{default.netloc}{root}"
 
 
-def _expand(archive_id: int, data: bytes, with_content: bool, max_bytes: int) -> Iterator[dict]:
+def _directory(archive_id: int, archive: BinaryIO, path: str | None, with_bytes: bool) -> Iterator[dict]:
+    """A row for each file member of an archive, or one that says why there is none."""
     try:
-        zf = zipfile.ZipFile(io.BytesIO(data))
-        infos = zf.infolist()
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, ValueError, EOFError):
+        files = [i for i in zipfile.ZipFile(archive).infolist() if not i.is_dir()]
+    except (*DAMAGED, ValueError):
         yield {"archive_id": archive_id, "problem": "not_zip"}
         return
-    files = [i for i in infos if not i.is_dir()]
     if not files:
         yield {"archive_id": archive_id, "problem": "no_members"}
-        return
     for info in files:
         row = {"archive_id": archive_id, "member_name": info.filename, "byte_size": info.file_size}
-        if info.file_size > max_bytes:
-            row["problem"] = "too_large"
-        elif with_content:
-            try:
-                row["content"] = zf.read(info)
-            except (zipfile.BadZipFile, OSError, ValueError, EOFError, NotImplementedError, RuntimeError):
-                row["problem"] = "unreadable_member"
+        archive.seek(info.header_offset)
+        header = archive.read(30)
+        if info.flag_bits & 1 or header[:4] != b"PK\x03\x04":  # encrypted, or not where the directory says
+            yield row | {"problem": "unreadable_member"}
+            continue
+        start = info.header_offset + 30 + sum(struct.unpack("<HH", header[26:]))
+        row["packed"] = {"path": path, "start": start, "size": info.compress_size, "unpacked": info.file_size, "method": info.compress_type, "crc": info.CRC, "data": None}
+        if path is None and with_bytes:
+            archive.seek(start)
+            row["packed"]["data"] = archive.read(info.compress_size)
         yield row
 
 
-def expand_archives(archives: DataFrame, id_col: str = "archive_id", content_col: str = "content",
-                    with_content: bool = True, max_member_bytes: int = MAX_MEMBER_BYTES,
-                    partitions: int | None = None) -> DataFrame:
-    """One row per file member of each archive, plus one problem row per archive that is not usable.
+def list_members(archives: DataFrame, with_bytes: bool = True) -> DataFrame:
+    """One row per file member of each archive, and one problem row per archive without any.
 
-    Member rows carry (archive_id, member_name, byte_size, content); folder
-    entries give none.  Problem rows have a NULL member_name and problem
-    'not_zip' (the bytes do not open as a ZIP) or 'no_members'.  A member row
-    may carry 'too_large' or 'unreadable_member' and then has no content.
-    Archives are spread over ``partitions`` tasks by id.
+    ``archives`` has an ``archive_id`` and either the bytes of each archive in
+    ``content`` or the file it lies in as ``path``.  Members of the former
+    carry their packed bytes, unless ``with_bytes`` is off.  Folder entries give
+    no row.  Problem rows have a NULL ``member_name`` and the problem 'not_zip'
+    or 'no_members'; encrypted members have the problem 'unreadable_member'.
     """
-    spark = archives.sparkSession
-    n = partitions or spark.sparkContext.defaultParallelism
-    src = archives.select(F.col(id_col).cast("long").alias("_id"), F.col(content_col).alias("_data"))
-    src = src.repartition(n, "_id")
+    column = "content" if "content" in archives.columns else "path"
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for aid, data in zip(pdf["_id"], pdf["_data"]):
-                out = list(_expand(int(aid), bytes(data), with_content, max_member_bytes))
-                for i in range(0, len(out), 256):
-                    yield batch_frame(out[i:i + 256], MEMBER_SCHEMA)
+            for archive_id, source in zip(pdf["_id"], pdf["_source"]):
+                path = source if column == "path" else None
+                with open_file(path) if path else io.BytesIO(source or b"") as archive:
+                    rows, held = [], 0
+                    for row in _directory(int(archive_id), archive, path, with_bytes):
+                        rows.append(row)
+                        held += len((row.get("packed") or {}).get("data") or b"")
+                        if len(rows) == 256 or held > BLOCK_BYTES:
+                            yield batch_frame(rows, LISTING_SCHEMA)
+                            rows, held = [], 0
+                    yield batch_frame(rows, LISTING_SCHEMA)
+
+    return archives.select(F.col("archive_id").cast("long").alias("_id"), F.col(column).alias("_source")).mapInPandas(run, LISTING_SCHEMA)
+
+
+def spread_members(members: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal members out to tasks of their own: ``partitions`` of them, or as many as their packed bytes call for."""
+    return members.repartition(*([partitions] if partitions else []), "archive_id", "member_name")
+
+
+def open_member(packed: dict) -> BinaryIO:
+    """The unpacked bytes of a member, read as they are asked for; damage shows as an error on the way."""
+    info = zipfile.ZipInfo()
+    numbers = ("size", "unpacked", "method", "crc")  # pandas may hand them over as floats
+    info.compress_size, info.file_size, info.compress_type, info.CRC = (int(packed[n]) for n in numbers)
+    source = open_file(packed["path"]) if packed["path"] else io.BytesIO(packed["data"])
+    if packed["path"]:
+        source.seek(int(packed["start"]))
+    return zipfile.ZipExtFile(source, "r", info, close_fileobj=True)
+
+
+def read_members(listed: DataFrame, max_member_bytes: int = MAX_MEMBER_BYTES) -> DataFrame:
+    """Listed members with their content as a value, and the problem rows among them.
+
+    A member that cannot be read whole has no content and the problem
+    'unreadable_member'.  One over ``max_member_bytes`` is too large for a row
+    and marked 'too_large'; :func:`open_member` and :func:`write_member_files` take any size.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for row in pdf.to_dict("records"):
+                packed = row.pop("packed")
+                if packed and packed["unpacked"] > max_member_bytes:
+                    row["problem"] = "too_large"
+                elif packed:
+                    try:
+                        with open_member(packed) as member:
+                            row["content"] = member.read()
+                    except DAMAGED:
+                        row["problem"] = "unreadable_member"
+                yield batch_frame([row], MEMBER_SCHEMA)
+
+    return listed.mapInPandas(run, MEMBER_SCHEMA)
+
 
-    return src.mapInPandas(run, MEMBER_SCHEMA)
+def expand_archives(archives: DataFrame, with_content: bool = True, max_member_bytes: int = MAX_MEMBER_BYTES) -> DataFrame:
+    """The members of each archive, with their content if asked for, and its problem row if it has none."""
+    listed = list_members(archives, with_bytes=with_content)
+    if with_content:
+        return read_members(spread_members(listed), max_member_bytes)
+    return listed.select("archive_id", "member_name", "byte_size", F.lit(None).cast("binary").alias("content"), "problem")
 
 
 def is_csv_name(c: str = "member_name"):
@@ -126,11 +211,13 @@ def archive_problems(listing: DataFrame) -> DataFrame:
 def write_member_files(members: DataFrame, root: str) -> DataFrame:
     """Write each member's bytes to ``<root>/<archive_id>/<member_name>``; return the written paths.
 
-    Files are written from the executors through ``pyarrow.fs``, so ``root``
-    may be any file system Arrow can reach.  A rerun writes the same paths
-    with the same bytes.  Member names that would leave their archive folder
-    (absolute paths or '..') are not written and come back with a NULL path;
-    colons, backslashes and percent signs in names are percent-encoded.
+    ``members`` are listed members, or rows with their ``content``.  Files are
+    written block by block from the executors through ``pyarrow.fs``, so
+    ``root`` may be any file system Arrow can reach.  A rerun writes the same
+    paths with the same bytes.  Members that cannot be read whole leave no file
+    and come back with a NULL path, and so do names that would leave their
+    archive folder (absolute paths or '..'); colons, backslashes and percent
+    signs in names are percent-encoded.
     """
     schema = T.StructType([
         T.StructField("archive_id", T.LongType()),
@@ -139,6 +226,7 @@ def write_member_files(members: DataFrame, root: str) -> DataFrame:
     ])
     root = root.rstrip("/")
     uri = _with_scheme(members.sparkSession, root)
+    column = "packed" if "packed" in members.columns else "content"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
@@ -146,17 +234,19 @@ def write_member_files(members: DataFrame, root: str) -> DataFrame:
         filesystem, base = pafs.FileSystem.from_uri(uri)
         for pdf in batches:
             rows = []
-            for aid, name, data in zip(pdf["archive_id"], pdf["member_name"], pdf["content"]):
+            for aid, name, source in zip(pdf["archive_id"], pdf["member_name"], pdf[column]):
                 path = None
                 inside = _relative_path(name)
-                if inside and data is not None:
-                    rel = f"{int(aid)}/{inside}"
-                    target = f"{base}/{rel}"
+                if inside and source is not None:
+                    target = f"{base}/{int(aid)}/{inside}"
                     filesystem.create_dir(posixpath.dirname(target), recursive=True)
-                    with filesystem.open_output_stream(target) as out:
-                        out.write(bytes(data))
-                    path = f"{root}/{rel}"
+                    try:
+                        with open_member(source) if column == "packed" else io.BytesIO(source) as member, filesystem.open_output_stream(target) as out:
+                            shutil.copyfileobj(member, out, BLOCK_BYTES)
+                        path = f"{root}/{int(aid)}/{inside}"
+                    except DAMAGED:
+                        filesystem.delete_file(target)
                 rows.append({"archive_id": int(aid), "member_name": name, "path": path})
             yield batch_frame(rows, schema)
 
-    return members.select("archive_id", "member_name", "content").mapInPandas(run, schema)
+    return members.where(F.col("member_name").isNotNull()).select("archive_id", "member_name", column).mapInPandas(run, schema)

@@ -1,21 +1,23 @@
-"""Parse CSV file contents held in a DataFrame, binding fields by header name.
+"""Parse the CSV members of archives, binding fields by header name.
 
 Survey exports differ in column order and header case, so one schema cannot be
-bound by position across files.  Each file's bytes are parsed in a
+bound by position across files.  Each file is read as a stream in a
 ``mapInPandas`` task with the standard ``csv`` tokenizer (quoted commas,
 doubled quotes and line breaks, CRLF or LF), the header is matched to the
 declared raw headers ignoring case, and every record comes out with the
-declared column names.  One pass yields both the records and a per-file
-header report.
+declared column names, a batch at a time.  A file is first read through once,
+since one that is damaged further on gives no records at all.
 """
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
 import re
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,12 +25,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortline.functions.frames import batch_frame
+from cohortline.sources.archives import BLOCK_BYTES, DAMAGED, open_member
 from cohortline.spec import Layout
 
 BOM = b"\xef\xbb\xbf"
 INDEX_HEADER = "index"
 BATCH_ROWS = 8192
 LONE_CR = re.compile(r"\r(?!\n)")
+#: Spells characters that the tokenizer must not see; where a text holds it, it is doubled.
+MARK = "\ue000"
+_MARKED = re.compile(MARK + "(.)")
 
 
 def parsed_schema(layout: Layout) -> T.StructType:
@@ -74,28 +80,58 @@ def _header_report(header: list[str], raw_headers: Sequence[str]):
     return position, index_pos, missing, extra, case_differs, reordered
 
 
-def parse_file(source_id, name: str, data: bytes, layout: Layout) -> Iterator[dict]:
-    """Yield one 'member' row describing the file, then one 'record' row per data record."""
+def _defect(file: BinaryIO) -> str | None:
+    """Read a file through once; says why it gives no text, if it does not."""
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    try:
+        while block := file.read(BLOCK_BYTES):
+            decoder.decode(block)
+        decoder.decode(b"", final=True)
+    except UnicodeDecodeError:
+        return "not_utf8"
+    except DAMAGED:
+        return "unreadable_member"
+    return None
+
+
+def _rows(file: BinaryIO) -> Iterator[list[str]]:
+    """Records of a CSV file, which end at LF or CRLF; the tokenizer would also end one at a lone CR."""
+    marked = False
+
+    def lines() -> Iterator[str]:
+        nonlocal marked
+        for line in io.TextIOWrapper(file, "utf-8-sig", newline="\n"):
+            if MARK in line or LONE_CR.search(line):
+                marked, line = True, LONE_CR.sub(MARK + "r", line.replace(MARK, MARK * 2))
+            yield line
+
+    csv.field_size_limit(sys.maxsize)
+    for row in csv.reader(lines()):
+        yield [_MARKED.sub(lambda m: "\r" if m[1] == "r" else MARK, v) for v in row] if marked else row
+
+
+def parse_file(source_id, name: str, open_: Callable[[], BinaryIO], layout: Layout) -> Iterator[dict]:
+    """Yield one 'member' row describing the file, then one 'record' row per data record.
+
+    ``open_`` opens the file anew at each call.
+    """
     names = layout.names
     raw_headers = layout.raw_headers
     base = {"source_id": source_id, "member_name": name}
-    has_bom = data.startswith(BOM)
-    first_nl = data.find(b"\n")
-    crlf = first_nl > 0 and data[first_nl - 1:first_nl] == b"\r"
-    try:
-        text = data.decode("utf-8-sig")
-    except UnicodeDecodeError:
-        yield dict(base, kind="member", has_bom=has_bom, crlf=crlf, problem="not_utf8")
+    with open_() as file:
+        defect = _defect(file)
+    if defect == "unreadable_member":
+        yield dict(base, kind="member", problem=defect)
+        return
+    with open_() as file:
+        first_line = file.readline()
+    has_bom, crlf = first_line.startswith(BOM), first_line.endswith(b"\r\n")
+    if defect:
+        yield dict(base, kind="member", has_bom=has_bom, crlf=crlf, problem=defect)
         return
-    csv.field_size_limit(sys.maxsize)
-    # only LF and CRLF end a record; the tokenizer would also end one at a lone CR
-    lone = next(chr(c) for c in range(0xE000, 0xF900) if chr(c) not in text) if LONE_CR.search(text) else None
-    reader = csv.reader(io.StringIO(LONE_CR.sub(lone, text) if lone else text, newline=""))
-    if lone:
-        reader = ([v.replace(lone, "\r") for v in row] for row in reader)
     header = None
-    try:
-        for row in reader:
+    with open_() as file:
+        for row in _rows(file):
             if header is None:
                 if not row:
                     continue
@@ -121,30 +157,27 @@ def parse_file(source_id, name: str, data: bytes, layout: Layout) -> Iterator[di
                     v = row[index_pos] if index_pos < len(row) else None
                     rec["export_index"] = v if v != "" else None
             yield rec
-    except csv.Error as e:
-        yield dict(base, kind="member", has_bom=has_bom, crlf=crlf, problem=f"csv_error: {e}")
-        return
     if header is None:
         yield dict(base, kind="member", has_bom=has_bom, crlf=crlf, header=[], missing_headers=list(raw_headers),
                    extra_headers=[], case_differs=False, reordered=False, problem="no_header")
 
 
-def parse_csv_contents(files: DataFrame, layout: Layout, id_col: str, name_col: str, content_col: str, problem_col: str | None = None) -> DataFrame:
-    """Parse files held as (id, name, bytes) rows into member and record rows (see :func:`parsed_schema`).
+def parse_csv_members(members: DataFrame, layout: Layout) -> DataFrame:
+    """Parse listed archive members into member and record rows (see :func:`parsed_schema`).
 
-    A row without bytes gives one report row with the text in ``problem_col``:
-    of kind ``member``, or ``archive`` if it has no name either.
+    A row without packed bytes gives one report row with its problem: of kind
+    ``member``, or ``archive`` if it has no name either.
     """
     schema = parsed_schema(layout)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out: list[dict] = []
         for pdf in batches:
-            for sid, name, data, problem in zip(pdf["_id"], pdf["_name"], pdf["_data"], pdf["_problem"]):
-                sid = None if pd.isna(sid) else int(sid)
-                if data is None:
-                    out.append({"source_id": sid, "member_name": name, "kind": "archive" if name is None else "member", "problem": problem or "no_content"})
+            for sid, name, packed, problem in zip(pdf["archive_id"], pdf["member_name"], pdf["packed"], pdf["problem"]):
+                if packed is None:
+                    out.append({"source_id": int(sid), "member_name": name, "kind": "archive" if name is None else "member", "problem": problem})
                     continue
-                for rec in parse_file(sid, name, bytes(data), layout):
+                for rec in parse_file(int(sid), name, lambda: open_member(packed), layout):
                     out.append(rec)
                     if len(out) >= BATCH_ROWS:
                         yield batch_frame(out, schema)
@@ -152,11 +185,7 @@ def parse_csv_contents(files: DataFrame, layout: Layout, id_col: str, name_col:
         if out:
             yield batch_frame(out, schema)
 
-    src = files.select(
-        F.col(id_col).cast("long").alias("_id"), F.col(name_col).alias("_name"), F.col(content_col).alias("_data"),
-        (F.col(problem_col) if problem_col else F.lit(None).cast("string")).alias("_problem"),
-    )
-    return src.mapInPandas(run, schema)
+    return members.select("archive_id", "member_name", "packed", "problem").mapInPandas(run, schema)
 
 
 def records_of(parsed: DataFrame, usable_only: bool = True) -> DataFrame:

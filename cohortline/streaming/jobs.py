@@ -173,8 +173,8 @@ def archive_ingest_stream(archives: DataFrame, layout: Layout, sink: str, checkp
     ``kind``: only there does Spark follow the sink's commit log, by which no
     archive counts twice.
     """
-    members = zips.expand_archives(archives).where(F.col("member_name").isNull() | zips.is_csv_name())
-    parsed = csvtext.parse_csv_contents(members, layout, "archive_id", "member_name", "content", "problem")
+    members = zips.list_members(archives).where(F.col("member_name").isNull() | zips.is_csv_name())
+    parsed = csvtext.parse_csv_members(zips.spread_members(members), layout)
     writer = (parsed.writeStream.format("parquet").outputMode("append").partitionBy("kind")
               .option("path", sink).option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()

@@ -215,3 +215,32 @@ def test_archive_queries_match_brute_force(spark, request, fixture):
 def test_member_over_size_cap_is_reported(archive_frame):
     rows = zips.expand_archives(archive_frame, max_member_bytes=3).where(F.col("archive_id") == 4).collect()
     assert [(r.member_name, r.problem, r.content) for r in rows] == [("readme.txt", "too_large", None)]
+
+
+def test_damaged_members_are_reported_and_leave_no_file(spark, tmp_path):
+    data = bytearray(_zip([("whole.csv", b"x,y\n" * 50), ("damaged.csv", b"p,q\n" * 50)]))
+    data[data.rindex(b"p,q\n")] = 0  # a deliberately corrupted byte for the test
+    spark.createDataFrame([(1, "a.zip", bytes(data)), (2, "b.zip", b"no archive")], "archive_id long, archive_name string, content binary").write.parquet(str(tmp_path / "survey_archives.parquet"))
+    got = {r.member_name: r.content for r in plans.extract_job(spark, str(tmp_path)).collect()}
+    assert got == {"whole.csv": b"x,y\n" * 50, "damaged.csv": None}
+    out = plans.SurveyTables(spark, str(tmp_path)).output_dir("extract")
+    problems = spark.read.parquet(f"{out}/problems").collect()
+    assert sorted((r.archive_id, r.member_name or "", r.problem) for r in problems) == [(1, "damaged.csv", "unreadable_member"), (2, "", "not_zip")]
+    paths = {r.member_name: r.path for r in spark.read.parquet(f"{out}/files").collect()}
+    assert paths["damaged.csv"] is None and os.listdir(os.path.dirname(paths["whole.csv"])) == ["whole.csv"]
+
+
+def test_member_over_one_gigabyte_gives_all_its_records(spark, tmp_path):
+    """The file lies in a folder; its long notes are made up for the test."""
+    note, n = b"n" * (1 << 20), 1100
+    folder = tmp_path / "with space"
+    folder.mkdir()
+    with zipfile.ZipFile(folder / "large.zip", "w", zipfile.ZIP_DEFLATED, compresslevel=1) as zf, zf.open("large.csv", "w", force_zip64=True) as out:
+        out.write(",".join([*RAW, "Clinic Note"]).encode() + b"\n")
+        for i in range(n):
+            out.write(f"P{i},{',5' * 23},Low,".replace(",,", ",").encode() + note + b"\n")
+    archives = zips.read_archive_files(spark, str(tmp_path))
+    assert [r.archive_name for r in archives.collect()] == ["large.zip"]
+    records, files = plans.parse_archives(archives, PATIENT_LAYOUT, str(tmp_path / "parsed"))
+    assert records.where("problem IS NULL AND age = '5' AND level = 'Low'").select("patient_id").distinct().count() == n
+    assert [r.problem for r in files.collect()] == [None]

@@ -41,7 +41,7 @@ def test_archives_without_records_give_an_empty_result(spark, tmp_path):
 def test_a_lone_carriage_return_stays_in_its_field():
     headers = PATIENT_LAYOUT.raw_headers
     data = (",".join(headers) + "\r\n" + ",".join(["P\r1", *["2"] * (len(headers) - 1)]) + "\r\n").encode()
-    record = list(csvtext.parse_file(1, "a.csv", data, PATIENT_LAYOUT))[1]
+    record = list(csvtext.parse_file(1, "a.csv", lambda: io.BytesIO(data), PATIENT_LAYOUT))[1]
     assert record["field_count"] == len(headers) and record[PATIENT_LAYOUT.names[0]] == "P\r1"
 
 
