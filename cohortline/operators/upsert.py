@@ -1,16 +1,15 @@
 """Merge delivered batches into a current-patients table, restartably.
 
-The target folder holds table versions (see :mod:`cohortline.streaming.snapshots`)
-and a merge log ``_merged`` of (batch_id, epoch, lines, checksum).  Each commit
-merges one group of batches: the newest logged version and the batches'
-conformed lines are reduced to the latest line per key (a combinable ``max``),
-written as a new version, and only then logged.  A stop between the two leaves
-a version that no later merge builds on, and the batches are merged again.
-
-The log tells which lines of a batch were merged.  When a merged batch has
-other lines by now, because some landed late or were corrected or withdrawn,
-all merged batches are read anew in one commit: a value that a withdrawn line
-brought cannot be taken out of the current table.
+The target is a change table (see :mod:`cohortline.streaming.changes`).  A
+commit writes, for each batch that it merges, the latest line of every key in
+that batch, and then logs the batch in ``_merged`` with the number and checksum
+of its lines.  Readers take the rows of the logged merges and keep the latest
+line per key, so a commit costs as much as its batches and never touches the
+rest of the table.
+
+When a merged batch has other lines by now, because some landed late or were
+corrected or withdrawn, it is merged again: its newer log entry replaces the
+older one, and values that its old lines brought give way to those before them.
 """
 
 from __future__ import annotations
@@ -21,12 +20,12 @@ from pyspark.sql import types as T
 
 from cohortline.functions.conform import to_int
 from cohortline.operators.current import LINE_ORDER
+from cohortline.session import fresh_dir
 from cohortline.spec import Layout
-from cohortline.streaming import snapshots
+from cohortline.streaming import changes
 
 _MERGED = "_merged"
 _LOG_SCHEMA = "batch_id long, epoch long, lines long, checksum string"
-_NO_LINES = (0, None)
 
 
 def table_schema(layout: Layout) -> T.StructType:
@@ -34,108 +33,99 @@ def table_schema(layout: Layout) -> T.StructType:
     fields += [
         T.StructField("batch_id", T.LongType()), T.StructField("line_no", T.IntegerType()),
         T.StructField("ingested_at", T.TimestampType()), T.StructField("first_seen_at", T.TimestampType()),
+        T.StructField("epoch", T.LongType()),
     ]
     return T.StructType(fields)
 
 
-def stage_by_batch(rows: DataFrame, path: str) -> str:
-    """Write landed lines partitioned by batch_id, so each merge reads only its batches."""
-    rows.write.mode("overwrite").partitionBy("batch_id").parquet(path)
-    return path
-
-
 def _merge_log(spark: SparkSession, target: str) -> DataFrame:
-    """The newest log entry of each batch; entries without a checksum say nothing about the lines merged."""
-    try:
-        spark.read.parquet(f"{target}/{_MERGED}")
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return spark.createDataFrame([], _LOG_SCHEMA)
-        raise
-    log = spark.read.schema(_LOG_SCHEMA).parquet(f"{target}/{_MERGED}")
-    newest = log.groupBy("batch_id").agg(F.max(F.struct("epoch", "lines", "checksum")).alias("m"))
-    return newest.select("batch_id", "m.*")
+    """The newest log entry of each batch."""
+    log = changes.read_log(spark, f"{target}/{_MERGED}", _LOG_SCHEMA)
+    return log.groupBy("batch_id").agg(F.max(F.struct("epoch", "lines", "checksum")).alias("m")).select("batch_id", "m.*")
 
 
 def merged_batches(spark: SparkSession, target: str) -> DataFrame:
     """(batch_id, epoch) of batches whose lines are merged into ``target``."""
-    return _merge_log(spark, target).where("lines IS NULL OR lines > 0").select("batch_id", "epoch")
+    return _merge_log(spark, target).where("lines > 0").select("batch_id", "epoch")
 
 
-def staged_batches(spark: SparkSession, staged: str) -> DataFrame:
-    """Number and order-free checksum of the staged lines of each batch."""
-    rows = spark.read.parquet(staged).where("batch_id IS NOT NULL")
+def _landed_batches(rows: DataFrame) -> DataFrame:
+    """Number and order-free checksum of the landed lines of each batch."""
     columns = [F.col(c) for c in sorted(rows.columns) if c != "batch_id"]
     line = F.xxhash64(*columns, *[c.isNull() for c in columns]).cast("decimal(20,0)")
     return rows.groupBy(F.col("batch_id").cast("long").alias("batch_id")).agg(F.count("*").alias("lines"), F.sum(line).cast("string").alias("checksum"))
 
 
-def pending_batches(spark: SparkSession, staged: str, batches: DataFrame, target: str) -> list[int]:
-    """Ids of staged batches that were never merged, in order of arrival (received_at, then batch_id).
+def pending_batches(rows: DataFrame, batches: DataFrame, target: str) -> DataFrame:
+    """(batch_id, lines, checksum, received_at) of batches with other lines than were merged.
 
-    Batches that have staged lines but no row in ``batches`` come first; those
-    without lines wait until some land.
+    A batch without lines waits until some land; one whose merged lines are all gone has 0.
     """
-    landed = spark.read.parquet(staged).select(F.col("batch_id").cast("long")).where("batch_id IS NOT NULL").distinct()
+    log = _merge_log(rows.sparkSession, target).select("batch_id", F.col("lines").alias("_lines"), F.col("checksum").alias("_checksum"))
+    states = _landed_batches(rows).join(log, "batch_id", "full").withColumn("lines", F.coalesce("lines", F.lit(0)))
+    same = (F.col("lines") == F.coalesce("_lines", F.lit(0))) & F.col("checksum").eqNullSafe(F.col("_checksum"))
     known = batches.groupBy("batch_id").agg(F.min("received_at").alias("received_at"))
-    todo = landed.join(known, "batch_id", "left").join(merged_batches(spark, target), "batch_id", "left_anti")
-    return [r.batch_id for r in todo.orderBy("received_at", "batch_id").collect()]
+    return states.where(~same).join(known, "batch_id", "left").select("batch_id", "lines", "checksum", "received_at")
 
 
-def _conformed_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    key = layout.key
-    cols = [(to_int(f.name) if f.is_integer else F.col(f.name)).alias(f.name) for f in layout.fields]
-    cols += [F.col("batch_id").cast("long"), F.col("line_no"), F.col("ingested_at"),
-             F.col("ingested_at").alias("first_seen_at")]
-    return lines.where(F.col(key).isNotNull()).select(*cols)
+def _latest(rows: DataFrame, keys: list[str], layout: Layout, others: list[str]) -> DataFrame:
+    """The latest line per ``keys`` and the earliest sighting among all of them."""
+    kept = [n for n in [*layout.names, *LINE_ORDER, *others] if n not in keys]
+    order = [*LINE_ORDER, *[c for c in kept if c not in LINE_ORDER]]
+    reduced = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_m"), F.min("first_seen_at").alias("first_seen_at"))
+    return reduced.select(*keys, *[F.col(f"_m.{c}").alias(c) for c in kept], "first_seen_at")
 
 
-def merge_into(current: DataFrame, lines: DataFrame, layout: Layout) -> DataFrame:
-    """The current table after merging conformed ``lines``: later line per key, earliest first sighting."""
-    key = layout.key
-    values = [n for n in layout.names if n != key]
-    s = F.struct(*[F.col(c) for c in LINE_ORDER], *[F.col(v) for v in values])
-    both = current.unionByName(_conformed_lines(lines, layout))
-    red = both.groupBy(key).agg(F.max(s).alias("_m"), F.min("first_seen_at").alias("first_seen_at"))
-    return red.select(
-        key, *[F.col(f"_m.{v}").alias(v) for v in values],
-        *[F.col(f"_m.{c}").alias(c) for c in ("batch_id", "line_no", "ingested_at")], "first_seen_at",
-    )
+def _batch_changes(lines: DataFrame, layout: Layout, epoch: int) -> DataFrame:
+    """The latest conformed line of each key in each batch."""
+    fields = [(to_int(f.name) if f.is_integer else F.col(f.name)).alias(f.name) for f in layout.fields]
+    conformed = lines.where(F.col(layout.key).isNotNull()).select(*fields, F.col("batch_id").cast("long"), "line_no", "ingested_at", F.col("ingested_at").alias("first_seen_at"))
+    schema = table_schema(layout)
+    return _latest(conformed, [layout.key, "batch_id"], layout, []).withColumn("epoch", F.lit(epoch).cast("long")).select(*schema.names)
 
 
-def upsert_batches(spark: SparkSession, staged: str, batches: DataFrame, layout: Layout, target: str,
+def upsert_batches(rows: DataFrame, batches: DataFrame, layout: Layout, target: str,
                    batches_per_commit: int = 1, limit_commits: int | None = None) -> DataFrame:
-    """Merge every unmerged batch from the ``staged`` lines into ``target``; return the current table.
+    """Merge every batch of the landed ``rows`` that ``target`` does not hold as it is; return the current table.
 
-    Batches are applied in arrival order, ``batches_per_commit`` per commit
-    (1 gives one committed upsert per delivered batch).  If lines of merged
-    batches have changed, one commit first reads all merged batches anew.
+    Only lines of those batches are staged, one folder per batch.  Batches are
+    applied in arrival order (received_at, then batch_id; unlisted ones come
+    first), ``batches_per_commit`` per commit.
     ``limit_commits`` stops early, as a scheduled run with a time budget would.
     """
-    schema = table_schema(layout)
-    found = {r.batch_id: (r.lines, r.checksum) for r in staged_batches(spark, staged).collect()}
-    log = {r.batch_id: r for r in _merge_log(spark, target).collect()}
-    base = max((r.epoch for r in log.values()), default=0)
-    epoch = (snapshots.last_committed(spark, target) or 0) + 1
-    pending = pending_batches(spark, staged, batches, target)
-    groups = [pending[i:i + batches_per_commit] for i in range(0, len(pending), batches_per_commit)]
-    changed = any((r.lines, r.checksum) != found.get(b, _NO_LINES) for b, r in log.items())
-    if changed:
-        groups.insert(0, sorted(set(log) - set(pending)))
-    for done, group in enumerate(groups[:limit_commits]):
-        anew = changed and done == 0
-        current = spark.createDataFrame([], schema) if anew else snapshots.read_version(spark, target, schema, before=base + 1)
-        lines = spark.read.parquet(staged).where(F.col("batch_id").isin(group))
-        snapshots.commit_version(merge_into(current, lines, layout), target, epoch)
-        entries = [(int(b), epoch, *found.get(b, _NO_LINES)) for b in group]
-        spark.createDataFrame(entries, _LOG_SCHEMA).write.mode("append").parquet(f"{target}/{_MERGED}")
-        base, epoch = epoch, epoch + 1
+    spark = rows.sparkSession
+    staged = fresh_dir(spark, "upsert")
+    pending_batches(rows, batches, target).write.parquet(f"{staged}/pending")
+    pending = spark.read.parquet(f"{staged}/pending")
+    rows.join(pending.select("batch_id"), "batch_id").repartition("batch_id").write.partitionBy("batch_id").parquet(f"{staged}/lines")
+    todo = pending.orderBy("received_at", "batch_id").collect()
+    groups = [todo[i:i + batches_per_commit] for i in range(0, len(todo), batches_per_commit)]
+    epoch = changes.last_epoch(spark, target)
+    schema = T.StructType([f for f in rows.schema if f.name != "batch_id"] + [T.StructField("batch_id", T.LongType())])
+    for group in groups[:limit_commits]:
+        epoch += 1
+        lines = spark.read.schema(schema).parquet(f"{staged}/lines").where(F.col("batch_id").isin([b.batch_id for b in group]))
+        changes.commit_changes(_batch_changes(lines, layout, epoch), target, epoch)
+        entries = [(b.batch_id, epoch, b.lines, b.checksum) for b in group]
+        spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{target}/{_MERGED}")
     return current_table(spark, target, layout)
 
 
+def _merged_rows(spark: SparkSession, target: str, layout: Layout) -> DataFrame:
+    """The rows of the newest merge of each batch."""
+    return changes.read_changes(spark, target, table_schema(layout)).join(merged_batches(spark, target), ["batch_id", "epoch"], "left_semi")
+
+
+def compact_table(spark: SparkSession, target: str, layout: Layout) -> None:
+    """Gather the rows of all merges into few files, without those of merges that were replaced.
+
+    Each batch keeps its rows, so that it can still be corrected or withdrawn.
+    """
+    changes.compact(_merged_rows(spark, target, layout).select(*table_schema(layout).names), target)
+
+
 def current_table(spark: SparkSession, target: str, layout: Layout) -> DataFrame:
     """The merged table with its provenance: source_batch_id, updated_at and first_seen_at."""
-    t = snapshots.read_version(spark, target, table_schema(layout))
+    t = _latest(_merged_rows(spark, target, layout), [layout.key], layout, [])
     return t.select(*layout.names, F.col("batch_id").alias("source_batch_id"),
                     F.col("ingested_at").alias("updated_at"), "first_seen_at")
-

@@ -27,7 +27,8 @@ def parse_archives(archives: DataFrame, layout: Layout, staged: str) -> tuple[Da
     bytes are not decompressed again.
     """
     members = zips.list_members(archives).where(F.col("member_name").isNull() | zips.is_csv_name())
-    parsed = csvtext.parse_csv_members(zips.spread_members(members), layout)
+    spread = zips.spread_files(members, f"{staged}_members") if "path" in archives.columns else zips.spread_members(members)
+    parsed = csvtext.parse_csv_members(spread, layout)
     parsed.write.mode("overwrite").partitionBy("kind").parquet(staged)
     staged_rows = archives.sparkSession.read.schema(csvtext.parsed_schema(layout)).parquet(staged)
     return staged_rows.where("kind = 'record'"), staged_rows.where("kind != 'record'")

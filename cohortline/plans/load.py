@@ -9,10 +9,9 @@ staged; ``etl_end_to_end`` runs archives to database in one application.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cohortline.plans.archives import parse_archives
-from cohortline.plans.stages import STAGE1, STAGE2, run_stages
+from cohortline.plans.stages import STAGE1, STAGE2
+from cohortline.plans.transform import stage_archives
 from cohortline.sources import jdbc
 from cohortline.sources.parquet import read_stage
 from cohortline.spec import PATIENT_LAYOUT, Layout
@@ -66,17 +65,12 @@ def etl_end_to_end(spark: SparkSession, archives: DataFrame, root: str, target:
     """Archives to database tables in one application; returns (table_name, status, row_count).
 
     Expands and parses the archives (unreadable archives and members without
-    the declared headers are reported under ``<root>/reports``), cleans and
+    the declared headers are reported in ``<root>/reports/unusable``), cleans and
     projects the records into ``<root>/stage1`` and ``<root>/stage2``, then
     loads both tables.  Inputs are never deleted.  When a load fails the job
     raises :class:`LoadFailed` after trying both.
     """
-    records, files = parse_archives(archives, layout, f"{root}/parsed")
-    files.where(F.col("problem").isNotNull()).write.mode("overwrite").parquet(f"{root}/reports/bad_members")
-    usable = records.where(F.col("problem").isNull()).select(
-        F.col("source_id").alias("archive_id"), "member_name", "record_no", *layout.names
-    )
-    run_stages(spark, usable, layout, root, order=("archive_id", "member_name", "record_no"))
+    stage_archives(spark, archives, root, layout)
     report = load_job(spark, root, target)
     rows = report.collect()
     failed = [r for r in rows if r.status != "loaded"]

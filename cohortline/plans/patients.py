@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.operators.clean import conform
 from cohortline.operators.current import change_feed, latest_rows, patients_as_of as _as_of
-from cohortline.operators.upsert import stage_by_batch, upsert_batches
+from cohortline.operators.upsert import upsert_batches
 from cohortline.plans.stages import STAGE1, STAGE2, clean_stage as _clean_stage
 from cohortline.plans.stages import feature_stage as _feature_stage
 from cohortline.plans.tables import SurveyTables
@@ -153,11 +153,9 @@ FROM ({sql_latest_lines()}) l JOIN first_seen f ON l.patient_id = f.patient_id
 def incremental_upsert(spark: SparkSession, tables_dir: str, batches_per_commit: int = 1) -> DataFrame:
     """Merge delivered batches, in arrival order, into a restartable current-patients table.
 
-    Lines are staged by batch, then each batch is merged as one committed
-    upsert; batches merged before are skipped while their lines stay the same,
+    Each batch is merged as one committed upsert that writes only what the batch
+    brings; batches merged before are skipped while their lines stay the same,
     so a rerun resumes with the first unmerged batch.
     """
     t = SurveyTables(spark, tables_dir)
-    staged = stage_by_batch(t.rows, t.output_dir("upsert", "staged"))
-    target = t.output_dir("upsert", "target")
-    return upsert_batches(spark, staged, t.batches, t.layout, target, batches_per_commit)
+    return upsert_batches(t.rows, t.batches, t.layout, t.output_dir("upsert", "target"), batches_per_commit)

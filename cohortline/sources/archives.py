@@ -19,7 +19,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -56,21 +56,29 @@ LISTING_SCHEMA = T.StructType([*_LISTED, T.StructField("problem", T.StringType()
 MEMBER_SCHEMA = T.StructType([*_LISTED, T.StructField("content", T.BinaryType()), T.StructField("problem", T.StringType())])
 
 
+def list_files(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    """URI of every file under ``path`` as ``file``, empty files included; Spark lists the folders, and nothing is read."""
+    found = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
+    return spark.createDataFrame([(f,) for f in found.inputFiles()], "file string")
+
+
 def read_archive_files(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
     """(archive_id, archive_name, path) of every file under ``path``; their content is not read yet."""
-    df = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
-    return df.select(
-        F.xxhash64("path").alias("archive_id"), F.substring_index("path", "/", -1).alias("archive_name"), "path"
-    )
+    name = F.url_decode(F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B")))
+    return list_files(spark, path, glob).select(F.xxhash64("file").alias("archive_id"), name.alias("archive_name"), F.col("file").alias("path"))
 
 
-def open_file(path: str) -> BinaryIO:
-    """A file of any file system that Arrow can reach, for reading in any order."""
+def open_file(uri: str) -> BinaryIO:
+    """A file of any file system that Arrow can reach, for reading in any order; a small one is read at once."""
     from pyarrow import fs as pafs
 
-    uri = urlsplit(path)
-    filesystem, base = pafs.FileSystem.from_uri(f"{uri.scheme or 'file'}://{uri.netloc}/")
-    return filesystem.open_input_file(base.rstrip("/") + path[path.index(uri.path):] if uri.path else base)
+    parts = urlsplit(uri)
+    filesystem, base = pafs.FileSystem.from_uri(f"{parts.scheme}://{parts.netloc}/")
+    file = filesystem.open_input_file(base.rstrip("/") + unquote(parts.path))
+    if file.size() > BLOCK_BYTES:
+        return file
+    with file:
+        return io.BytesIO(file.read())
 
 
 def _relative_path(name: str) -> str | None:
@@ -145,9 +153,18 @@ def list_members(archives: DataFrame, with_bytes: bool = True) -> DataFrame:
     return archives.select(F.col("archive_id").cast("long").alias("_id"), F.col(column).alias("_source")).mapInPandas(run, LISTING_SCHEMA)
 
 
-def spread_members(members: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Deal members out to tasks of their own: ``partitions`` of them, or as many as their packed bytes call for."""
-    return members.repartition(*([partitions] if partitions else []), "archive_id", "member_name")
+def spread_members(members: DataFrame) -> DataFrame:
+    """Deal members with their packed bytes out to tasks of their own, as many as the bytes call for."""
+    return members.repartition("archive_id", "member_name")
+
+
+def spread_files(members: DataFrame, folder: str) -> DataFrame:
+    """Deal members that lie in files out to tasks; the rows are written to ``folder`` first to add up their sizes."""
+    members.write.mode("overwrite").parquet(folder)
+    written = members.sparkSession.read.parquet(folder)
+    total = written.agg(F.sum("byte_size")).first()[0] or 0
+    tasks = max(members.sparkSession.sparkContext.defaultParallelism, total // TASK_BYTES)
+    return written.repartition(tasks, "archive_id", "member_name")
 
 
 def open_member(packed: dict) -> BinaryIO:

@@ -2,76 +2,85 @@
 
 ``read_survey_csv`` binds every file's fields by its own header, so files with
 reordered or differently cased columns give the same records, and a file
-lacking a declared header fails the read.  Parsing stays in the JVM.  ``read_csv_inferred`` is the plain
+lacking a declared header fails the read.  Only the first record of each file
+is read in Python; parsing stays in the JVM.  ``read_csv_inferred`` is the plain
 Spark reader with type inference, for callers that want Spark's guesses.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortline.operators.clean import drop_optional, rename_columns
-from cohortline.sources.csvtext import INDEX_HEADER
+from cohortline.session import fresh_dir, ship_package
+from cohortline.sources.archives import list_files, open_file
+from cohortline.sources.csvtext import INDEX_HEADER, csv_rows
 from cohortline.spec import Layout
 
+CSV_NAMES = "*.[cC][sS][vV]"
 
-def read_survey_csv(spark: SparkSession, path: str, layout: Layout, provenance: bool = False,
-                    max_columns: int = 64) -> DataFrame:
+
+def read_headers(spark: SparkSession, path: str) -> DataFrame:
+    """(file, header) of every CSV file under ``path``: the fields of its first record, none if it has no record."""
+    ship_package(spark)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            headers = []
+            for name in pdf["file"]:
+                with open_file(name) as file:
+                    headers.append(next(filter(None, csv_rows(file)), []))
+            yield pd.DataFrame({"file": pdf["file"], "header": pd.Series(headers, dtype=object)})
+
+    return list_files(spark, path, CSV_NAMES).mapInPandas(run, "file string, header array<string>")
+
+
+def read_survey_csv(spark: SparkSession, path: str, layout: Layout, provenance: bool = False) -> DataFrame:
     """Text records of every CSV file under ``path``, bound by header name.
 
-    Spark's own CSV reader parses the files (multi-line records, doubled
-    quotes, CRLF, byte-order marks, blank lines) into a wide positional
-    schema; a window per file takes its first record as the header, and each
-    declared field is picked by the position of its raw header, matched
-    ignoring case.  Columns: ``export_index`` (the optional ``index``
-    column) and the layout fields, verbatim, empty fields NULL.  With
-    ``provenance`` the file path and record number come first as
-    ``source_file`` and ``record_no``.  A file lacking a declared header
-    fails the query when it runs; a record may hold at most ``max_columns``
-    fields.
+    The headers of all files are read first, into a table with one row per
+    file.  Spark's own CSV reader then parses the files (multi-line records,
+    doubled quotes, CRLF, byte-order marks, blank lines) as wide as the widest
+    header, and each declared field is picked by the position of its raw
+    header in the record's file, matched ignoring case.  Columns:
+    ``export_index`` (the optional ``index`` column) and the layout fields,
+    verbatim, empty fields NULL.  With ``provenance`` the file path and a number
+    that grows with the records of a file come first, as ``source_file`` and
+    ``record_no``.  A file lacking a declared header, or without any record,
+    raises an error.
     """
-    cols = [f"_c{i}" for i in range(max_columns)]
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
+    place = lambda raw: F.array_position(F.transform("header", F.lower), raw.lower()).cast("int")
+    positions = F.struct(*[place(f.raw_header).alias(f.name) for f in layout.fields], place(INDEX_HEADER).alias("_index"))
+    folder = fresh_dir(spark, "csv_headers")
+    read_headers(spark, path).select("file", F.size("header").alias("width"), positions.alias("at")).write.parquet(folder)
+    headers = spark.read.parquet(folder)
+    lacking = F.least(*[F.col(f"at.{f.name}") for f in layout.fields]) == 0
+    width, unfit, example = headers.agg(F.max("width"), F.count(F.when(lacking, 1)), F.min(F.when(lacking, F.col("file")))).first()
+    if unfit:
+        raise ValueError(f"CSV files without the declared headers: {unfit}, such as {example}")
+
+    columns = [f"_c{i}" for i in range(width or 1)]
     raw = (
-        spark.read.schema(schema)
-        .option("header", False).option("multiLine", True).option("escape", '"')
-        .option("mode", "PERMISSIVE").option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.[cC][sS][vV]")
+        spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns]))
+        .option("header", True).option("multiLine", True).option("escape", '"')
+        .option("mode", "PERMISSIVE").option("recursiveFileLookup", True).option("pathGlobFilter", CSV_NAMES)
         .csv(path)
-        .select(F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_id"),
-                F.array(*[F.col(c) for c in cols]).alias("_f"))
-    )
-    w = Window.partitionBy("_file").orderBy("_id")
-    numbered = raw.withColumn("_rn", F.row_number().over(w))
-    lower_header = F.transform("_f", lambda h: F.lower(h))
-    names = [f.name for f in layout.fields]
-    positions = F.struct(
-        *[F.array_position(lower_header, f.raw_header.lower()).cast("int").alias(f.name) for f in layout.fields],
-        F.array_position(lower_header, INDEX_HEADER).cast("int").alias("_index"),
-    )
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    framed = numbered.withColumn(
-        "_p", F.first(F.when(F.col("_rn") == 1, positions), ignorenulls=True).over(upto)
+        .select(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("record_no"), F.array(*columns).alias("fields"))
     )
-    missing = None
-    for n in names:
-        m = F.col(f"_p.{n}") == 0
-        missing = m if missing is None else missing | m
-    message = F.concat(F.lit("CSV file without the declared headers: "), F.col("_file"))
-    records = framed.where(F.when(missing, F.raise_error(message)).otherwise(F.col("_rn") > 1))
-
-    def field(p):
-        v = F.try_element_at("_f", p)
-        return F.when((p > 0) & (v != ""), v)
-
-    out = [field(F.col("_p._index")).alias("export_index")] + [field(F.col(f"_p.{n}")).alias(n) for n in names]
+
+    def field(at: str):
+        value = F.get("fields", F.col(f"at.{at}") - 1)
+        return F.when(value != "", value)
+
+    out = [field("_index").alias("export_index")] + [field(f.name).alias(f.name) for f in layout.fields]
     if provenance:
-        out = [F.col("_file").alias("source_file"), (F.col("_rn") - 1).cast("int").alias("record_no")] + out
-    return records.select(*out)
+        out = [F.col("file").alias("source_file"), "record_no"] + out
+    return raw.join(headers, "file").select(*out)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, rename: Mapping[str, str] | None = None,

@@ -94,7 +94,7 @@ def _defect(file: BinaryIO) -> str | None:
     return None
 
 
-def _rows(file: BinaryIO) -> Iterator[list[str]]:
+def csv_rows(file: BinaryIO) -> Iterator[list[str]]:
     """Records of a CSV file, which end at LF or CRLF; the tokenizer would also end one at a lone CR."""
     marked = False
 
@@ -131,7 +131,7 @@ def parse_file(source_id, name: str, open_: Callable[[], BinaryIO], layout: Layo
         return
     header = None
     with open_() as file:
-        for row in _rows(file):
+        for row in csv_rows(file):
             if header is None:
                 if not row:
                     continue

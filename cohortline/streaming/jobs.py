@@ -10,7 +10,7 @@ or a ``foreachBatch`` writer whose output per epoch is idempotent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +21,7 @@ from cohortline.operators.current import LINE_ORDER, latest_struct
 from cohortline.sources import archives as zips
 from cohortline.sources import csvtext
 from cohortline.spec import Layout
-from cohortline.streaming import snapshots
+from cohortline.streaming import changes, snapshots
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -52,29 +52,34 @@ def _conformed(updates: DataFrame, layout: Layout) -> DataFrame:
     return updates.select(*cols)
 
 
-def _merge_latest(prev: DataFrame, fresh: DataFrame, layout: Layout) -> DataFrame:
-    """Union of two current-patient tables keeping the later line per key."""
-    key = layout.key
-    values = [n for n in patients_schema(layout).names if n not in LINE_ORDER]
-    s = F.struct(*[F.col(c) for c in LINE_ORDER], *[F.col(v) for v in values if v != key])
-    both = prev.unionByName(fresh).groupBy(key).agg(F.max(s).alias("_m"))
-    return both.select(*[F.col(key) if n == key else F.col(f"_m.{n}").alias(n) for n in patients_schema(layout).names])
+def read_current(spark: SparkSession, sink: str, layout: Layout, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+    """The current patients that a stream keeps in ``sink``: the latest committed line per key.
+
+    ``before`` leaves out later epochs, ``keys`` all patients but those in it.
+    """
+    schema, key = patients_schema(layout), layout.key
+    rows = changes.read_changes(spark, sink, schema, before)
+    rows = rows if keys is None else rows.join(keys, key, "left_semi")
+    s = F.struct(*[F.col(c) for c in LINE_ORDER], *[F.col(v) for v in schema.names if v not in (key, *LINE_ORDER)])
+    return rows.groupBy(key).agg(F.max(s).alias("_m")).select(*[F.col(key) if n == key else F.col(f"_m.{n}").alias(n) for n in schema.names])
+
+
+def compact_current(spark: SparkSession, sink: str, layout: Layout) -> None:
+    """Write the current patients of ``sink`` once, so that readers need not merge the changes so far."""
+    changes.compact(read_current(spark, sink, layout), sink)
 
 
 def current_patients_stream(rows: DataFrame, layout: Layout, sink: str, checkpoint: str,
                             available_now: bool = True, interval: str | None = None) -> StreamingQuery:
-    """Keep ``sink`` equal to the latest landed line per key as lines arrive.
+    """Keep ``sink`` equal to the latest landed line per key as lines arrive; read it with :func:`read_current`.
 
     The latest line per key is a streaming ``max`` aggregate (state in the
-    checkpoint); each micro-batch upserts the changed keys into a new
-    version of the sink table.  No line is dropped as late.
+    checkpoint); each micro-batch writes the changed keys only.  No line is
+    dropped as late.  Run :func:`compact_current` from time to time, while the stream is stopped.
     """
-    schema = patients_schema(layout)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        prev = snapshots.read_version(spark, sink, schema, before=epoch)
-        snapshots.commit_version(_merge_latest(prev, _conformed(batch, layout), layout), sink, epoch)
+        changes.commit_changes(_conformed(batch, layout), sink, epoch)
 
     writer = _latest_updates(rows, layout).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return _trigger(writer.foreachBatch(upsert), available_now, interval).start()
@@ -89,14 +94,13 @@ def level_totals_stream(rows: DataFrame, layout: Layout, sink: str, checkpoint:
     level moves into +1/-1 deltas and publishes new totals to
     ``<sink>/totals``.
     """
-    schema = patients_schema(layout)
     key = layout.key
     totals_schema = T.StructType([T.StructField("level", T.StringType()), T.StructField("patient_count", T.LongType())])
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        prev = snapshots.read_version(spark, f"{sink}/patients", schema, before=epoch)
-        fresh = _conformed(batch, layout)
+        fresh = _conformed(batch, layout).persist()
+        prev = read_current(spark, f"{sink}/patients", layout, before=epoch, keys=fresh.select(key))
         moved = fresh.select(key, canonical_level("level").alias("new")).join(
             prev.select(key, canonical_level("level").alias("old")), key, "left"
         )
@@ -108,8 +112,9 @@ def level_totals_stream(rows: DataFrame, layout: Layout, sink: str, checkpoint:
         totals = old_totals.select("level", F.col("patient_count").alias("d")).unionByName(deltas).groupBy("level").agg(
             F.sum("d").cast("long").alias("patient_count")
         )
-        snapshots.commit_version(_merge_latest(prev, fresh, layout), f"{sink}/patients", epoch)
+        changes.commit_changes(fresh, f"{sink}/patients", epoch)
         snapshots.commit_version(totals, f"{sink}/totals", epoch)
+        fresh.unpersist()
 
     writer = _latest_updates(rows, layout).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return _trigger(writer.foreachBatch(upsert), available_now, interval).start()

@@ -1,4 +1,6 @@
-"""A keyed table that streaming micro-batches upsert into.
+"""A small table of which each streaming micro-batch writes a whole new version, such as totals.
+
+Large keyed tables are kept as changes instead, see :mod:`cohortline.streaming.changes`.
 
 Each micro-batch writes a complete new version of the table to
 ``<root>/v=<epoch>`` and then records the epoch in ``<root>/_commits``.

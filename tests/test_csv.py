@@ -63,3 +63,25 @@ def test_transform_rerun_gives_same_tables(spark, tmp_path):
     second = sorted(map(tuple, transform_job(spark, args).collect()))
     again = sorted(map(tuple, spark.read.parquet(str(tmp_path / "out" / "stage1" / "patients")).collect()))
     assert first == second and stage1 == again
+
+
+def test_wide_files_and_odd_headers_are_read(spark, tmp_path):
+    extra = [f"extra {i}" for i in range(70)]
+    _write(tmp_path / "in" / "wide name.csv", extra + [h.upper() for h in RAW], [["x"] * 70 + _values("P1")])
+    _write(tmp_path / "in" / "short.csv", ['"Clinic\nNote"', "index", *RAW], [["", "7", "P2"], ['"a ""b""\nc"', "", *_values("P3"), "more"]])
+    got = read_survey_csv(spark, str(tmp_path / "in"), PATIENT_LAYOUT)
+    assert sorted((r.patient_id, r.export_index, r.level) for r in got.collect()) == [("P1", None, "Low"), ("P2", "7", None), ("P3", None, "Low")]
+
+
+def test_empty_file_fails_the_read(spark, tmp_path):
+    _write(tmp_path / "in" / "a.csv", RAW, [_values("P1")])
+    (tmp_path / "in" / "empty.csv").write_text("")
+    with pytest.raises(ValueError, match="without the declared headers: 1, such as .*empty.csv"):
+        read_survey_csv(spark, str(tmp_path / "in"), PATIENT_LAYOUT)
+
+
+def test_plan_has_no_window(spark, tmp_path, capsys):
+    _write(tmp_path / "in" / "a.csv", RAW, [_values("P1")])
+    read_survey_csv(spark, str(tmp_path / "in"), PATIENT_LAYOUT, provenance=True).explain()
+    plan = capsys.readouterr().out
+    assert "Scan csv" in plan and "Window" not in plan

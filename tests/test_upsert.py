@@ -3,32 +3,32 @@ from pyspark.sql import functions as F
 from cohortline.operators import upsert
 from cohortline.plans import patients
 from cohortline.plans.tables import SurveyTables
+from cohortline.streaming import changes
 from tests.compare import assert_same, duck
 
 
+def _rows(df):
+    return sorted(map(str, df.collect()))
+
+
 def test_incremental_upsert_matches_sql(spark, small):
     assert_same(patients.incremental_upsert(spark, small), duck(small), patients.INCREMENTAL_UPSERT_SQL)
 
 
-def test_restart_and_remerge(spark, small, tmp_path):
-    t = SurveyTables(spark, small)
-    staged = upsert.stage_by_batch(t.rows, str(tmp_path / "staged"))
-    target = str(tmp_path / "target")
-    upsert.upsert_batches(spark, staged, t.batches, t.layout, target, limit_commits=1)
+def test_restart_resumes_and_each_commit_writes_its_batch_only(spark, small, tmp_path):
+    t, target = SurveyTables(spark, small), str(tmp_path / "target")
+    upsert.upsert_batches(t.rows, t.batches, t.layout, target, limit_commits=1)
     assert upsert.merged_batches(spark, target).count() == 1
-    full = upsert.upsert_batches(spark, staged, t.batches, t.layout, target)
-    n_batches = t.batches.count()
-    assert upsert.merged_batches(spark, target).count() == n_batches
-    before = full.collect()
-    # merging an already merged batch again changes nothing
-    from cohortline.streaming import snapshots
-
-    schema = upsert.table_schema(t.layout)
-    again = upsert.merge_into(snapshots.read_version(spark, target, schema),
-                              spark.read.parquet(staged).where(F.col("batch_id") == 1), t.layout)
-    assert sorted(map(tuple, again.collect())) == sorted(
-        map(tuple, snapshots.read_version(spark, target, schema).collect()))
-    assert len(before) == t.rows.where(F.col("patient_id").isNotNull()).select("patient_id").distinct().count()
+    full = upsert.upsert_batches(t.rows, t.batches, t.layout, target)
+    epochs = {r.epoch: r.batch_id for r in upsert.merged_batches(spark, target).collect()}
+    assert sorted(epochs.values()) == sorted(r.batch_id for r in t.rows.select("batch_id").distinct().collect())
+    keys = {r.batch_id: r.n for r in t.rows.groupBy("batch_id").agg(F.count_distinct("patient_id").alias("n")).collect()}
+    for epoch, batch in epochs.items():
+        assert spark.read.parquet(f"{target}/changes/{epoch:012d}").count() == keys[batch]
+    # merging the same lines again changes nothing and commits nothing
+    before, last = _rows(full), changes.last_epoch(spark, target)
+    assert _rows(upsert.upsert_batches(t.rows, t.batches, t.layout, target)) == before
+    assert changes.last_epoch(spark, target) == last
 
 
 def test_second_call_merges_nothing_and_unlisted_batches_count(spark, small, tmp_path):
@@ -54,8 +54,10 @@ def test_late_corrected_and_withdrawn_lines_reach_the_table(spark, small, tmp_pa
         some.where("batch_id <> 1"),
     ]
     for i, rows in enumerate(states):
-        staged = upsert.stage_by_batch(rows, str(tmp_path / f"staged{i}"))
-        got = upsert.upsert_batches(spark, staged, batches, t.layout, target, batches_per_commit=50)
-        want = upsert.upsert_batches(spark, staged, batches, t.layout, str(tmp_path / f"fresh{i}"), batches_per_commit=50)
-        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+        got = upsert.upsert_batches(rows, batches, t.layout, target, batches_per_commit=50)
+        want = upsert.upsert_batches(rows, batches, t.layout, str(tmp_path / f"fresh{i}"), batches_per_commit=50)
+        assert _rows(got) == _rows(want)
         assert upsert.merged_batches(spark, target).count() == rows.select("batch_id").distinct().count()
+        if i == 1:  # compacting changes no row, and later corrections still reach the table
+            upsert.compact_table(spark, target, t.layout)
+            assert _rows(upsert.current_table(spark, target, t.layout)) == _rows(want)
