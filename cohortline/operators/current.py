@@ -51,6 +51,12 @@ def latest_rows(rows: DataFrame, layout: Layout, provenance: Sequence[str] = ("b
     return reduced.select(*_conformed_survivor(reduced, layout, "_s", provenance))
 
 
+def first_rows(rows: DataFrame, layout: Layout, provenance: Sequence[str] = LINE_ORDER) -> DataFrame:
+    """One conformed row per non-NULL key: its first landed line, by the same order."""
+    keyed = rows.where(F.col(layout.key).isNotNull()).groupBy(layout.key).agg(F.min(latest_struct(layout)).alias("_s"))
+    return keyed.select(*_conformed_survivor(keyed, layout, "_s", provenance))
+
+
 def rows_as_of(rows: DataFrame, as_of) -> DataFrame:
     """Lines landed at or before ``as_of`` (the filter reaches the Parquet scan)."""
     return rows.where(F.col("ingested_at") <= F.lit(as_of).cast("timestamp"))

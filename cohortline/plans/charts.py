@@ -20,6 +20,11 @@ from cohortline.spec import PATIENT_LAYOUT
 
 LATE_DAYS = 14
 TOP_SITES = 10
+EXPOSED_FROM = 5
+RISK_FACTORS = (
+    "air_pollution", "alcohol_use", "dust_allergy", "occupational_hazards", "genetic_risk",
+    "chronic_lung_disease", "balanced_diet", "obesity", "smoking", "passive_smoker",
+)
 QUANTILE_ACCURACY = 10_000
 
 _MEASURES = [f.name for f in PATIENT_LAYOUT.fields if f.is_integer]
@@ -122,6 +127,31 @@ WHERE CAST(timezone('UTC', b.received_at) AS DATE) - b.period_start > {LATE_DAYS
 """
 
 
+RISK_FACTOR_ODDS_SQL = f"""
+WITH {_CUR},
+scored AS (
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS risk_factor, {f} AS score, {_CANON} AS lvl, floor(age / 10) AS decade, gender FROM cur" for f in RISK_FACTORS
+) + f"""),
+cells AS (
+  SELECT risk_factor, decade, gender,
+    count(*) FILTER (WHERE score >= {EXPOSED_FROM} AND lvl = 'High')::DOUBLE AS a,
+    count(*) FILTER (WHERE score >= {EXPOSED_FROM} AND lvl <> 'High')::DOUBLE AS b,
+    count(*) FILTER (WHERE score < {EXPOSED_FROM} AND lvl = 'High')::DOUBLE AS c,
+    count(*) FILTER (WHERE score < {EXPOSED_FROM} AND lvl <> 'High')::DOUBLE AS d
+  FROM scored WHERE score BETWEEN 1 AND 8 AND lvl <> 'Unknown' GROUP BY 1, 2, 3
+),
+found AS (
+  SELECT risk_factor, sum(a + b + c + d)::BIGINT AS n, sum(a) * sum(d) AS ad, sum(b) * sum(c) AS bc,
+    sum(a * d / (a + b + c + d)) AS over_, sum(b * c / (a + b + c + d)) AS under
+  FROM cells GROUP BY 1
+)
+SELECT f.risk_factor, coalesce(n, 0) AS patient_count, CASE WHEN bc > 0 THEN ad / bc END AS crude_odds_ratio,
+  CASE WHEN under > 0 THEN over_ / under END AS adjusted_odds_ratio
+FROM (SELECT unnest({list(RISK_FACTORS)}) AS risk_factor) f LEFT JOIN found USING (risk_factor)
+"""
+
+
 def _current(t: SurveyTables) -> DataFrame:
     return latest_rows(t.rows, t.layout)
 
@@ -273,3 +303,11 @@ def site_submission_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("_q")[0].alias("p25_days"), F.col("_q")[1].alias("median_days"), F.col("_q")[2].alias("p75_days"),
         F.col("max_days").cast("int"),
     )
+
+
+def risk_factor_odds(spark: SparkSession, tables_dir: str, exposed_from: int = EXPOSED_FROM) -> DataFrame:
+    """How strongly each risk factor goes with a High triage level, before and after adjusting for age decade and gender."""
+    t = SurveyTables(spark, tables_dir)
+    rated = _current(t).withColumn("level", canonical_level("level")).where("level != 'Unknown'")
+    strata = [F.floor(F.col("age") / 10), F.col("gender")]
+    return charts.odds_ratios(rated, RISK_FACTORS, F.col("level") == "High", strata, exposed_from, (1, 8))

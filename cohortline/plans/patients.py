@@ -9,16 +9,20 @@ tests run them on DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortline.operators.clean import conform
 from cohortline.operators.current import change_feed, latest_rows, patients_as_of as _as_of
 from cohortline.operators.upsert import upsert_batches
+from cohortline.operators.withdrawal import latest_with_and_without, remaining_patients, withdrawal_report
 from cohortline.plans.stages import STAGE1, STAGE2, clean_stage as _clean_stage
 from cohortline.plans.stages import feature_stage as _feature_stage
 from cohortline.plans.tables import SurveyTables
 from cohortline.sources.parquet import read_stage
 from cohortline.spec import PATIENT_LAYOUT
+from cohortline.streaming.changes import read_log
 
+FAULTY_SITE = "S07"
 DEFAULT_AS_OF = "2026-07-01 00:00:00"
 DEFAULT_T1 = "2026-07-01 00:00:00"
 DEFAULT_T2 = "2026-10-01 00:00:00"
@@ -159,3 +163,34 @@ def incremental_upsert(spark: SparkSession, tables_dir: str, batches_per_commit:
     """
     t = SurveyTables(spark, tables_dir)
     return upsert_batches(t.rows, t.batches, t.layout, t.output_dir("upsert", "target"), batches_per_commit)
+
+
+WITHDRAW_DELIVERIES_SQL = f"""
+WITH withdrawn AS (SELECT batch_id FROM survey_batches WHERE site_code = '{FAULTY_SITE}'),
+before AS ({sql_latest_lines()}),
+after AS (SELECT {sql_conformed()}, batch_id FROM ({sql_latest_lines("batch_id NOT IN (SELECT batch_id FROM withdrawn)")}))
+SELECT b.patient_id, CASE WHEN a.patient_id IS NULL THEN 'removed' ELSE 'restored' END AS action,
+  b.batch_id AS withdrawn_batch_id, a.batch_id AS restored_batch_id, {", ".join("a." + n for n in PATIENT_LAYOUT.names[1:])}
+FROM before b LEFT JOIN after a ON a.patient_id = b.patient_id
+WHERE b.batch_id IN (SELECT batch_id FROM withdrawn)
+"""
+
+
+def withdraw_deliveries(spark: SparkSession, tables_dir: str, withdrawn: DataFrame | None = None) -> DataFrame:
+    """Take the lines of ``withdrawn`` batches out of the current patients; by default all batches of one faulty site.
+
+    ``<output>/withdrawn`` remembers the batches, so withdrawing them together
+    or one after another ends in the same table, and withdrawing them again
+    changes nothing.  ``<output>/patients`` is the current-patients table after
+    all withdrawals.  Returns one row per key whose latest line was withdrawn,
+    now or before, with the values it was given back.
+    """
+    t = SurveyTables(spark, tables_dir)
+    out, run = t.output_dir("withdrawal"), t.run_dir("withdrawal")
+    asked = t.batches.where(F.col("site_code") == FAULTY_SITE) if withdrawn is None else withdrawn
+    earlier = read_log(spark, f"{out}/withdrawn", "batch_id long")
+    asked.select(F.col("batch_id").cast("long")).distinct().join(earlier, "batch_id", "left_anti").write.mode("append").parquet(f"{out}/withdrawn")
+    latest_with_and_without(t.rows, spark.read.parquet(f"{out}/withdrawn"), t.layout).write.parquet(run)
+    both = spark.read.parquet(run)
+    remaining_patients(both, t.layout).write.mode("overwrite").parquet(f"{out}/patients")
+    return withdrawal_report(both, t.layout)
