@@ -26,7 +26,8 @@ def rotate_perspectives(turns: DataFrame, block_turns: int = 1024) -> DataFrame:
     number come last, repeated rows are repeated turns.  A NULL role speaks as
     ``unknown``, a NULL text is empty, rows without ``conv_id`` belong to no
     dialogue, and a conversation of system turns only has none.  Markers inside
-    a text are broken up so that they cannot end a turn.
+    a text or a rendered name are broken up, and line breaks in such a name are
+    spaces, so that neither can end a turn.
     """
     said = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id", F.col("turn").cast("long").alias("turn"), F.coalesce("role", F.lit("unknown")).alias("name"),
@@ -35,7 +36,8 @@ def rotate_perspectives(turns: DataFrame, block_turns: int = 1024) -> DataFrame:
     speakers = said.where(F.col("name") != "system").select("conv_id", F.col("name").alias("speaker")).distinct()
     own, system = F.col("name") == F.col("speaker"), F.col("name") == "system"
     role = F.when(system, "system").when(own, "assistant").otherwise("user")
-    head = F.concat(F.lit("<|im_start|>"), role, F.when(role == "user", F.concat(F.lit(" name="), "name")).otherwise(""), F.lit("\n"))
+    shown = F.replace(F.regexp_replace("name", r"\R", " "), F.lit("<|"), F.lit("< |"))
+    head = F.concat(F.lit("<|im_start|>"), role, F.when(role == "user", F.concat(F.lit(" name="), shown)).otherwise(""), F.lit("\n"))
     rendered = said.join(speakers, "conv_id").select(
         "conv_id", "speaker", "turn", role.alias("role"), "name", F.concat(head, "text", F.lit("<|im_end|>\n")).alias("rendered"), F.length(head).alias("head"),
         F.coalesce(F.floor(F.col("turn") / block_turns), F.lit(2**62)).alias("block"),

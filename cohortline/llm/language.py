@@ -102,17 +102,24 @@ class LanguageModel:
 
 
 def train_language_model(labelled: DataFrame, docs_per_language: int = 300, max_bytes: int = 32768, order: int = 3) -> LanguageModel:
-    """Fit a model on at most ``docs_per_language`` texts of each ``lang``, none over ``max_bytes``.
+    """Fit a model on at most ``docs_per_language`` texts of each ``lang``, of up to ``max_bytes`` each.
 
-    The sample is the rows with the smallest hash of their id, so it does not
-    depend on partitioning.  Rows without text or ``lang`` are left out.
+    A language with longer texts only is learned from its shortest ones, as long as
+    they hold no more bytes than the others' may.  The sample is the rows with
+    the smallest hash of their id, so it does not depend on partitioning; it is
+    drawn without the texts, which are fetched afterwards.  Rows without text or
+    ``lang`` are left out.
     """
-    size = F.octet_length("text")
-    ranked = labelled.where(F.col("lang").isNotNull() & (size > 0) & (size <= max_bytes)).select(
-        "lang", F.col("text").cast("binary").alias("text"), F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "text")).alias("n")
+    marks = labelled.where(F.col("lang").isNotNull() & (F.octet_length("text") > 0)).select(
+        "lang", "text", F.xxhash64("doc_id").alias("by_id"), F.xxhash64("text").alias("by_text"), F.octet_length("text").cast("long").alias("size")
     )
+    smallest = Window.partitionBy("lang").orderBy(F.greatest(F.col("size") - max_bytes, F.lit(0)), "by_id", "by_text")
+    ranked = marks.select("lang", "by_id", "by_text", "size", F.row_number().over(smallest).alias("n")).where(F.col("n") <= docs_per_language)
+    before = F.sum("size").over(Window.partitionBy("lang").orderBy("n")) - F.col("size")
+    drawn = ranked.withColumn("before", before).where(F.col("before") < docs_per_language * max_bytes).select("lang", "by_id", "by_text").distinct()
+    ranked = marks.join(F.broadcast(drawn), ["lang", "by_id", "by_text"]).select("lang", F.col("text").cast("binary").alias("text")).distinct()
     texts: dict[str, list[bytes]] = {}
-    for row in ranked.where(F.col("n") <= docs_per_language).collect():
+    for row in ranked.collect():
         texts.setdefault(row.lang, []).append(bytes(row.text))
     return LanguageModel(texts, order)
 

@@ -4,21 +4,20 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Iterator
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.session import ship_package
+from cohortline.llm.hashing import RangeHashes
+from cohortline.session import fresh_dir, ship_package
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|noscript|template|iframe|svg)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>",
-    re.S | re.I,
-)
+_START = re.compile(r"<!--|<(?P<end>/?)(?P<tag>[a-z][^\s/<>]*)|<[!?/]", re.I)
+_RAW = {"script", "style", "textarea", "noscript", "template", "iframe", "svg"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 _PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "ul", "ol", "dl", "li", "dt", "dd", "table", "thead", "tbody", "tr", "td", "th", "figure", "figcaption"}
@@ -44,40 +43,93 @@ class Element:
         self.tag, self.start, self.stop, self.aside, self.in_article = tag, start, -1, aside, in_article
 
 
+def markup(html: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """Start and stop of each piece of markup, its tag, whether that ends an element, and its attributes.
+
+    Comments, declarations and elements without markup inside, such as scripts,
+    have no tag.  A ``<`` that no ``>`` follows outside quotes is text.
+    """
+    last = html.rfind(">")
+    quotes = {q: html.rfind(q) for q in "\"'"}
+    special = re.compile("[>\"']")
+    hopeless: set[int] = set()  # a tag that reaches one of these places runs to the end of the page
+
+    def end_of_tag(at: int) -> int | None:
+        passed = []
+        while (m := special.search(html, at, last + 1)) and m.start() not in hopeless:
+            if m[0] == ">":
+                return m.end()
+            passed.append(m.start())
+            at = m.end() if m.start() == quotes[m[0]] else html.index(m[0], m.end()) + 1
+        hopeless.update(passed)
+        return None
+
+    at = 0
+    while m := _START.search(html, at, last + 1):
+        start, tag, ends = m.start(), (m["tag"] or "").lower(), bool(m["end"])
+        if m[0] == "<!--":
+            stop = html.find("-->", m.end()) + 3
+            at = stop if stop > 2 else len(html)
+        elif not tag or tag in _RAW and not ends:
+            at = html.index(">", m.end()) + 1
+            if tag:
+                close = re.compile(rf"</{tag}\s*>|\Z", re.I).search(html, at)
+                at = close.end()
+        elif stop := end_of_tag(m.end()):
+            yield start, stop, tag, ends, html[m.end() : stop - 1]
+            at = stop
+            continue
+        else:
+            at = m.end()
+            continue
+        yield start, at, "", False, ""
+
+
 def parse(html: str) -> tuple[list[Element], list[tuple[int, int, bool]]]:
     """Elements of a page with their place in it, and its markup (start, stop, whether it parts blocks)."""
     elements, marks, stack = [], [], []
+    blocks: list[int] = []  # places in the stack of elements that are not inline
+    open_: Counter[str] = Counter()
 
     def close(depth: int, at: int) -> None:
         while len(stack) > depth:
-            stack.pop().stop = at
-
-    for m in _TOKEN.finditer(html):
-        tag = (m["tag"] or "").lower()
-        marks.append((m.start(), m.end(), bool(tag) and tag not in _INLINE))
+            e = stack.pop()
+            e.stop = at
+            open_[e.tag] -= 1
+        while blocks and blocks[-1] >= depth:
+            blocks.pop()
+
+    for start, stop, tag, ends, attributes in markup(html):
+        marks.append((start, stop, bool(tag) and tag not in _INLINE))
         if not tag or tag in _VOID:
             continue
-        if m["end"]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag), None)
-            if depth is not None:
-                stack[depth].stop = m.end()
-                close(depth + 1, m.start())
-                stack.pop()
+        if ends:
+            if open_[tag]:
+                depth = next(i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag)
+                close(depth + 1, start)
+                close(depth, stop)
             continue
         if tag not in _INLINE:  # a new block ends an open paragraph, a new item the open one beside it
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag not in _INLINE), None)
-            if depth is not None and (stack[depth].tag == "p" or stack[depth].tag == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option")):
-                close(depth, m.start())
+            above = stack[blocks[-1]].tag if blocks else ""
+            if above == "p" or above == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
+                close(blocks[-1], start)
+            blocks.append(len(stack))
         in_article = bool(stack) and (stack[-1].in_article or stack[-1].tag in ("article", "main"))
-        aside = tag in _ASIDE or not in_article and tag in _PAGE_ASIDE or tag not in ("html", "body", "article", "main") and bool(_ASIDE_NAMES.search(m["attributes"]))
-        stack.append(Element(tag, m.start(), aside, in_article))
+        aside = tag in _ASIDE or not in_article and tag in _PAGE_ASIDE or tag not in ("html", "body", "article", "main") and bool(_ASIDE_NAMES.search(attributes))
+        stack.append(Element(tag, start, aside, in_article))
+        open_[tag] += 1
         elements.append(stack[-1])
     close(0, len(html))
     return elements, marks
 
 
-def subtree_hash(html: str, e: Element) -> int:
-    return xxhash.xxh64_intdigest(html[e.start : e.stop].encode("utf-8", "replace")) - (1 << 63)
+def subtree_hashes(html: str, elements: list[Element]) -> list[int]:
+    """Hash of the markup of each element, in time that does not grow with their depth."""
+    if not elements:
+        return []
+    hashes = RangeHashes(np.frombuffer(html.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1))
+    starts, stops = np.array([(e.start, e.stop) for e in elements]).T
+    return hashes(starts, stops).view(np.int64).tolist()
 
 
 def may_be_template(e: Element) -> bool:
@@ -119,7 +171,8 @@ def removed_parts(html: str, elements: list[Element], marks: list[tuple[int, int
     asides = outermost(elements, lambda e: e.aside)
     if not templates:
         return asides
-    repeated = {e for e in elements if may_be_template(e) and subtree_hash(html, e) in templates}
+    blocks = [e for e in elements if may_be_template(e)]
+    repeated = {e for e, h in zip(blocks, subtree_hashes(html, blocks)) if h in templates}
     gone = outermost(elements, lambda e: e.aside or e in repeated)
     full, left = text_sizes(html, marks, asides), text_sizes(html, marks, gone)
     articles = [(e.start, e.stop) for tag in ("article", "main") for e in elements if e.tag == tag and full(e.start, e.stop)]
@@ -174,7 +227,9 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float =
     source = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
     host = F.lower(F.regexp_extract("url", r"^[^/?#]*//(?:[^/?#@]*@)?([^/?#:]+)", 1))
     placed = source.where(F.col("page_id").isNotNull() & (host != "")).select("page_id", host.alias("host"), "html")
-    subtrees = placed.mapInArrow(_subtrees, "page_id long, host string, subtree long")
+    folder = fresh_dir(pages.sparkSession, "subtrees")
+    placed.mapInArrow(_subtrees, "page_id long, host string, subtree long").write.parquet(folder)
+    subtrees = pages.sparkSession.read.parquet(folder)
     sizes = placed.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
     counted = subtrees.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
     common = counted.join(sizes, "host").where(F.col("n") >= min_share * F.col("pages")).select("host", "subtree")
@@ -187,7 +242,7 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, hosts, hashes = [], [], []
         for page_id, host, html in zip(*(c.to_pylist() for c in batch.columns)):
-            found = {subtree_hash(html, e) for e in parse(html)[0] if may_be_template(e)}
+            found = set(subtree_hashes(html, [e for e in parse(html)[0] if may_be_template(e)]))
             ids += [page_id] * len(found)
             hosts += [host] * len(found)
             hashes += found

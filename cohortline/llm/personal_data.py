@@ -5,6 +5,8 @@ Everything runs as DataFrame expressions and Spark's own boosted trees.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -36,6 +38,8 @@ CUES = r"(?i)(?:mail|e-?mail|tel|phone|call|fax|mobile|kontakt|contact|correo|ca
 PHONE_CUES = r"(?i)(?:tel|phone|call|fax|mobile|kontakt|contact|correo)"
 GOES_ON = r"^[\x20.-]?[0-9]"
 NOT_CUES = r"(?i)(?:version|release|order|invoice|isbn|issn|art|no|nr|page|license|id)[.:#]?\x20?$"
+#: Matches gathered at a time, and code points (as a power of two) of a stretch of text.
+_BLOCK, _STRETCH = 256, 12
 _FEATURES = ["kind", "chars", "digits", "groups", "plus", "brackets", "dots", "letters", "luhn", "octets", "cue", "phone_cue", "no_cue", "joined", "goes_on"]
 
 
@@ -66,23 +70,67 @@ def _valid(spans: Column, kind: str) -> Column:
     return F.filter(spans, checks[kind])
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out a single time, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def matches(text: Column, pattern: str, kind: int) -> Column:
-    """All matches from left to right, with offsets in code points, the value and some text on either side."""
+    """All matches from left to right, with offsets in code points, the value and some text on either side.
+
+    They are gathered in blocks, so that no array grows by one match at a time.
+    """
     found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    empty = F.array().cast("array<struct<kind:int,start:int,stop:int,value:string,before:string,after:string>>")
+    span = "struct<kind:int,start:int,stop:int,value:string,before:string,after:string>"
+    empty = F.array().cast(f"array<{span}>")
+
+    def spans(parts: Column) -> Column:
+        found, between = parts["found"], parts["between"]
+
+        def add(state: Column, i: Column) -> Column:
+            start = state["at"] + F.length(F.get(between, i))
+            value = F.get(found, i)
+            new = F.struct(
+                F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(value)).alias("stop"), value.alias("value"),
+                F.right(F.get(between, i), F.lit(24)).alias("before"), F.left(F.get(between, i + 1), F.lit(4)).alias("after"),
+            )
+            return F.struct((start + F.length(value)).alias("at"), F.concat(state["spans"], F.array(new)).alias("spans"))
+
+        def add_block(state: Column, first: Column) -> Column:
+            numbers = F.sequence(first, F.least(first + (_BLOCK - 1), F.size(found) - 1))
+            block = F.aggregate(numbers, F.struct(state["last"]["at"].alias("at"), empty.alias("spans")), add)
+            return F.struct(block.alias("last"), F.concat(state["blocks"], F.array(state["last"]["spans"])).alias("blocks"))
+
+        start = F.struct(F.struct(F.lit(0).alias("at"), empty.alias("spans")).alias("last"), F.array().cast(f"array<array<{span}>>").alias("blocks"))
+        firsts = F.sequence(F.lit(0), F.size(found) - 1, F.lit(_BLOCK))
+        some = F.aggregate(firsts, start, add_block, lambda s: F.flatten(F.concat(s["blocks"], F.array(s["last"]["spans"]))))
+        return F.when(F.size(found) > 0, some).otherwise(empty)
+
+    return _once(F.struct(found.alias("found"), between.alias("between")), spans)
+
+
+def _beside_strict(loose: Column, strict: Column) -> Column:
+    """Each proposal with whether it is a strict span (``strict``) and whether it touches one (``touches``).
+
+    Strict spans are dealt into stretches of the text first, so that a proposal meets only those near it.
+    """
+    same = lambda s: lambda b: (b["kind"] == s["kind"]) & (b["start"] == s["start"]) & (b["stop"] == s["stop"])
+    meets = lambda s: lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"])
+
+    def mark(stretches: Column) -> Column:
+        def one(s: Column) -> Column:
+            first, last = F.get(stretches, F.shiftright(s["start"], _STRETCH)), F.get(stretches, F.shiftright(s["stop"] - 1, _STRETCH))
+            either = lambda check: F.coalesce(F.exists(first, check(s)), F.lit(False)) | F.coalesce(F.exists(last, check(s)), F.lit(False))
+            return F.struct(*[s[f].alias(f) for f in ("kind", "start", "stop", "value", "before", "after")], either(same).alias("strict"), either(meets).alias("touches"))
+
+        return F.transform(loose, one)
 
-    def add(state: Column, i: Column) -> Column:
-        start = state["at"] + F.length(F.get(between, i))
-        value = F.get(found, i)
-        span = F.struct(
-            F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(value)).alias("stop"), value.alias("value"),
-            F.right(F.get(between, i), F.lit(24)).alias("before"), F.left(F.get(between, i + 1), F.lit(4)).alias("after"),
-        )
-        return F.struct((start + F.length(value)).alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def deal(strict: Column) -> Column:
+        width = 1 << _STRETCH
+        end = F.coalesce(F.array_max(F.transform(strict, lambda b: b["stop"])), F.lit(0))
+        return F.transform(F.sequence(F.lit(0), F.shiftright(end, _STRETCH)), lambda k: F.filter(strict, lambda b: (b["start"] < (k + 1) * width) & (b["stop"] > k * width)))
 
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    some = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, add, lambda s: s["spans"])
-    return F.when(F.size(found) > 0, some).otherwise(empty)
+    return _once(_once(strict, deal), mark)
 
 
 def find_personal_data(docs: DataFrame, sample: int = 20000, precision: float = 0.9) -> DataFrame:
@@ -115,7 +163,7 @@ def find_personal_data(docs: DataFrame, sample: int = 20000, precision: float =
     place = lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["stop"].alias("stop"))
     found = rows.select("doc_id", F.transform(F.concat(*strict), place).alias("strict"), F.concat(*loose).alias("loose"), F.monotonically_increasing_id().alias("row")).checkpoint()
 
-    proposed = _features(found.select("row", "strict", F.explode("loose").alias("s")))
+    proposed = _features(found.select("row", F.explode(_beside_strict(F.col("loose"), F.col("strict"))).alias("s")))
     model = _fit(proposed, sample)
     none = found.select("doc_id", "strict", F.slice("strict", 1, 0).alias("added"))
     if model is None:
@@ -145,7 +193,6 @@ def _plausible(value: Column, measures: dict[str, Column]) -> Column:
 def _features(spans: DataFrame) -> DataFrame:
     """Numbers that describe each proposal, whether it is valid (``label``) and whether it touches a strict span."""
     value, before = F.col("s.value"), F.col("s.before")
-    same = lambda b: (b["kind"] == F.col("s.kind")) & (b["start"] == F.col("s.start")) & (b["stop"] == F.col("s.stop"))
     measures = {
         "kind": F.col("s.kind"), "chars": F.length(value), "digits": F.length(_digits(value)), "groups": F.size(F.split(value, "[^0-9]+")),
         "plus": value.startswith("+"), "brackets": value.contains("("), "dots": F.length(F.regexp_replace(value, "[^.]", "")),
@@ -155,8 +202,7 @@ def _features(spans: DataFrame) -> DataFrame:
     }
     return spans.select(
         "row", "s.start", "s.stop", *[m.cast("double").alias(k) for k, m in measures.items()],
-        (F.exists("strict", same) | _plausible(value, measures)).cast("double").alias("label"),
-        F.exists("strict", lambda b: (b["start"] < F.col("s.stop")) & (F.col("s.start") < b["stop"])).alias("touches"),
+        (F.col("s.strict") | _plausible(value, measures)).cast("double").alias("label"), "s.touches",
     )
 
 

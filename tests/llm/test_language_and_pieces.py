@@ -90,3 +90,9 @@ def test_piece_tables(spark, model_file, small):
     assert sorted((r.doc_id or 0, r.decoded) for r in decode_pieces(encode_pieces(odd, model), model).collect()) == [(0, "a b"), (0, "a b"), (1, ""), (2, "")]
     assert sorted(map(str, encode_pieces(odd, model, decoded=True).collect())) == sorted(map(str, decode_pieces(encode_pieces(odd, model), model).collect()))
     assert encode_pieces(odd.limit(0), model).count() == 0
+
+
+def test_language_with_long_texts_only_is_learned(spark):
+    train = spark.createDataFrame([(i, v * (3 if k == "aa" else 3000), k) for i, (k, v) in enumerate(SAMPLES.items())], "doc_id long, text string, lang string")
+    assert train_language_model(train).languages == ["aa", "bb"]
+    assert train_language_model(train.union(train.selectExpr("doc_id + 9", "concat(text, 'x')", "lang")), docs_per_language=1).languages == ["aa", "bb"]

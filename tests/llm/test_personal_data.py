@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from cohortline.llm.personal_data import KINDS, find_personal_data
 
@@ -76,3 +77,12 @@ def test_rare_kind_beside_a_frequent_one(spark):
 
 def test_no_rows(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_text_with_very_many_addresses(spark):
+    """The addresses are made up for the test."""
+    text = " ".join(f"name{i}@host{i % 7}.org" for i in range(50000))
+    started = time.perf_counter()
+    got = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [tuple(s) for s in got.strict] == brute(text) and not got.added
+    assert time.perf_counter() - started < 120
