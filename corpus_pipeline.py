@@ -17,59 +17,68 @@ from cohortline.session import fresh_dir
 from cohortline.sources.parquet import read_table
 
 
-#: Numbers the rows from the first stage on: ids may be missing, or stand on several rows.
-ROW = "_row"
-
-
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Documents with a written number for each row."""
-    if ROW in docs.columns:
-        return docs
+#: Marks the column that numbers the rows from the first stage on: ids may be missing, or stand on several rows.
+NUMBERS_ROWS = "numbers_rows"
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Documents with a written number for each row, and the name of that column, which no other one has."""
+    for field in docs.schema:
+        if NUMBERS_ROWS in field.metadata:
+            return docs, field.name
+    row = "_row"
+    while row.lower() in map(str.lower, docs.columns):
+        row = "_" + row
     folder = fresh_dir(docs.sparkSession, "numbered_documents")
-    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
+    docs.withColumn(row, F.monotonically_increasing_id()).withMetadata(row, {NUMBERS_ROWS: True}).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder), row
 
 
-def _by_row(docs: DataFrame) -> DataFrame:
+def _by_row(docs: DataFrame, row: str) -> DataFrame:
     """Texts under their row numbers, for operators that judge each text by itself."""
-    return docs.select(F.col(ROW).alias("doc_id"), "text")
+    return docs.select(F.col(row).alias("doc_id"), "text")
+
 
+def _written(rows: DataFrame) -> DataFrame:
+    """A few columns of some rows, written so that Spark knows their size and moves the texts only if they are too many to send to every task."""
+    folder = fresh_dir(rows.sparkSession, "judged_documents")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
 
-def _without(docs: DataFrame, dropped: DataFrame, row: str) -> DataFrame:
-    """Documents whose row number is not in column ``row`` of ``dropped``.
 
-    The numbers are written first, so that Spark knows their size and moves the
-    texts only if the numbers are too many to send to every task.
-    """
-    folder = fresh_dir(docs.sparkSession, "dropped_documents")
-    dropped.select(F.col(row).alias(ROW)).write.parquet(folder)
-    return docs.join(docs.sparkSession.read.schema(f"{ROW} long").parquet(folder), ROW, "left_anti")
+def _without(docs: DataFrame, row: str, dropped: DataFrame, number: str) -> DataFrame:
+    """Documents whose row number is not in column ``number`` of ``dropped``."""
+    return docs.join(_written(dropped.select(F.col(number).alias(row))), row, "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told."""
-    docs = _numbered(docs)
-    found = identify_languages(_by_row(docs), train_language_model(docs.where(~held_out())))
-    return _without(docs, found.where(F.col("lang_pred") == UNDETERMINED), "doc_id")
+    """Drop documents in which no language can be told; the others get their language where ``lang`` is missing."""
+    docs, row = _numbered(docs)
+    found = identify_languages(_by_row(docs, row), train_language_model(docs.where(~held_out())))
+    unlabelled = docs.where("lang IS NULL").select(F.col(row).alias("doc_id"), F.lit(True).alias("unlabelled"))
+    matters = (F.col("lang_pred") == UNDETERMINED) | F.col("unlabelled")
+    judged = _written(found.join(unlabelled, "doc_id", "left").where(matters).select("doc_id", "lang_pred"))
+    told = docs.alias("d").join(judged.alias("j"), F.col(f"d.{row}") == F.col("j.doc_id"), "left").where(F.coalesce(F.col("j.lang_pred") != UNDETERMINED, F.lit(True)))
+    return told.select(*[F.coalesce("d.lang", "j.lang_pred").alias(c) if c == "lang" else F.col(f"d.`{c}`") for c in docs.columns])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    docs = _numbered(docs)
-    return _without(docs, exact_duplicates(docs, row_col=ROW).where(~F.col("kept")), "row")
+    docs, row = _numbered(docs)
+    return _without(docs, row, exact_duplicates(docs, row_col=row).where(~F.col("kept")), "row")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of linked fingerprints."""
-    docs = _numbered(docs)
-    return _without(docs, simhash_near_duplicates(docs, row_col=ROW).where(~F.col("kept")), "row")
+    docs, row = _numbered(docs)
+    return _without(docs, row, simhash_near_duplicates(docs, row_col=row).where(~F.col("kept")), "row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    docs = _numbered(docs)
-    found = find_phrases(_by_row(docs), read_table(spark, tables_dir, "benchmark"))
-    return _without(docs, found.where(F.size("spans") > 0), "doc_id")
+    docs, row = _numbered(docs)
+    found = find_phrases(_by_row(docs, row), read_table(spark, tables_dir, "benchmark"))
+    return _without(docs, row, found.where(F.size("spans") > 0), "doc_id")
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
