@@ -80,13 +80,10 @@ def matches(text: Column, pattern: str, kind: int) -> Column:
 
     They are gathered in blocks, so that no array grows by one match at a time.
     """
-    found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     span = "struct<kind:int,start:int,stop:int,value:string,before:string,after:string>"
     empty = F.array().cast(f"array<{span}>")
 
-    def spans(parts: Column) -> Column:
-        found, between = parts["found"], parts["between"]
-
+    def spans(found: Column, between: Column) -> Column:
         def add(state: Column, i: Column) -> Column:
             start = state["at"] + F.length(F.get(between, i))
             value = F.get(found, i)
@@ -103,10 +100,10 @@ def matches(text: Column, pattern: str, kind: int) -> Column:
 
         start = F.struct(F.struct(F.lit(0).alias("at"), empty.alias("spans")).alias("last"), F.array().cast(f"array<array<{span}>>").alias("blocks"))
         firsts = F.sequence(F.lit(0), F.size(found) - 1, F.lit(_BLOCK))
-        some = F.aggregate(firsts, start, add_block, lambda s: F.flatten(F.concat(s["blocks"], F.array(s["last"]["spans"]))))
-        return F.when(F.size(found) > 0, some).otherwise(empty)
+        return F.aggregate(firsts, start, add_block, lambda s: F.flatten(F.concat(s["blocks"], F.array(s["last"]["spans"]))))
 
-    return _once(F.struct(found.alias("found"), between.alias("between")), spans)
+    placed = lambda found: _once(F.split(text, pattern, -1), lambda between: spans(found, between))
+    return _once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) > 0, placed(found)).otherwise(empty))
 
 
 def _beside_strict(loose: Column, strict: Column) -> Column:
