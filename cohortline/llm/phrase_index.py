@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortline.llm.hashing import words
 from cohortline.llm.texts import chunks, id_and_text
-from cohortline.session import checkpoint_root
+from cohortline.session import fresh_dir
 
 #: Bytes that part words once A-Z is lower-cased: all ASCII but digits and letters.
 _SEPARATOR = ~np.isin(np.arange(256), [*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)])
@@ -146,28 +146,39 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame, size: int = 10, block_by
     the whole of a shorter item.  Every task builds an FM-index for each shard
     of its texts and searches all passages in it.  Items are taken in blocks of
     about ``block_bytes``, so what the tasks are given stays small for any
-    benchmark; with several blocks the documents pass once for each.
+    benchmark.  With several blocks the documents are read once for each, and
+    only the spans and items found are written, under the digest of the text
+    they belong to; the last pass merges them.
 
     Returns one row per input row: ``doc_id``, ``n_words``, ``spans`` (merged,
     in words, end exclusive) and ``items``, the ids of the items found, sorted
     as strings.  NULL texts have no words; items without an id are searched
     but not listed; repeated rows each get the same answer.
     """
-    checkpoint_root(docs.sparkSession)
+    spark = docs.sparkSession
     items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("binary").alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // block_bytes + 1
-    found = id_and_text(docs)
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).distinct().collect()
-        last = block == blocks - 1
-        found = found.mapInArrow(_search(Phrases([(r.item, bytes(r.text)) for r in rows], size), last), f"doc_id long, {'n_words long' if last else 'text binary'}, {_FOUND}")
-        if not last:
-            found = found.checkpoint()
-    return found
-
 
-def _search(phrases: Phrases, last: bool):
+    def phrases(block: int) -> Phrases:
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).distinct().collect()
+        return Phrases([(r.item, bytes(r.text)) for r in rows], size)
+
+    source = id_and_text(docs)
+    if blocks == 1:
+        return source.mapInArrow(_search(phrases(0)), f"doc_id long, n_words long, {_FOUND}")
+    source = source.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    folder, columns = fresh_dir(spark, "phrases"), f"doc_id long, n_words long, {_FOUND}, digest binary"
+    for block in range(1, blocks):
+        hits = source.mapInArrow(_search(phrases(block)), columns).where(F.size("spans") > 0)
+        hits.select("digest", "spans", "items").write.mode("append").parquet(folder)
+    written = spark.read.schema(f"digest binary, {_FOUND}").parquet(folder)
+    others = written.groupBy("digest").agg(F.flatten(F.collect_set("spans")).alias("more_spans"), F.flatten(F.collect_set("items")).alias("more_items"))
+    found = source.mapInArrow(_search(phrases(0)), columns).join(others, "digest", "left")
+    return found.select("doc_id", "n_words", "spans", "items", "more_spans", "more_items").mapInArrow(_merge, f"doc_id long, n_words long, {_FOUND}")
+
+
+def _search(phrases: Phrases):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts, part in chunks(batches):
             data = np.frombuffer(b" ".join(t.lower() for t in texts), np.uint8)
@@ -183,21 +194,35 @@ def _search(phrases: Phrases, last: bool):
             items: list[set] = [set() for _ in texts]
             for w, d in set(zip(window.tolist(), doc[place].tolist())):
                 items[d].update(phrases.items[w])
-            if "spans" in part.schema.names:
-                for d, (spans, earlier) in enumerate(zip(part.column("spans").to_pylist(), part.column("items").to_pylist())):
-                    items[d].update(earlier)
-                    for s in spans:
-                        edges[first[d] + s["start"]] += 1
-                        edges[first[d] + s["stop"]] -= 1
             hit = np.flatnonzero(np.cumsum(edges[:-1]) > 0)
             cut = np.concatenate(([True], (np.diff(hit) != 1) | (np.diff(doc[hit]) != 0), [True])) if len(hit) else np.zeros(1, bool)
             spans_of: list[list] = [[] for _ in texts]
             for i, j in zip(hit[cut[:-1]].tolist(), hit[cut[1:]].tolist()):
                 spans_of[doc[i]].append({"start": i - first[doc[i]], "stop": j + 1 - first[doc[i]]})
-            middle = pa.array(n_words, pa.int64()) if last else part.column("text")
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), middle, pa.array(spans_of, _SPANS), pa.array([sorted(x - {None}) for x in items], pa.list_(pa.string()))],
-                ["doc_id", "n_words" if last else "text", "spans", "items"],
-            )
+            columns = {"doc_id": pa.array(ids, pa.int64()), "n_words": pa.array(n_words, pa.int64()), **_found(spans_of, items)}
+            if "digest" in part.schema.names:
+                columns["digest"] = part.column("digest")
+            yield pa.RecordBatch.from_pydict(columns)
 
     return run
+
+
+def _found(spans: list[list], items: list[set]) -> dict[str, pa.Array]:
+    return {"spans": pa.array(spans, _SPANS), "items": pa.array([sorted(x - {None}) for x in items], pa.list_(pa.string()))}
+
+
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add what other blocks of the benchmark found in the same text."""
+    for batch in batches:
+        spans, items, more_spans, more_items = (batch.column(c).to_pylist() for c in ("spans", "items", "more_spans", "more_items"))
+        merged: list[list] = []
+        for own, more in zip(spans, more_spans):
+            joined: list[dict] = []
+            for s in sorted(own + (more or []), key=lambda s: s["start"]):
+                if joined and s["start"] <= joined[-1]["stop"]:
+                    joined[-1]["stop"] = max(joined[-1]["stop"], s["stop"])
+                else:
+                    joined.append(s)
+            merged.append(joined)
+        both = [{*own, *(more or [])} for own, more in zip(items, more_items)]
+        yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_words": batch.column("n_words"), **_found(merged, both)})

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from cohortline.llm import phrase_index
 from cohortline.llm.phrase_index import FmIndex, find_phrases, suffix_array
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -66,3 +67,12 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert [(r.n_words, r.spans, list(r["items"])) for r in find_phrases(docs, items).collect()] == [(3, [], [])]
     assert find_phrases(docs.limit(0), items).count() == 0
+
+
+def test_a_large_benchmark_writes_no_document_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(phrase_index, "fresh_dir", lambda *_: str(tmp_path / "found"))
+    docs = spark.createDataFrame([(1, "one two three " + "filler " * 9), (2, "none of it")], "doc_id long, text string")
+    items = spark.createDataFrame([(i, f"{w} two three") for i, w in enumerate(["one", "six", "ten", "two"])], "item_id long, text string")
+    got = {r.doc_id: list(r["items"]) for r in find_phrases(docs, items, 3, block_bytes=8).collect()}
+    assert got == {1: ["0"], 2: []}
+    assert set(spark.read.parquet(str(tmp_path / "found")).columns) == {"digest", "spans", "items"}
