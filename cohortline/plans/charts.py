@@ -14,6 +14,7 @@ from cohortline.functions.conform import canonical_level
 from cohortline.functions.time import month_start, utc_date
 from cohortline.operators import charts
 from cohortline.operators.current import latest_rows
+from cohortline.operators.signs import smallest_signs
 from cohortline.plans.patients import sql_conformed, sql_latest_lines
 from cohortline.plans.tables import SurveyTables
 from cohortline.spec import PATIENT_LAYOUT
@@ -25,6 +26,12 @@ RISK_FACTORS = (
     "air_pollution", "alcohol_use", "dust_allergy", "occupational_hazards", "genetic_risk",
     "chronic_lung_disease", "balanced_diet", "obesity", "smoking", "passive_smoker",
 )
+SYMPTOMS = (
+    "chest_pain", "coughing_blood", "fatigue", "weight_loss", "shortness_of_breath", "wheezing",
+    "swallowing_difficulty", "clubbing_finger_nails", "frequent_cold", "dry_cough", "snoring",
+)
+STRONG = (6, 8)
+SIGN_SHARE, SIGN_PRECISION = 1, 90
 QUANTILE_ACCURACY = 10_000
 
 _MEASURES = [f.name for f in PATIENT_LAYOUT.fields if f.is_integer]
@@ -311,3 +318,30 @@ def risk_factor_odds(spark: SparkSession, tables_dir: str, exposed_from: int = E
     rated = _current(t).withColumn("level", canonical_level("level")).where("level != 'Unknown'")
     strata = [F.floor(F.col("age") / 10), F.col("gender")]
     return charts.odds_ratios(rated, RISK_FACTORS, F.col("level") == "High", strata, exposed_from, (1, 8))
+
+
+SYMPTOM_WARNING_SIGNS_SQL = f"""
+WITH {_CUR},
+held AS (
+  SELECT {" + ".join(f"CASE WHEN {s} BETWEEN {STRONG[0]} AND {STRONG[1]} THEN {1 << i} ELSE 0 END" for i, s in enumerate(SYMPTOMS))} AS bits,
+    {_CANON} = 'High' AS high
+  FROM cur WHERE {_CANON} <> 'Unknown'
+),
+signs AS (
+  SELECT s.sign, count(*) AS n, count(*) FILTER (WHERE high) AS highs
+  FROM range(1, {1 << len(SYMPTOMS)}) s(sign) JOIN held ON held.bits & s.sign = s.sign GROUP BY s.sign
+  HAVING count(*) * 100 >= (SELECT count(*) FROM held) * {SIGN_SHARE} AND count(*) FILTER (WHERE high) * 100 >= count(*) * {SIGN_PRECISION}
+)
+SELECT list_filter([{", ".join(f"CASE WHEN sign & {1 << i} <> 0 THEN '{s}' END" for i, s in enumerate(SYMPTOMS))}], lambda x: x IS NOT NULL) AS symptoms,
+  n AS patient_count, highs AS high_patients, highs / n AS high_share
+FROM signs a WHERE NOT EXISTS (SELECT 1 FROM signs b WHERE b.sign <> a.sign AND a.sign & b.sign = b.sign)
+"""
+
+
+def symptom_warning_signs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The smallest combinations of strong symptoms that nearly always go with a High triage level."""
+    t = SurveyTables(spark, tables_dir)
+    rated = _current(t).withColumn("level", canonical_level("level")).where("level != 'Unknown'")
+    strong = {s: F.col(s).between(*STRONG) for s in SYMPTOMS}
+    signs = smallest_signs(rated, strong, F.col("level") == "High", SIGN_SHARE, SIGN_PRECISION)
+    return signs.select(F.col("flags").alias("symptoms"), F.col("n").alias("patient_count"), F.col("n_outcome").alias("high_patients"), (F.col("n_outcome") / F.col("n")).alias("high_share"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortline.operators.charts import odds_ratios
 from cohortline.operators.drift import feature_drift
 from cohortline.operators.release import large_groups
+from cohortline.operators.signs import smallest_signs
 from cohortline.plans import charts, models, patients, research
 from cohortline.plans.tables import SurveyTables
 from tests.compare import assert_same, duck
@@ -17,6 +18,7 @@ QUERIES = [
     (research.research_release, research.RESEARCH_RELEASE_SQL),
     (models.patient_features_drift, models.PATIENT_FEATURES_DRIFT_SQL),
     (charts.risk_factor_odds, charts.RISK_FACTOR_ODDS_SQL),
+    (charts.symptom_warning_signs, charts.SYMPTOM_WARNING_SIGNS_SQL),
 ]
 
 
@@ -64,3 +66,13 @@ def test_odds_without_a_divisor_or_patients(spark):
     df = spark.createDataFrame(rows, "x int, y int, case boolean, g string")
     got = {r.risk_factor: r for r in odds_ratios(df, ["x", "y"], F.col("case"), [F.col("g")], 5, (1, 8)).collect()}
     assert tuple(got["x"]) == ("x", 3, None, None) and tuple(got["y"]) == ("y", 0, None, None)
+
+
+def test_signs_contain_no_smaller_sign(spark):
+    rows = [(True, True, None, True)] * 9 + [(True, False, None, False)] * 2 + [(False, True, True, True), (None, None, None, None)]
+    df = spark.createDataFrame(rows, "a boolean, b boolean, c boolean, case boolean")
+    flags = {c: F.col(c) for c in "abc"}
+    find = lambda data, share: sorted(tuple(r) for r in smallest_signs(data, flags, F.col("case"), share, 90).collect())
+    assert find(df, 1) == [(["b"], 10, 10), (["c"], 1, 1)]
+    assert find(df, 50) == [(["b"], 10, 10)]
+    assert find(df.limit(0), 1) == []
