@@ -15,8 +15,10 @@ from cohortline.functions.conform import declared_length
 from cohortline.operators import quality
 from cohortline.operators.constraints import domain_violations, key_violations
 from cohortline.operators.identity import normalize_key
-from cohortline.plans.patients import sql_int
+from cohortline.plans.patients import sql_conformed, sql_int
+from cohortline.plans.stages import STAGE1, run_stages
 from cohortline.plans.tables import SurveyTables
+from cohortline.sources.parquet import read_stage
 from cohortline.spec import PATIENT_LAYOUT
 
 HEAVY_SHARE = 0.01
@@ -59,6 +61,15 @@ SELECT batch_id, line_no, patient_id, reasons FROM (
 ) WHERE len(reasons) > 0
 """
 
+LOAD_READY_TABLES_SQL = f"""
+WITH valid AS (
+  SELECT * REPLACE (left(patient_id, {dict(PATIENT_LAYOUT.length_checks)['patient_id']}) AS patient_id) FROM survey_rows WHERE len({_sql_reasons()}) = 0
+), latest AS (
+  SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY ingested_at DESC, batch_id DESC, line_no DESC) AS rn FROM valid
+)
+SELECT {sql_conformed()} FROM latest WHERE rn = 1
+"""
+
 VALIDATION_REPORT_SQL = f"""
 WITH flagged AS (
   SELECT batch_id, line_no,
@@ -170,6 +181,23 @@ def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(fields).parquet(path).where("route = 'quarantine'").select("batch_id", "line_no", t.layout.key, "reasons")
 
 
+def load_ready_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build both staged tables from valid lines only, so that the declared database tables accept every row.
+
+    ``<output>/lines`` holds all lines split into accepted ones and those set
+    aside with their reasons, ``<output>/stage1`` and ``<output>/stage2`` the tables; a
+    rerun replaces all three.  Trailing spaces past a column's declared length are
+    cut off, as the database does.  Returns the patients table as written.
+    """
+    t = SurveyTables(spark, tables_dir)
+    out = t.output_dir("load_ready")
+    quality.split_quarantine(t.rows, t.layout, f"{out}/lines")
+    split = T.StructType([*t.rows.schema.fields, T.StructField("route", T.StringType())])
+    valid = spark.read.schema(split).parquet(f"{out}/lines").where("route = 'accepted'").drop("route")
+    run_stages(spark, valid.withColumns({name: F.substring(name, 1, n) for name, n in t.layout.length_checks}), t.layout, out)
+    return read_stage(spark, out, *STAGE1)
+
+
 def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule violations per delivered batch and rule, for the intake desk."""
     t = SurveyTables(spark, tables_dir)

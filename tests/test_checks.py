@@ -2,6 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortline.plans import checks
+from cohortline.plans.tables import SurveyTables
+from cohortline.sources.jdbc import declared_violations
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -9,6 +11,7 @@ CASES = [
     ("check_allowed_values", checks.CHECK_ALLOWED_VALUES_SQL),
     ("check_max_length", checks.CHECK_MAX_LENGTH_SQL),
     ("quarantine_invalid_rows", checks.QUARANTINE_INVALID_ROWS_SQL),
+    ("load_ready_tables", checks.LOAD_READY_TABLES_SQL),
     ("validation_report", checks.VALIDATION_REPORT_SQL),
     ("batch_reconciliation", checks.BATCH_RECONCILIATION_SQL),
     ("heavy_key_report", checks.HEAVY_KEY_REPORT_SQL),
@@ -118,3 +121,15 @@ def test_site_key_hygiene_against_python(spark, odd):
     got = {r.site_code: [r.landed_rows, r.blank_like_rows, r.placeholder_rows, r.padded_rows, r.variant_rows,
                          r.over_length_rows, r.clean_rows] for r in checks.site_key_hygiene(spark, odd).collect()}
     assert got == want
+
+
+def test_load_ready_tables_keep_the_declaration(spark, small, tmp_path):
+    t = SurveyTables(spark, small)
+    first = t.rows.where("patient_id IS NOT NULL AND level = 'High'").limit(1)
+    padded = [first.withColumn("patient_id", F.rpad(F.lit("padded"), n, " ")) for n in (50, 55, 60)]
+    rows = t.rows.unionByName(padded[0]).unionByName(padded[1]).unionByName(padded[2])
+    rows.write.parquet(str(tmp_path / "survey_rows.parquet"))
+    t.table("field_specs").write.parquet(str(tmp_path / "field_specs.parquet"))
+    got = checks.load_ready_tables(spark, str(tmp_path))
+    assert declared_violations(got, t.layout).count() == 0
+    assert got.where("rtrim(patient_id) = 'padded'").count() == 1
