@@ -12,6 +12,7 @@ from cohortline.plans.tables import SurveyTables
 from cohortline.streaming.changes import read_log
 
 _REPORT = "run_date date, deliveries long, lines long, inserted_patients long, updated_patients long, patient_count long"
+_RUNS = f"{_REPORT}, digest long, state string, finished_at timestamp"
 
 
 def nightly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,15 +22,19 @@ def nightly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     tells them apart.  ``<output>/stage1`` and ``<output>/stage2`` hold the tables after
     the last run.  ``<output>/runs`` records finished runs and where the latest
     line of every patient stands; it is written last, so a run that was stopped
-    starts again from the state before it.  Start the job once a date is over:
-    deliveries added to a finished date are not taken in.  Lines of batches that
-    nobody announced are left out.  Returns the report of all finished runs.
+    starts again from the state before it.  If the announced deliveries of a
+    finished date have changed since, all dates are run anew.  Lines of batches
+    that nobody announced are left out.  Returns the report of all finished runs.
     """
     t = SurveyTables(spark, tables_dir)
     out, state = t.output_dir("nightly"), t.run_dir("nightly")
-    finished = read_log(spark, f"{out}/runs", f"{_REPORT}, state string, finished_at timestamp")
-    batches = t.batches.select("batch_id", utc_date("received_at").alias("run_date")).distinct()
-    pending = batches.join(finished.select("run_date"), "run_date", "left_anti")
+    announced = t.batches.distinct().withColumn("run_date", utc_date("received_at"))
+    digests = announced.groupBy("run_date").agg(F.bit_xor(F.xxhash64(*t.batches.columns)).alias("digest"))
+    finished = read_log(spark, f"{out}/runs", _RUNS)
+    anew = not finished.join(digests, ["run_date", "digest"], "left_anti").isEmpty()
+    if anew:
+        finished = finished.limit(0)
+    pending = announced.select("batch_id", "run_date").distinct().join(finished.select("run_date"), "run_date", "left_anti")
     if not pending.isEmpty():
         last = finished.orderBy(F.desc("finished_at"), F.desc("run_date")).select("state", "patient_count").first()
         before = spark.read.parquet(f"{last.state}/lines") if last else t.rows.limit(0)
@@ -37,9 +42,9 @@ def nightly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         latest_lines(before, lines, t.layout).write.parquet(f"{state}/lines")
         _report(pending, lines, changes_by_run(before, lines, t.layout), last.patient_count if last else 0).write.parquet(f"{state}/report")
         run_stages(spark, spark.read.parquet(f"{state}/lines"), t.layout, out)
-        done = spark.read.parquet(f"{state}/report").withColumns({"state": F.lit(state), "finished_at": F.current_timestamp()})
-        done.coalesce(1).write.mode("append").parquet(f"{out}/runs")
-    return read_log(spark, f"{out}/runs", f"{_REPORT}, state string, finished_at timestamp").drop("state", "finished_at")
+        done = spark.read.parquet(f"{state}/report").join(digests, "run_date").withColumns({"state": F.lit(state), "finished_at": F.current_timestamp()})
+        done.coalesce(1).write.mode("overwrite" if anew else "append").parquet(f"{out}/runs")
+    return read_log(spark, f"{out}/runs", _RUNS).drop("digest", "state", "finished_at")
 
 
 def _report(pending: DataFrame, lines: DataFrame, changes: DataFrame, patients_before: int) -> DataFrame:

@@ -33,7 +33,7 @@ def night_by_night(t):
 
 
 @pytest.mark.parametrize("fixture", ["small", "odd"])
-def test_runs_in_two_goes_match_single_nights(spark, request, tmp_path, fixture):
+def test_resumed_and_renewed_runs_match_single_nights(spark, request, tmp_path, fixture):
     landed = SurveyTables(spark, request.getfixturevalue(fixture))
     landed.rows.write.parquet(str(tmp_path / "survey_rows.parquet"))
     landed.table("field_specs").write.parquet(str(tmp_path / "field_specs.parquet"))
@@ -49,3 +49,7 @@ def test_runs_in_two_goes_match_single_nights(spark, request, tmp_path, fixture)
         root = t.output_dir("nightly")
         assert set(read_stage(spark, root, "stage1", "patients").collect()) == patients
         assert read_stage(spark, root, "stage2", "patients_features").count() == len(patients)
+    landed.rows.where("line_no % 2 = 0").write.mode("overwrite").parquet(str(tmp_path / "survey_rows.parquet"))
+    landed.batches.where("batch_id % 2 = 0").write.mode("overwrite").parquet(str(tmp_path / "survey_batches.parquet"))
+    want, _ = night_by_night(t)
+    assert sorted(tuple(r) for r in nightly_run(spark, t.root).collect()) == want
