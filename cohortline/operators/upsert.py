@@ -5,7 +5,8 @@ commit writes, for each batch that it merges, the latest line of every key in
 that batch, and then logs the batch in ``_merged`` with the number and checksum
 of its lines.  Readers take the rows of the logged merges and keep the latest
 line per key, so a commit costs as much as its batches and never touches the
-rest of the table.
+rest of the table.  One job writes the rows of all pending commits, each to a
+folder of its own; the commits are then entered in arrival order.
 
 When a merged batch has other lines by now, because some landed late or were
 corrected or withdrawn, it is merged again: its newer log entry replaces the
@@ -20,12 +21,12 @@ from pyspark.sql import types as T
 
 from cohortline.functions.conform import to_int
 from cohortline.operators.current import LINE_ORDER
-from cohortline.session import fresh_dir
 from cohortline.spec import Layout
 from cohortline.streaming import changes
 
 _MERGED = "_merged"
 _LOG_SCHEMA = "batch_id long, epoch long, lines long, checksum string"
+_COMMITS_PER_ENTRY = 1000  # commits that are entered in the logs together
 
 
 def table_schema(layout: Layout) -> T.StructType:
@@ -76,38 +77,34 @@ def _latest(rows: DataFrame, keys: list[str], layout: Layout, others: list[str])
     return reduced.select(*keys, *[F.col(f"_m.{c}").alias(c) for c in kept], "first_seen_at")
 
 
-def _batch_changes(lines: DataFrame, layout: Layout, epoch: int) -> DataFrame:
+def _batch_changes(lines: DataFrame, layout: Layout) -> DataFrame:
     """The latest conformed line of each key in each batch."""
     fields = [(to_int(f.name) if f.is_integer else F.col(f.name)).alias(f.name) for f in layout.fields]
-    conformed = lines.where(F.col(layout.key).isNotNull()).select(*fields, F.col("batch_id").cast("long"), "line_no", "ingested_at", F.col("ingested_at").alias("first_seen_at"))
-    schema = table_schema(layout)
-    return _latest(conformed, [layout.key, "batch_id"], layout, []).withColumn("epoch", F.lit(epoch).cast("long")).select(*schema.names)
+    conformed = lines.where(F.col(layout.key).isNotNull()).select(*fields, "batch_id", "epoch", "line_no", "ingested_at", F.col("ingested_at").alias("first_seen_at"))
+    return _latest(conformed, [layout.key, "batch_id", "epoch"], layout, []).select(*table_schema(layout).names)
 
 
 def upsert_batches(rows: DataFrame, batches: DataFrame, layout: Layout, target: str,
                    batches_per_commit: int = 1, limit_commits: int | None = None) -> DataFrame:
     """Merge every batch of the landed ``rows`` that ``target`` does not hold as it is; return the current table.
 
-    Only lines of those batches are staged, one folder per batch.  Batches are
+    Only lines of those batches are written, by one job for all commits.  Batches are
     applied in arrival order (received_at, then batch_id; unlisted ones come
     first), ``batches_per_commit`` per commit.
     ``limit_commits`` stops early, as a scheduled run with a time budget would.
     """
     spark = rows.sparkSession
-    staged = fresh_dir(spark, "upsert")
-    pending_batches(rows, batches, target).write.parquet(f"{staged}/pending")
-    pending = spark.read.parquet(f"{staged}/pending")
-    rows.join(pending.select("batch_id"), "batch_id").repartition("batch_id").write.partitionBy("batch_id").parquet(f"{staged}/lines")
-    todo = pending.orderBy("received_at", "batch_id").collect()
-    groups = [todo[i:i + batches_per_commit] for i in range(0, len(todo), batches_per_commit)]
-    epoch = changes.last_epoch(spark, target)
-    schema = T.StructType([f for f in rows.schema if f.name != "batch_id"] + [T.StructField("batch_id", T.LongType())])
-    for group in groups[:limit_commits]:
-        epoch += 1
-        lines = spark.read.schema(schema).parquet(f"{staged}/lines").where(F.col("batch_id").isin([b.batch_id for b in group]))
-        changes.commit_changes(_batch_changes(lines, layout, epoch), target, epoch)
-        entries = [(b.batch_id, epoch, b.lines, b.checksum) for b in group]
-        spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{target}/{_MERGED}")
+    todo = pending_batches(rows, batches, target).orderBy("received_at", "batch_id").collect()
+    groups = [todo[i:i + batches_per_commit] for i in range(0, len(todo), batches_per_commit)][:limit_commits]
+    if groups:
+        entries = [(b.batch_id, epoch, b.lines, b.checksum) for epoch, group in enumerate(groups, changes.last_epoch(spark, target) + 1) for b in group]
+        epochs = spark.createDataFrame([e[:2] for e in entries], "batch_id long, epoch long")
+        lines = rows.withColumn("batch_id", F.col("batch_id").cast("long")).join(epochs, "batch_id").repartition("batch_id", "epoch")
+        staged = changes.stage_changes(_batch_changes(lines, layout), target)
+        step = _COMMITS_PER_ENTRY * batches_per_commit
+        for part in (entries[i:i + step] for i in range(0, len(entries), step)):
+            changes.commit_staged(spark, target, staged, sorted({e[1] for e in part}))
+            spark.createDataFrame(part, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{target}/{_MERGED}")
     return current_table(spark, target, layout)
 
 

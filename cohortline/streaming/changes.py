@@ -36,11 +36,41 @@ def last_epoch(spark: SparkSession, root: str) -> int:
     return read_log(spark, f"{root}/{_COMMITS}", _LOG_SCHEMA).agg(F.max("epoch")).first()[0] or 0
 
 
-def commit_changes(rows: DataFrame, root: str, epoch: int) -> None:
-    """Write ``rows`` as the changes of ``epoch`` and enter them in the log."""
+def commit_changes(rows: DataFrame, root: str, epoch: int) -> str:
+    """Write ``rows`` as the changes of ``epoch``, enter them in the log and return their folder."""
     folder = f"changes/{epoch:012d}"
     rows.write.mode("overwrite").parquet(f"{root}/{folder}")
-    _enter(rows.sparkSession, root, epoch, folder, False)
+    _enter(rows.sparkSession, root, [(epoch, folder, False)])
+    return f"{root}/{folder}"
+
+
+def stage_changes(rows: DataFrame, root: str) -> str:
+    """Write the changes of many commits with one job, by the ``epoch`` of ``rows``; :func:`commit_staged` enters them."""
+    staged = f"{root}/staged/{uuid.uuid4().hex[:12]}"
+    rows.withColumn("_epoch", F.col("epoch")).write.partitionBy("_epoch").parquet(staged)
+    return staged
+
+
+def commit_staged(spark: SparkSession, root: str, staged: str, epochs: list[int]) -> None:
+    """Give each of ``epochs`` its staged changes as a folder of its own, and enter them in the log.
+
+    An epoch without rows is entered without a folder.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path(f"{root}/changes"))
+    entries = []
+    for epoch in epochs:
+        source, folder = path(f"{staged}/_epoch={epoch}"), f"changes/{epoch:012d}"
+        if not files.exists(source):
+            entries.append((epoch, None, False))
+            continue
+        if files.exists(path(f"{root}/{folder}")):  # left by a commit that was stopped before it was entered
+            folder += f"-{uuid.uuid4().hex[:8]}"
+        if not files.rename(source, path(f"{root}/{folder}")):
+            raise OSError(f"cannot move the changes of epoch {epoch} to {root}/{folder}")
+        entries.append((epoch, folder, False))
+    _enter(spark, root, entries)
 
 
 def read_changes(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
@@ -48,7 +78,7 @@ def read_changes(spark: SparkSession, root: str, schema: T.StructType, before: i
     log = read_log(spark, f"{root}/{_COMMITS}", _LOG_SCHEMA)
     entries = log.where(F.lit(True) if before is None else F.col("epoch") < before).distinct().collect()
     start = max((e for e in entries if e.compacted), key=lambda e: (e.epoch, e.folder), default=None)
-    folders = [e.folder for e in entries if not e.compacted and (start is None or e.epoch > start.epoch)] + ([start.folder] if start else [])
+    folders = [e.folder for e in entries if e.folder and not e.compacted and (start is None or e.epoch > start.epoch)] + ([start.folder] if start else [])
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[f"{root}/{f}" for f in sorted(folders)])
@@ -59,8 +89,8 @@ def compact(rows: DataFrame, root: str) -> None:
     epoch = last_epoch(rows.sparkSession, root)
     folder = f"compacted/{epoch:012d}-{uuid.uuid4().hex[:8]}"
     rows.write.parquet(f"{root}/{folder}")
-    _enter(rows.sparkSession, root, epoch, folder, True)
+    _enter(rows.sparkSession, root, [(epoch, folder, True)])
 
 
-def _enter(spark: SparkSession, root: str, epoch: int, folder: str, compacted: bool) -> None:
-    spark.createDataFrame([(int(epoch), folder, compacted)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{_COMMITS}")
+def _enter(spark: SparkSession, root: str, entries: list[tuple[int, str | None, bool]]) -> None:
+    spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{_COMMITS}")

@@ -61,3 +61,14 @@ def test_late_corrected_and_withdrawn_lines_reach_the_table(spark, small, tmp_pa
         if i == 1:  # compacting changes no row, and later corrections still reach the table
             upsert.compact_table(spark, target, t.layout)
             assert _rows(upsert.current_table(spark, target, t.layout)) == _rows(want)
+
+
+def test_jobs_do_not_grow_with_the_number_of_batches(spark, small, tmp_path):
+    t, n, sc = SurveyTables(spark, small), 150, spark.sparkContext
+    rows = t.rows.where("patient_id IS NOT NULL").limit(n).withColumn("batch_id", F.monotonically_increasing_id() % n + 1).localCheckpoint()
+    sc.setJobGroup("many-batches", "many batches")
+    got = upsert.upsert_batches(rows, t.batches, t.layout, str(tmp_path / "target"))
+    jobs = len(sc.statusTracker().getJobIdsForGroup("many-batches"))
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert upsert.merged_batches(spark, str(tmp_path / "target")).select("epoch").distinct().count() == rows.select("batch_id").distinct().count()
+    assert got.count() == rows.select("patient_id").distinct().count() and jobs < 50
