@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortline.functions.conform import canonical_level, to_int
 from cohortline.operators.constraints import rule_reasons
-from cohortline.operators.current import LINE_ORDER, latest_struct
+from cohortline.operators.current import LINE_ORDER, latest_rows, latest_struct
 from cohortline.sources import archives as zips
 from cohortline.sources import csvtext
 from cohortline.spec import Layout
@@ -73,15 +73,14 @@ def current_patients_stream(rows: DataFrame, layout: Layout, sink: str, checkpoi
                             available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Keep ``sink`` equal to the latest landed line per key as lines arrive; read it with :func:`read_current`.
 
-    The latest line per key is a streaming ``max`` aggregate (state in the
-    checkpoint); each micro-batch writes the changed keys only.  No line is
-    dropped as late.  Run :func:`compact_current` from time to time, while the stream is stopped.
+    Each micro-batch writes the latest of its lines per key, and readers keep
+    the latest of all, so the sink is the only state.  No line is dropped as late.  Run :func:`compact_current` from time to time, while the stream is stopped.
     """
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        changes.commit_changes(_conformed(batch, layout), sink, epoch)
+        changes.commit_changes(latest_rows(batch, layout), sink, epoch)
 
-    writer = _latest_updates(rows, layout).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint)
     return _trigger(writer.foreachBatch(upsert), available_now, interval).start()
 
 
