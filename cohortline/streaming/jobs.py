@@ -10,14 +10,16 @@ or a ``foreachBatch`` writer whose output per epoch is idempotent.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortline.functions.conform import canonical_level, to_int
+from cohortline.functions.conform import canonical_level
 from cohortline.operators.constraints import rule_reasons
-from cohortline.operators.current import LINE_ORDER, latest_rows, latest_struct
+from cohortline.operators.current import LINE_ORDER, latest_rows
 from cohortline.sources import archives as zips
 from cohortline.sources import csvtext
 from cohortline.spec import Layout
@@ -37,29 +39,10 @@ def patients_schema(layout: Layout) -> T.StructType:
     return T.StructType(fields)
 
 
-def _latest_updates(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Streaming aggregate: the latest line per key (emitted for keys that changed)."""
-    key = layout.key
-    return rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(latest_struct(layout)).alias("_s"))
-
-
-def _conformed(updates: DataFrame, layout: Layout) -> DataFrame:
-    cols = []
-    for f in layout.fields:
-        c = F.col(f"_s.{f.name}")
-        cols.append((to_int(c) if f.is_integer else c).alias(f.name))
-    cols += [F.col(f"_s.{c}").alias(c) for c in ("batch_id", "line_no", "ingested_at")]
-    return updates.select(*cols)
-
-
-def read_current(spark: SparkSession, sink: str, layout: Layout, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-    """The current patients that a stream keeps in ``sink``: the latest committed line per key.
-
-    ``before`` leaves out later epochs, ``keys`` all patients but those in it.
-    """
+def read_current(spark: SparkSession, sink: str, layout: Layout) -> DataFrame:
+    """The current patients that a stream keeps in ``sink``: the latest committed line per key."""
     schema, key = patients_schema(layout), layout.key
-    rows = changes.read_changes(spark, sink, schema, before)
-    rows = rows if keys is None else rows.join(keys, key, "left_semi")
+    rows = changes.read_changes(spark, sink, schema)
     s = F.struct(*[F.col(c) for c in LINE_ORDER], *[F.col(v) for v in schema.names if v not in (key, *LINE_ORDER)])
     return rows.groupBy(key).agg(F.max(s).alias("_m")).select(*[F.col(key) if n == key else F.col(f"_m.{n}").alias(n) for n in schema.names])
 
@@ -89,33 +72,32 @@ def level_totals_stream(rows: DataFrame, layout: Layout, sink: str, checkpoint:
     """Patients per canonical level, moving a key between levels when a later line changes it.
 
     Alongside the current-patients table in ``<sink>/patients``, each
-    micro-batch joins the changed keys with their previous rows, turns the
-    level moves into +1/-1 deltas and publishes new totals to
+    micro-batch joins its keys with their previous rows, turns the level moves
+    of those with a later line into +1/-1 deltas and publishes new totals to
     ``<sink>/totals``.
     """
     key = layout.key
     totals_schema = T.StructType([T.StructField("level", T.StringType()), T.StructField("patient_count", T.LongType())])
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        fresh = _conformed(batch, layout).persist()
-        prev = read_current(spark, f"{sink}/patients", layout, before=epoch, keys=fresh.select(key))
-        moved = fresh.select(key, canonical_level("level").alias("new")).join(
-            prev.select(key, canonical_level("level").alias("old")), key, "left"
-        )
+        spark, schema, patients = batch.sparkSession, patients_schema(layout), f"{sink}/patients"
+        written = spark.read.schema(schema).parquet(changes.commit_changes(latest_rows(batch, layout), patients, epoch))
+        line = F.struct(*LINE_ORDER, canonical_level("level").alias("level"))
+        fresh = written.select(key, line.alias("new"))
+        prev = changes.read_changes(spark, patients, schema, before=epoch).join(fresh, key, "left_semi").groupBy(key).agg(F.max(line).alias("old"))
+        later = reduce(lambda rest, c: (F.col(f"new.{c}") > F.col(f"old.{c}")) | ((F.col(f"new.{c}") == F.col(f"old.{c}")) & rest), reversed(LINE_ORDER), F.lit(False))
+        moved = fresh.join(prev, key, "left").where(F.col("old").isNull() | later)
         deltas = moved.select(F.explode(F.array(
-            F.struct(F.col("new").alias("level"), F.lit(1).alias("d")),
-            F.struct(F.col("old").alias("level"), F.lit(-1).alias("d")),
+            F.struct(F.col("new.level").alias("level"), F.lit(1).alias("d")),
+            F.struct(F.col("old.level").alias("level"), F.lit(-1).alias("d")),
         )).alias("x")).select("x.*").where(F.col("level").isNotNull())
         old_totals = snapshots.read_version(spark, f"{sink}/totals", totals_schema, before=epoch)
         totals = old_totals.select("level", F.col("patient_count").alias("d")).unionByName(deltas).groupBy("level").agg(
             F.sum("d").cast("long").alias("patient_count")
         )
-        changes.commit_changes(fresh, f"{sink}/patients", epoch)
         snapshots.commit_version(totals, f"{sink}/totals", epoch)
-        fresh.unpersist()
 
-    writer = _latest_updates(rows, layout).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint)
     return _trigger(writer.foreachBatch(upsert), available_now, interval).start()
 
 

@@ -50,7 +50,7 @@ def test_validation_routes_every_line_once(spark, tmp_path):
     assert reasons == {("null_key", "not_integer:age")}
 
 
-@pytest.mark.parametrize("start", [jobs.current_patients_stream])
+@pytest.mark.parametrize("start", [jobs.current_patients_stream, jobs.level_totals_stream])
 def test_patient_streams_need_no_state_beside_the_sink(spark, tmp_path, start):
     landing, sink, ckpt = str(tmp_path / "landing"), str(tmp_path / "sink"), tmp_path / "ckpt"
     schema = SCHEMA + "".join(f", {n} string" for n in PATIENT_LAYOUT.names if n != "patient_id")
