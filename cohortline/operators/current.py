@@ -3,18 +3,18 @@
 The survivor per key is picked with ``max(struct(order..., values...))``.  That
 is an ordinary combinable aggregate: every map task reduces its rows to one
 per key before the shuffle, so a placeholder key held by a third of all rows
-costs no more than any other key.  Conforming runs after the reduction, on one
-row per key.
+costs no more than any other key.  Lines are conformed before the reduction:
+integers take half the room of their text in every sort and shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.functions.conform import to_int
+from cohortline.functions.conform import conform_columns, to_int
 from cohortline.spec import Layout
 
 # Landing order of lines: a later ingestion wins, then a later batch, then a later line.
@@ -42,19 +42,18 @@ def latest_rows(rows: DataFrame, layout: Layout, provenance: Sequence[str] = ("b
     Keys compare exactly.  Columns: the layout in ordinal order, then
     ``provenance`` (by default batch_id, line_no, ingested_at).
     """
-    key = layout.key
-    reduced = (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max(latest_struct(layout)).alias("_s"))
-    )
-    return reduced.select(*_conformed_survivor(reduced, layout, "_s", provenance))
+    return _one_line(rows, layout, F.max, provenance)
 
 
 def first_rows(rows: DataFrame, layout: Layout, provenance: Sequence[str] = LINE_ORDER) -> DataFrame:
     """One conformed row per non-NULL key: its first landed line, by the same order."""
-    keyed = rows.where(F.col(layout.key).isNotNull()).groupBy(layout.key).agg(F.min(latest_struct(layout)).alias("_s"))
-    return keyed.select(*_conformed_survivor(keyed, layout, "_s", provenance))
+    return _one_line(rows, layout, F.min, provenance)
+
+
+def _one_line(rows: DataFrame, layout: Layout, pick: Callable[[Column], Column], provenance: Sequence[str]) -> DataFrame:
+    lines = rows.where(F.col(layout.key).isNotNull()).select(*conform_columns(layout.fields), *LINE_ORDER)
+    reduced = lines.groupBy(layout.key).agg(pick(latest_struct(layout)).alias("_s"))
+    return reduced.select(*[F.col(f"_s.{c}").alias(c) for c in [*layout.names, *provenance]])
 
 
 def rows_as_of(rows: DataFrame, as_of) -> DataFrame:

@@ -97,3 +97,10 @@ def test_as_of_keys_only_appear(spark, odd):
         {r[0] for r in patients.patients_as_of(spark, odd, m).select("patient_id").collect()} for m in moments
     ]
     assert keys[0] <= keys[1] <= keys[2]
+
+
+def test_lines_are_conformed_before_they_are_reduced(spark, small, capsys):
+    latest_patient_rows = patients.latest_patient_rows(spark, small)
+    capsys.readouterr()
+    latest_patient_rows.explain()
+    assert "RLIKE" in capsys.readouterr().out.split("partial_max", 1)[1]
