@@ -6,10 +6,12 @@ code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.spec import LEVEL_ORDER
+from cohortline.spec import LEVEL_ORDER, Layout
 
 # An integer field: an optional sign and ASCII digits, once leading and
 # trailing U+0020 spaces are removed.  A final line break is not part of it.
@@ -21,9 +23,14 @@ def _col(c: str | Column) -> Column:
 
 
 def to_int(c: str | Column) -> Column:
-    """Text to 32-bit int; NULL unless it is a signed digit string in range."""
-    t = F.trim(_col(c))
-    return F.when(t.rlike(INTEGER_TEXT), t.try_cast("int"))
+    """Text to 32-bit int; NULL unless it is a signed digit string in range.
+
+    Most answers are a single digit, which needs no pattern.
+    """
+    c = _col(c).cast("string")
+    t = F.trim(c)
+    digit = (F.octet_length(c) == 1) & c.between("0", "9")
+    return F.when(digit, F.ascii(c) - F.lit(ord("0"))).when(t.rlike(INTEGER_TEXT), t.try_cast("int"))
 
 
 def cast_failed(c: str | Column) -> Column:
@@ -62,3 +69,29 @@ def conform_columns(layout_fields, source=None) -> list[Column]:
         src = F.col(f.name) if source is None else F.col(f"{source}.{f.name}")
         out.append((to_int(src) if f.is_integer else src).alias(f.name))
     return out
+
+
+def pack_lines(lines: DataFrame, layout: Layout, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and the conformed non-key values as one small struct ``packed``.
+
+    Made for lines that are sorted and shuffled in large numbers: integers take
+    a byte each in ``small``, and a line with one that does not fit a byte has
+    all of them in ``wide`` as well.  Structs are equal exactly when all values
+    are and sort like the values; :func:`packed_value` gives a value back.
+    """
+    texts = [f.name for f in layout.fields if not f.is_integer and not f.is_key]
+    ints = F.array(*[F.col(f.name).cast("string") for f in layout.fields if f.is_integer]).cast("array<string>")
+    staged = lines.select(*keep, *[F.col(c).alias(f"_text_{c}") for c in texts], F.transform(ints, to_int).alias("_ints"))
+    clip = lambda v: F.when(v > 127, 127).when(v < -128, -128).otherwise(v).cast("tinyint")
+    wide = F.when(F.exists("_ints", lambda v: (v > 127) | (v < -128)), F.col("_ints"))
+    return staged.select(*keep, F.struct(F.transform("_ints", clip).alias("small"), wide.alias("wide"), *[F.col(f"_text_{c}").alias(c) for c in texts]).alias("packed"))
+
+
+def packed_value(packed: str, layout: Layout, name: str) -> Column:
+    """The value of field ``name`` in a struct made by :func:`pack_lines`."""
+    ints = [f.name for f in layout.fields if f.is_integer]
+    if name not in ints:
+        return F.col(f"{packed}.{name}").alias(name)
+    at = F.lit(ints.index(name))
+    small, wide = F.get(f"{packed}.small", at).cast("int"), F.get(f"{packed}.wide", at)
+    return F.when(F.col(f"{packed}.wide").isNull(), small).otherwise(wide).alias(name)

@@ -3,8 +3,8 @@
 The survivor per key is picked with ``max(struct(order..., values...))``.  That
 is an ordinary combinable aggregate: every map task reduces its rows to one
 per key before the shuffle, so a placeholder key held by a third of all rows
-costs no more than any other key.  Lines are conformed before the reduction:
-integers take half the room of their text in every sort and shuffle.
+costs no more than any other key.  Lines are conformed and packed before the
+reduction: an answer then takes a byte instead of its text in every sort and shuffle.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.functions.conform import conform_columns, to_int
+from cohortline.functions.conform import pack_lines, packed_value, to_int
 from cohortline.spec import Layout
 
 # Landing order of lines: a later ingestion wins, then a later batch, then a later line.
@@ -51,9 +51,10 @@ def first_rows(rows: DataFrame, layout: Layout, provenance: Sequence[str] = LINE
 
 
 def _one_line(rows: DataFrame, layout: Layout, pick: Callable[[Column], Column], provenance: Sequence[str]) -> DataFrame:
-    lines = rows.where(F.col(layout.key).isNotNull()).select(*conform_columns(layout.fields), *LINE_ORDER)
-    reduced = lines.groupBy(layout.key).agg(pick(latest_struct(layout)).alias("_s"))
-    return reduced.select(*[F.col(f"_s.{c}").alias(c) for c in [*layout.names, *provenance]])
+    lines = pack_lines(rows.where(F.col(layout.key).isNotNull()), layout, [layout.key, *LINE_ORDER])
+    reduced = lines.groupBy(layout.key).agg(pick(F.struct(*LINE_ORDER, "packed")).alias("_s"))
+    values = [F.col(n) if n == layout.key else packed_value("_s.packed", layout, n) for n in layout.names]
+    return reduced.select(*values, *[F.col(f"_s.{c}").alias(c) for c in provenance])
 
 
 def rows_as_of(rows: DataFrame, as_of) -> DataFrame:
