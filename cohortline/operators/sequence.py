@@ -105,20 +105,22 @@ def ordered_neighbors(df: DataFrame, key: str, order: Sequence[str], carry: Sequ
         .withColumn("_lnext", F.lead("_val").over(w))
         .withColumn("_lpos", F.row_number().over(w))
     )
-    ordered_val = F.struct(*[F.col(o) for o in order], F.col("_val").alias("_val"))
-    slices = local.groupBy(key, "_slice").agg(
-        F.min(ordered_val).alias("_first"), F.max(ordered_val).alias("_last"), F.count(F.lit(1)).alias("_n")
-    )
-    ws = Window.partitionBy(key).orderBy("_slice")
-    seams = slices.select(
-        key, "_slice", "_n",
-        F.lag("_last").over(ws)["_val"].alias("_sprev"),
-        F.lead("_first").over(ws)["_val"].alias("_snext"),
-        F.coalesce(F.sum("_n").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-    )
-    j = local.join(seams, [key, "_slice"])
-    prev = F.when(F.col("_lpos") == 1, F.col("_sprev")).otherwise(F.col("_lprev"))
-    nxt = F.when(F.col("_lpos") == F.col("_n"), F.col("_snext")).otherwise(F.col("_lnext"))
-    pos = (F.col("_lpos") + F.col("_off")).cast("long")
-    out = j.withColumn(prev_col, prev).withColumn(next_col, nxt).withColumn(pos_col, pos)
-    return out.drop("_val", "_slice", "_lprev", "_lnext", "_lpos", "_n", "_sprev", "_snext", "_off")
+    off = F.lit(0)
+    if cuts:  # only keys that were cut have seams, a few thousand slices each at most
+        ordered_val = F.struct(*[F.col(o) for o in order], F.col("_val").alias("_val"))
+        cut = base.join(F.broadcast(cut_df.select(F.col("_ck").alias(key))), key, "left_semi")
+        slices = cut.groupBy(key, "_slice").agg(
+            F.min(ordered_val).alias("_first"), F.max(ordered_val).alias("_last"), F.count(F.lit(1)).alias("_n")
+        )
+        ws = Window.partitionBy(key).orderBy("_slice")
+        seams = slices.select(
+            key, "_slice",
+            F.lag("_last").over(ws)["_val"].alias("_sprev"),
+            F.lead("_first").over(ws)["_val"].alias("_snext"),
+            F.coalesce(F.sum("_n").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        )
+        local = local.join(F.broadcast(seams), [key, "_slice"], "left")
+        local = local.withColumns({"_lprev": F.coalesce("_lprev", "_sprev"), "_lnext": F.coalesce("_lnext", "_snext")})
+        off = F.coalesce("_off", F.lit(0))
+    out = local.withColumns({prev_col: F.col("_lprev"), next_col: F.col("_lnext"), pos_col: (F.col("_lpos") + off).cast("long")})
+    return out.drop("_val", "_slice", "_lprev", "_lnext", "_lpos", "_sprev", "_snext", "_off")
