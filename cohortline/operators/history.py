@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.functions.conform import canonical_level, level_rank, to_int
+from cohortline.functions.conform import canonical_level, level_rank, pack_lines, packed_value
 from cohortline.operators.current import LINE_ORDER
 from cohortline.operators.sequence import ordered_neighbors, slice_cuts
 from cohortline.session import checkpoint_root
@@ -17,11 +17,8 @@ from cohortline.spec import Layout
 def distinct_lines(rows: DataFrame, layout: Layout) -> DataFrame:
     """Lines with a key, exact copies counted once, values conformed, with their landing order."""
     key = layout.key
-    keyed = rows.where(F.col(key).isNotNull()).dropDuplicates(["batch_id", "line_no"])
-    cols = [F.col(c) for c in LINE_ORDER]
-    for f in layout.fields:
-        cols.append((to_int(f.name) if f.is_integer else F.col(f.name)).alias(f.name))
-    return keyed.select(*cols)
+    lines = pack_lines(rows.where(F.col(key).isNotNull()), layout, [*LINE_ORDER, key]).dropDuplicates(["batch_id", "line_no"])
+    return lines.select(*LINE_ORDER, *[F.col(key) if n == key else packed_value("packed", layout, n) for n in layout.names])
 
 
 def level_changes(rows: DataFrame, layout: Layout) -> DataFrame:
@@ -69,14 +66,6 @@ def answer_drift(lines: DataFrame, key: str, measures: Sequence[str]) -> DataFra
     )
 
 
-def _same_values(values: Sequence[str], prev: str = "prev") -> Column:
-    same = None
-    for v in values:
-        eq = F.col(f"{prev}.{v}").eqNullSafe(F.col(v))
-        same = eq if same is None else same & eq
-    return same
-
-
 def versions(lines: DataFrame, layout: Layout) -> DataFrame:
     """SCD2 history: one row per run of identical non-key values in a key's ordered lines.
 
@@ -138,10 +127,10 @@ def versions_from(lines: DataFrame, layout: Layout, seeded: bool = True) -> Data
     key = layout.key
     values = layout.non_key_names
     checkpoint_root(lines.sparkSession)
-    lines = lines.checkpoint()
+    lines = pack_lines(lines, layout, [key, *LINE_ORDER, "_base"]).checkpoint()
     cuts = slice_cuts(lines, key, LINE_ORDER[0])
-    n1 = ordered_neighbors(lines, key, LINE_ORDER, values, cuts=cuts)
-    starts = n1.where(F.col("prev").isNull() | ~_same_values(values)).select(key, *values, *LINE_ORDER, "_base")
+    n1 = ordered_neighbors(lines, key, LINE_ORDER, ["packed"], cuts=cuts)
+    starts = n1.where(F.col("prev").isNull() | (F.col("prev.packed") != F.col("packed"))).select(key, "packed", *LINE_ORDER, "_base")
     starts = starts.checkpoint()
     n2 = ordered_neighbors(starts, key, LINE_ORDER, ["ingested_at"], cuts=cuts)
     if seeded:
@@ -151,7 +140,7 @@ def versions_from(lines: DataFrame, layout: Layout, seeded: bool = True) -> Data
     else:
         version = F.col("pos").cast("int")
     return n2.select(
-        key, *values, version.alias("version"),
+        key, *[packed_value("packed", layout, v) for v in values], version.alias("version"),
         F.col("ingested_at").alias("valid_from"),
         F.col("next.ingested_at").alias("valid_to"),
         F.col("next").isNull().alias("is_current"),
