@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.functions.conform import to_int
+from cohortline.functions.conform import pack_lines, packed_value
 from cohortline.operators.clean import require_keys, select_features
 from cohortline.operators.current import LINE_ORDER
 from cohortline.sources.parquet import read_stage, write_stage
@@ -22,22 +22,15 @@ def clean_records(records: DataFrame, layout: Layout, order: Sequence[str] = LIN
 
     Keys compare exactly (no trimming or case folding).  The survivor is the
     greatest row by the ``order`` columns that the records have (for landed
-    lines: latest ingestion, batch, line), then by the raw values, so reruns
-    pick the same row.  The pick is a combinable ``max`` aggregate, reduced per
-    map task before the shuffle.  Integer fields conform after the reduction.
+    lines: latest ingestion, batch, line), then by the conformed values, so
+    reruns pick the same row.  The pick is a combinable ``max`` aggregate, reduced per
+    map task before the shuffle.  Lines are conformed and packed before it.
     """
     key = layout.key
     order = [c for c in order if c in records.columns]
-    values = [n for n in layout.names if n != key]
-    survivor = F.max(F.struct(*[F.col(c) for c in order], *[F.col(v) for v in values])).alias("_s")
-    reduced = require_keys(records, [key]).groupBy(key).agg(survivor)
-    cols = [F.col(key)]
-    for f in layout.fields:
-        if f.is_key:
-            continue
-        c = F.col(f"_s.{f.name}")
-        cols.append((to_int(c) if f.is_integer else c).alias(f.name))
-    return reduced.select(*cols)
+    lines = pack_lines(require_keys(records, [key]), layout, [key, *order])
+    reduced = lines.groupBy(key).agg(F.max(F.struct(*order, "packed")).alias("_s"))
+    return reduced.select(*[F.col(key) if n == key else packed_value("_s.packed", layout, n) for n in layout.names])
 
 
 def clean_stage(records: DataFrame, layout: Layout, root: str, order: Sequence[str] = LINE_ORDER) -> str:
