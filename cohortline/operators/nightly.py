@@ -2,22 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortline.functions.conform import to_int
+from cohortline.functions.conform import pack_lines
 from cohortline.operators.current import LINE_ORDER, latest_struct
 from cohortline.spec import Layout
 
 
-def same_answers(a: str, b: str, layout: Layout) -> Column:
-    """Whether two raw lines agree in every conformed value but the key; NULL equals NULL."""
-    value = lambda line, f: to_int(f"{line}.{f.name}") if f.is_integer else F.col(f"{line}.{f.name}")
-    return reduce(Column.__and__, [value(a, f).eqNullSafe(value(b, f)) for f in layout.fields if not f.is_key])
-
-
 def changes_by_run(before: DataFrame, lines: DataFrame, layout: Layout) -> DataFrame:
     """Keys that each run inserts into, or updates in, the table that ``before`` holds.
 
@@ -27,14 +19,15 @@ def changes_by_run(before: DataFrame, lines: DataFrame, layout: Layout) -> DataF
     has.  Returns ``run_date``, ``inserted_patients`` and ``updated_patients``,
     without runs that bring no key.
     """
-    key, line = layout.key, latest_struct(layout)
-    per_run = lines.where(F.col(key).isNotNull()).groupBy(key, "run_date").agg(F.max(line).alias("line"))
-    known = before.select(key, F.lit(None).cast("date").alias("run_date"), line.alias("line"))
+    key, line = layout.key, F.struct(*LINE_ORDER, "packed").alias("line")
+    fresh = pack_lines(lines.where(F.col(key).isNotNull()), layout, [key, "run_date", *LINE_ORDER])
+    per_run = fresh.groupBy(key, "run_date").agg(F.max(line).alias("line"))
+    known = pack_lines(before, layout, [key, *LINE_ORDER]).select(key, F.lit(None).cast("date").alias("run_date"), line)
     runs = Window.partitionBy(key).orderBy(F.col("run_date").asc_nulls_first())
     steps = per_run.unionByName(known).withColumn("now", F.max("line").over(runs.rowsBetween(Window.unboundedPreceding, 0)))
     steps = steps.withColumn("earlier", F.lag("now").over(runs)).where("run_date IS NOT NULL")
     new = F.col("earlier").isNull()
-    return steps.groupBy("run_date").agg(F.count_if(new).alias("inserted_patients"), F.count_if(~new & ~same_answers("earlier", "now", layout)).alias("updated_patients"))
+    return steps.groupBy("run_date").agg(F.count_if(new).alias("inserted_patients"), F.count_if(~new & (F.col("earlier.packed") != F.col("now.packed"))).alias("updated_patients"))
 
 
 def latest_lines(before: DataFrame, lines: DataFrame, layout: Layout) -> DataFrame:
