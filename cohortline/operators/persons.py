@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.functions.conform import canonical_level, to_int
+from cohortline.functions.conform import canonical_level, level_rank, to_int
 from cohortline.operators.current import LINE_ORDER
 from cohortline.operators.identity import normalize_key, normalize_key_text
-from cohortline.spec import Field, Layout
+from cohortline.spec import LEVEL_ORDER, Field, Layout
 
 #: Keys that site software enters where the patient is not known.
 PLACEHOLDERS = ("P1", "-", "NULL", "N/A")
@@ -18,12 +18,13 @@ _RANGES = {"age": (0, 120), "gender": (1, 2)}
 _SCORES = (1, 8)
 
 
-def usable_answer(field: Field) -> Column:
-    """The conformed answer, or NULL where it is outside its scale; a level comes in its canonical spelling."""
-    if not field.is_integer:
-        return canonical_level(field.name, unknown=None)
-    value = to_int(field.name)
-    return F.when(value.between(*_RANGES.get(field.name, _SCORES)), value)
+def usable_answers(layout: Layout) -> Column:
+    """A byte per answer in layout order, NULL where it is outside its scale; a level counts by its rank."""
+    fields = [f for f in layout.fields if not f.is_key]
+    level = lambda f: level_rank(canonical_level(f.name, unknown=None)).cast("string")
+    texts = F.array(*[F.col(f.name).cast("string") if f.is_integer else level(f) for f in fields])
+    scales = F.array(*[F.struct(*map(F.lit, _RANGES.get(f.name, _SCORES))) for f in fields])
+    return F.zip_with(F.transform(texts, to_int), scales, lambda v, s: F.when(v.between(s["col1"], s["col2"]), v.cast("tinyint")))
 
 
 def unify_persons(rows: DataFrame, layout: Layout, placeholders: Sequence[str] = PLACEHOLDERS) -> DataFrame:
@@ -31,23 +32,32 @@ def unify_persons(rows: DataFrame, layout: Layout, placeholders: Sequence[str] =
 
     Lines are reduced per raw key first, so a key with very many lines reaches
     its reducer as one row per map task, and keys are normalized once each.
+    Most lines have only usable answers; of these the latest stays as a whole
+    (``_whole``), and only answers of other lines are carried one by one.
     NULL keys, keys with nothing left once normalized and ``placeholders`` stand
     for nobody.  Columns: ``person_key``, ``key_forms`` (distinct raw keys),
     ``last_seen_at`` and the answers in layout order, NULL where none was usable.
     """
     answers = [f for f in layout.fields if not f.is_key]
-    latest = []
-    for f in answers:
-        value = usable_answer(f)
-        latest.append(F.max(F.when(value.isNotNull(), F.struct(*LINE_ORDER, value.alias("value")))).alias(f.name))
-    keyed = rows.where(F.col(layout.key).isNotNull())
-    per_key = keyed.groupBy(layout.key).agg(F.max("ingested_at").alias("last_seen_at"), *latest)
+    lines = rows.where(F.col(layout.key).isNotNull()).select(layout.key, *LINE_ORDER, usable_answers(layout).alias("_usable"))
+    lines = lines.withColumn("_gaps", F.exists("_usable", lambda v: v.isNull()))
+    latest = [F.max(F.when(~F.col("_gaps"), F.struct(*LINE_ORDER, "_usable"))).alias("_whole")]
+    for i, f in enumerate(answers):
+        value = F.get("_usable", F.lit(i))
+        latest.append(F.max(F.when(F.col("_gaps") & value.isNotNull(), F.struct(*LINE_ORDER, value.alias("value")))).alias(f.name))
+    per_key = lines.groupBy(layout.key).agg(F.max("ingested_at").alias("last_seen_at"), *latest)
     nobody = ["", *map(normalize_key_text, placeholders)]
     named = per_key.withColumn("person_key", normalize_key(layout.key)).where(~F.col("person_key").isin(nobody))
     persons = named.groupBy("person_key").agg(
-        F.count("*").alias("key_forms"), F.max("last_seen_at").alias("last_seen_at"), *[F.max(f.name).alias(f.name) for f in answers]
+        F.count("*").alias("key_forms"), *[F.max(c).alias(c) for c in ("last_seen_at", "_whole", *[f.name for f in answers])]
     )
-    return persons.select("person_key", "key_forms", "last_seen_at", *[F.col(f"{f.name}.value").alias(f.name) for f in answers])
+
+    def answer(i: int, f: Field) -> Column:
+        whole = F.struct(*[F.col(f"_whole.{c}") for c in LINE_ORDER], F.get("_whole._usable", F.lit(i)).alias("value"))
+        value = F.greatest(F.when(F.col("_whole").isNotNull(), whole), F.col(f.name))["value"].cast("int")
+        return (value if f.is_integer else F.get(F.array(*map(F.lit, LEVEL_ORDER)), value - 1)).alias(f.name)
+
+    return persons.select("person_key", "key_forms", "last_seen_at", *[answer(i, f) for i, f in enumerate(answers)])
 
 
 def erasure_report(rows: DataFrame, requests: DataFrame, key: str, placeholders: Sequence[str] = PLACEHOLDERS) -> DataFrame:

@@ -96,3 +96,19 @@ def test_without_archives_only_landed_patients_remain(spark, small, tmp_path):
     got = persons.archive_backfill(spark, str(tmp_path))
     assert spark_rows(got.select(*t.layout.names)) == spark_rows(patients.latest_patient_rows(spark, small).select(*t.layout.names))
     assert got.where(F.col("source") != "landed").count() == 0
+
+
+def test_answers_take_a_byte_and_gaps_keep_earlier_ones(spark):
+    import datetime as dt
+
+    from cohortline.operators.persons import unify_persons, usable_answers
+
+    # lines made up for the test, all of one person: every answer usable, then two gaps, then a gap under another spelling
+    lines = []
+    for n, (key, score, gaps) in enumerate([("K7", "1", {}), ("K7", "2", {"age": "-1", "level": "?"}), (" k07", "1", {"level": None, "smoking": "9"})]):
+        values = {f.name: score if f.is_integer else "high " for f in PATIENT_LAYOUT.fields} | {PATIENT_LAYOUT.key: key} | gaps
+        lines.append((1, n, dt.datetime(2026, 1, 1 + n), *[values[c] for c in PATIENT_LAYOUT.names]))
+    rows = spark.createDataFrame(lines, "batch_id long, line_no int, ingested_at timestamp, " + ", ".join(f"{c} string" for c in PATIENT_LAYOUT.names))
+    assert rows.select(usable_answers(PATIENT_LAYOUT).alias("a")).dtypes == [("a", "array<tinyint>")]
+    (person,) = unify_persons(rows, PATIENT_LAYOUT).collect()
+    assert (person.person_key, person.key_forms, person.age, person.smoking, person.obesity, person.level) == ("K7", 2, 1, 2, 1, "High")
