@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortline.session import checkpoint_root
+from cohortline.session import checkpoint_root, fresh_dir
 from cohortline.spec import Layout
 
 _DIGIT_RUN = re.compile(r"[0-9]+")
@@ -119,29 +121,23 @@ def connected_components(members: DataFrame, node: str = "node", group: str = "g
     return labels.select(F.col("n").alias(node), "label")
 
 
-def identity_components(rows: DataFrame, current: DataFrame, layout: Layout) -> DataFrame:
+def identity_components(current: DataFrame, layout: Layout) -> DataFrame:
     """(key, component_id, component_size) for keys linked to at least one other key.
 
-    Links: equal non-empty normalized keys, or equal complete current profiles.
+    ``current`` has one row per key.  Links: equal non-empty normalized keys, or
+    equal complete current profiles.  What may link keys is written once, as
+    short texts, and read to count the groups and again to take those of two or more.
     """
-    key = layout.key
-    distinct_keys = rows.where(F.col(key).isNotNull()).select(key).distinct()
-    by_norm = distinct_keys.withColumn("_nk", normalize_key(F.col(key))).where(F.col("_nk") != "")
-    norm_groups = by_norm.groupBy("_nk").agg(F.count(F.lit(1)).alias("_s")).where(F.col("_s") >= 2)
-    norm_members = by_norm.join(norm_groups, "_nk", "left_semi").select(
-        F.col(key).alias("node"), F.concat(F.lit("n:"), F.col("_nk")).alias("group")
-    )
-    prof = profile_columns(layout)
-    complete = None
-    for c in prof:
-        cond = F.col(c).isNotNull()
-        complete = cond if complete is None else complete & cond
-    with_prof = current.where(complete).select(key, F.to_json(F.struct(*prof)).alias("_p"))
-    prof_groups = with_prof.groupBy("_p").agg(F.count(F.lit(1)).alias("_s")).where(F.col("_s") >= 2)
-    prof_members = with_prof.join(prof_groups, "_p", "left_semi").select(
-        F.col(key).alias("node"), F.concat(F.lit("p:"), F.col("_p")).alias("group")
-    )
-    labels = connected_components(norm_members.unionByName(prof_members))
+    spark, key, prof = current.sparkSession, layout.key, profile_columns(layout)
+    profile = F.to_json(F.array(*[F.col(c).cast("string") for c in prof]))
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in prof])
+    found = current.select(F.col(key).alias("node"), F.when(complete, profile).alias("_p")).withColumn("_nk", normalize_key("node"))
+    groups = F.array_compact(F.array(F.when(F.col("_nk") != "", F.concat(F.lit("n:"), "_nk")), F.concat(F.lit("p:"), "_p")))
+    folder = fresh_dir(spark, "identity")
+    found.select("node", F.explode(groups).alias("group")).write.parquet(folder)
+    members = spark.read.parquet(folder)
+    shared = members.groupBy("group").count().where("count >= 2")
+    labels = connected_components(members.join(shared, "group", "left_semi"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").where(F.col("component_size") >= 2).select(
         F.col("node").alias(key), F.col("label").alias("component_id"), "component_size"

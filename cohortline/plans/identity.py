@@ -109,7 +109,7 @@ def suspected_duplicate_patients(spark: SparkSession, tables_dir: str) -> DataFr
 def duplicate_patient_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected components of keys linked by normalized key or identical current profile."""
     t = SurveyTables(spark, tables_dir)
-    return identity.identity_components(t.rows, latest_rows(t.rows, t.layout), t.layout)
+    return identity.identity_components(latest_rows(t.rows, t.layout), t.layout)
 
 
 def level_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -153,3 +153,23 @@ def test_long_chain_settles_in_few_rounds(spark):
     )
     got = identity.connected_components(members).collect()
     assert len(got) == n and {r.label for r in got} == {"n0000"}
+
+
+def test_components_read_current_patients_once(spark):
+    from cohortline.spec import PATIENT_LAYOUT as layout
+
+    # answers made up for the test: a and b share a profile, P7 and p07 a normalized key, c stands alone
+    ages = {"a": 30, "b": 30, "P7": 40, "p07": 41, "c": 50}
+    schema = ", ".join(f"{f.name} {'int' if f.is_integer else 'string'}" for f in layout.fields)
+    answers = lambda key, age: tuple({layout.key: key, "age": age, "level": "Low"}.get(c, 2) for c in layout.names)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    current = spark.createDataFrame([answers(*a) for a in ages.items()], schema).mapInPandas(counted, schema)
+    got = {tuple(r) for r in identity.identity_components(current, layout).collect()}
+    assert got == {("a", "a", 2), ("b", "a", 2), ("P7", "P7", 2), ("p07", "P7", 2)}
+    assert read.value == len(ages)
