@@ -73,14 +73,13 @@ def read_survey_csv(spark: SparkSession, path: str, layout: Layout, provenance:
         .select(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("record_no"), F.array(*columns).alias("fields"))
     )
 
-    def field(at: str):
-        value = F.get("fields", F.col(f"at.{at}") - 1)
-        return F.when(value != "", value)
-
-    out = [field("_index").alias("export_index")] + [field(f.name).alias(f.name) for f in layout.fields]
-    if provenance:
-        out = [F.col("file").alias("source_file"), "record_no"] + out
-    return raw.join(headers, "file").select(*out)
+    out = ["export_index", *layout.names]
+    at = F.array(*[F.col(f"at.{c}") for c in ["_index", *layout.names]])
+    value = lambda i: F.nullif(F.get("fields", i - 1), F.lit(""))
+    # One expression for all fields: written out field by field, the generated code is too long for the JVM to compile.
+    bound = raw.join(headers.select("file", at.alias("at")), "file").withColumn("values", F.transform("at", value))
+    source = [F.col("file").alias("source_file"), "record_no"] if provenance else []
+    return bound.select(*source, *[F.get("values", F.lit(i)).alias(c) for i, c in enumerate(out)])
 
 
 def read_csv_inferred(spark: SparkSession, path: str, rename: Mapping[str, str] | None = None,

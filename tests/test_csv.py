@@ -85,3 +85,9 @@ def test_plan_has_no_window(spark, tmp_path, capsys):
     read_survey_csv(spark, str(tmp_path / "in"), PATIENT_LAYOUT, provenance=True).explain()
     plan = capsys.readouterr().out
     assert "Scan csv" in plan and "Window" not in plan
+
+
+def test_fields_are_bound_once(spark, tmp_path, capsys):
+    _write(tmp_path / "in" / "a.csv", RAW, [_values("P1")])
+    read_survey_csv(spark, str(tmp_path / "in"), PATIENT_LAYOUT).explain()
+    assert capsys.readouterr().out.count("transform(") == 1
