@@ -77,9 +77,11 @@ def read_survey_csv(spark: SparkSession, path: str, layout: Layout, provenance:
     at = F.array(*[F.col(f"at.{c}") for c in ["_index", *layout.names]])
     value = lambda i: F.nullif(F.get("fields", i - 1), F.lit(""))
     # One expression for all fields: written out field by field, the generated code is too long for the JVM to compile.
+    # Keys stand apart, so that a filter on them does not bind the other fields a second time.
     bound = raw.join(headers.select("file", at.alias("at")), "file").withColumn("values", F.transform("at", value))
     source = [F.col("file").alias("source_file"), "record_no"] if provenance else []
-    return bound.select(*source, *[F.get("values", F.lit(i)).alias(c) for i, c in enumerate(out)])
+    field = lambda i, c: value(F.get("at", F.lit(i))) if c == layout.key else F.get("values", F.lit(i))
+    return bound.select(*source, *[field(i, c).alias(c) for i, c in enumerate(out)])
 
 
 def read_csv_inferred(spark: SparkSession, path: str, rename: Mapping[str, str] | None = None,

@@ -91,3 +91,9 @@ def test_fields_are_bound_once(spark, tmp_path, capsys):
     _write(tmp_path / "in" / "a.csv", RAW, [_values("P1")])
     read_survey_csv(spark, str(tmp_path / "in"), PATIENT_LAYOUT).explain()
     assert capsys.readouterr().out.count("transform(") == 1
+
+
+def test_filter_on_keys_binds_no_other_field_again(spark, tmp_path, capsys):
+    _write(tmp_path / "in" / "a.csv", RAW, [_values("P1")])
+    read_survey_csv(spark, str(tmp_path / "in"), PATIENT_LAYOUT).where("patient_id IS NOT NULL").explain()
+    assert capsys.readouterr().out.count("transform(") == 1
