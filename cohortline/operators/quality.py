@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cohortline.functions.conform import declared_length, to_int
 from cohortline.functions.time import utc_date
 from cohortline.operators.constraints import rule_flags, rule_reasons
+from cohortline.sources.parquet import open_writers
 from cohortline.spec import Layout
 
 LINE = ["batch_id", "line_no"]
@@ -29,12 +30,14 @@ def split_quarantine(rows: DataFrame, layout: Layout, path: str) -> tuple[str, s
     """Write accepted and quarantined rows in one pass, as ``route=accepted|quarantine``.
 
     Every input row lands in exactly one part, with all raw fields; quarantined
-    rows also carry their reasons.  Returns the two folders.
+    rows also carry their reasons.  Each task keeps a file of both parts open, so
+    lines are not sorted by part first.  Returns the two folders.
     """
     routed = with_reasons(rows, layout).withColumn(
         "route", F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("accepted"))
     )
-    routed.write.mode("overwrite").partitionBy("route").parquet(path)
+    with open_writers(rows.sparkSession, 2):
+        routed.write.mode("overwrite").partitionBy("route").parquet(path)
     return f"{path}/route=accepted", f"{path}/route=quarantine"
 
 

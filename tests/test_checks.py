@@ -38,6 +38,22 @@ def test_quarantine_split_is_whole(spark, odd):
     assert set(spark.read.parquet(bad).columns) >= set(t.rows.columns)
 
 
+def test_quarantine_split_writes_without_a_sort(spark, tmp_path, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    from cohortline.operators.quality import split_quarantine
+    from cohortline.spec import PATIENT_LAYOUT
+
+    limit, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: seen.append(int(spark.conf.get(limit))) or write(self, path))
+    before = spark.conf.get(limit, None)
+    rows = [tuple(level if n == "level" else "1" for n in PATIENT_LAYOUT.names) for level in ("Low", "odd", "High")]
+    parts = split_quarantine(spark.createDataFrame(rows, PATIENT_LAYOUT.text_schema()).coalesce(1), PATIENT_LAYOUT, str(tmp_path / "split"))
+    assert [spark.read.parquet(p).count() for p in parts] == [2, 1]
+    assert len(seen) == 1 and seen[0] > len(parts)  # at the limit itself, Spark sorts
+    assert spark.conf.get(limit, None) == before
+
+
 def test_rules_on_edge_rows(spark):
     from cohortline.operators.constraints import rule_reasons
     from cohortline.spec import PATIENT_LAYOUT
