@@ -27,6 +27,16 @@ SELECT * EXCLUDE (n) FROM (SELECT *, count(*) OVER (PARTITION BY age_band, gende
 """
 
 
+def with_region(patients: DataFrame, batches: DataFrame, sites: DataFrame) -> DataFrame:
+    """Add the ``site_code`` and ``region`` of the batch that each patient's line came in.
+
+    The two small tables are joined one after the other: Spark overrates the size
+    of both together and would shuffle all patients to meet them.
+    """
+    placed = patients.join(batches.select("batch_id", "site_code"), "batch_id", "left")
+    return placed.join(sites.select("site_code", "region"), "site_code", "left")
+
+
 def research_release(spark: SparkSession, tables_dir: str, k: int = SMALLEST_GROUP) -> DataFrame:
     """Answers of current patients who share age band, gender and region with at least ``k`` patients, themselves included.
 
@@ -34,8 +44,7 @@ def research_release(spark: SparkSession, tables_dir: str, k: int = SMALLEST_GRO
     says nothing about whose they are, and returned as written.
     """
     t = SurveyTables(spark, tables_dir)
-    sites = t.batches.select("batch_id", "site_code").join(t.sites.select("site_code", "region"), "site_code", "left")
-    answers = latest_rows(t.rows, t.layout).join(sites, "batch_id", "left").select(
+    answers = with_region(latest_rows(t.rows, t.layout), t.batches, t.sites).select(
         binned("age", 10).alias("age_band"), "gender", "region", *_SCORES, canonical_level("level").alias("level")
     )
     current, out = t.run_dir("research"), t.output_dir("research_release")

@@ -45,6 +45,16 @@ def test_withdrawing_again_or_in_steps_ends_in_the_same_table(spark, small, tmp_
     assert tables[0] == tables[1] and len(tables[0]) == left
 
 
+def test_regions_reach_patients_without_a_shuffle(spark, capsys):
+    patients = spark.range(10**8).withColumnRenamed("id", "batch_id")
+    batches = spark.range(20_000).selectExpr("id AS batch_id", "concat('S', id % 1000) AS site_code")
+    sites = spark.range(1_000).selectExpr("concat('S', id) AS site_code", "concat('R', id % 7) AS region")
+    placed = research.with_region(patients, batches, sites)
+    placed.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert placed.where("batch_id = 1008").select("site_code", "region").collect() == [("S8", "R1")]
+
+
 def test_small_groups_are_held_back(spark):
     rows = [("a", None)] * 3 + [("a", 1)] * 2 + [(None, None)] * 4
     got = large_groups(spark.createDataFrame(rows, "x string, y int"), ["x", "y"], 3).collect()
