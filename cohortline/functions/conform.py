Shuffle packed lines, and only once per step, in incremental_upsert

Symptom: incremental_upsert shuffled the landed lines twice as text and the merged rows once at full width, about ten times the size of its input.
Evidence: Over 3.5 million lines it wrote 851 MB of shuffle data for 0.08 GB of input. The first 293 MB only served to join each line with the epoch of its batch, because Spark did not know how small that list is.
Fix: The epochs are given as an Arrow table, whose size Spark knows, so it broadcasts them while they are below its limit and shuffles otherwise. Lines are packed before they are shuffled and sorted, both for the merge and when the current table is read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2414 -> 1697 s, shuffle 8.94 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.90 GB, longest task 40 -> 31 s, peak JVM execution memory of a task 470 -> 738 MB; at 6 GB of input CPU 11784 -> 7913 s, shuffle 53.41 -> 18.67 GB, spill 0.00 -> 0.00 GB, read 17.40 -> 17.40 GB, longest task 77 -> 36 s, peak JVM execution memory of a task 805 -> 671 MB; with hot keys, at 1 GB of input CPU 2127 -> 1746 s, shuffle 8.94 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.90 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 470 -> 738 MB.

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortline.spec import LEVEL_ORDER, Layout
 
@@ -78,10 +79,15 @@ def pack_lines(lines: DataFrame, layout: Layout, keep: Sequence[str]) -> DataFra
     a byte each in ``small``, and a line with one that does not fit a byte has
     all of them in ``wide`` as well.  Structs are equal exactly when all values
     are and sort like the values; :func:`packed_value` gives a value back.
+    ``lines`` may hold landed text or values that were conformed before.
     """
     texts = [f.name for f in layout.fields if not f.is_integer and not f.is_key]
-    ints = F.array(*[F.col(f.name).cast("string") for f in layout.fields if f.is_integer]).cast("array<string>")
-    staged = lines.select(*keep, *[F.col(c).alias(f"_text_{c}") for c in texts], F.transform(ints, to_int).alias("_ints"))
+    names = [f.name for f in layout.fields if f.is_integer]
+    if all(lines.schema[n].dataType == T.IntegerType() for n in names):
+        ints = F.array(*names).cast("array<int>")
+    else:
+        ints = F.transform(F.array(*[F.col(n).cast("string") for n in names]).cast("array<string>"), to_int)
+    staged = lines.select(*keep, *[F.col(c).alias(f"_text_{c}") for c in texts], ints.alias("_ints"))
     clip = lambda v: F.when(v > 127, 127).when(v < -128, -128).otherwise(v).cast("tinyint")
     wide = F.when(F.exists("_ints", lambda v: (v > 127) | (v < -128)), F.col("_ints"))
     return staged.select(*keep, F.struct(F.transform("_ints", clip).alias("small"), wide.alias("wide"), *[F.col(f"_text_{c}").alias(c) for c in texts]).alias("packed"))

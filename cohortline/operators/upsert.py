@@ -15,11 +15,12 @@ older one, and values that its old lines brought give way to those before them.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortline.functions.conform import to_int
+from cohortline.functions.conform import pack_lines, packed_value
 from cohortline.operators.current import LINE_ORDER
 from cohortline.spec import Layout
 from cohortline.streaming import changes
@@ -69,19 +70,29 @@ def pending_batches(rows: DataFrame, batches: DataFrame, target: str) -> DataFra
     return states.where(~same).join(known, "batch_id", "left").select("batch_id", "lines", "checksum", "received_at")
 
 
-def _latest(rows: DataFrame, keys: list[str], layout: Layout, others: list[str]) -> DataFrame:
-    """The latest line per ``keys`` and the earliest sighting among all of them."""
-    kept = [n for n in [*layout.names, *LINE_ORDER, *others] if n not in keys]
-    order = [*LINE_ORDER, *[c for c in kept if c not in LINE_ORDER]]
-    reduced = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_m"), F.min("first_seen_at").alias("first_seen_at"))
-    return reduced.select(*keys, *[F.col(f"_m.{c}").alias(c) for c in kept], "first_seen_at")
+def _lines_to_merge(rows: DataFrame, epochs: dict[int, int]) -> DataFrame:
+    """The lines of the batches in ``epochs``, with the epoch of their batch.
+
+    Spark knows the size of an Arrow table, so it shuffles the lines for this
+    join only when there are too many batches to broadcast.
+    """
+    merges = pa.table({"batch_id": pa.array(epochs.keys(), pa.int64()), "epoch": pa.array(epochs.values(), pa.int64())})
+    return rows.withColumn("batch_id", F.col("batch_id").cast("long")).join(rows.sparkSession.createDataFrame(merges), "batch_id")
+
+
+def _latest(lines: DataFrame, keys: list[str], layout: Layout, seen: str) -> DataFrame:
+    """The latest of the packed ``lines`` per ``keys``, unpacked, and the earliest time in ``seen`` among all of them."""
+    order = [c for c in LINE_ORDER if c not in keys]
+    reduced = lines.groupBy(*keys).agg(F.max(F.struct(*order, "packed")).alias("_m"), F.min(seen).alias("first_seen_at"))
+    values = [packed_value("_m.packed", layout, n) for n in layout.non_key_names]
+    return reduced.select(*keys, *values, *[F.col(f"_m.{c}").alias(c) for c in order], "first_seen_at")
 
 
 def _batch_changes(lines: DataFrame, layout: Layout) -> DataFrame:
-    """The latest conformed line of each key in each batch."""
-    fields = [(to_int(f.name) if f.is_integer else F.col(f.name)).alias(f.name) for f in layout.fields]
-    conformed = lines.where(F.col(layout.key).isNotNull()).select(*fields, "batch_id", "epoch", "line_no", "ingested_at", F.col("ingested_at").alias("first_seen_at"))
-    return _latest(conformed, [layout.key, "batch_id", "epoch"], layout, []).select(*table_schema(layout).names)
+    """The latest conformed line of each key in each batch; lines are packed before they move to the task of their batch."""
+    keys = [layout.key, "batch_id", "epoch"]
+    packed = pack_lines(lines.where(F.col(layout.key).isNotNull()), layout, [*keys, "line_no", "ingested_at"])
+    return _latest(packed.repartition("batch_id", "epoch"), keys, layout, "ingested_at").select(*table_schema(layout).names)
 
 
 def upsert_batches(rows: DataFrame, batches: DataFrame, layout: Layout, target: str,
@@ -98,9 +109,7 @@ def upsert_batches(rows: DataFrame, batches: DataFrame, layout: Layout, target:
     groups = [todo[i:i + batches_per_commit] for i in range(0, len(todo), batches_per_commit)][:limit_commits]
     if groups:
         entries = [(b.batch_id, epoch, b.lines, b.checksum) for epoch, group in enumerate(groups, changes.last_epoch(spark, target) + 1) for b in group]
-        epochs = spark.createDataFrame([e[:2] for e in entries], "batch_id long, epoch long")
-        lines = rows.withColumn("batch_id", F.col("batch_id").cast("long")).join(epochs, "batch_id").repartition("batch_id", "epoch")
-        staged = changes.stage_changes(_batch_changes(lines, layout), target)
+        staged = changes.stage_changes(_batch_changes(_lines_to_merge(rows, {e[0]: e[1] for e in entries}), layout), target)
         step = _COMMITS_PER_ENTRY * batches_per_commit
         for part in (entries[i:i + step] for i in range(0, len(entries), step)):
             changes.commit_staged(spark, target, staged, sorted({e[1] for e in part}))
@@ -123,6 +132,7 @@ def compact_table(spark: SparkSession, target: str, layout: Layout) -> None:
 
 def current_table(spark: SparkSession, target: str, layout: Layout) -> DataFrame:
     """The merged table with its provenance: source_batch_id, updated_at and first_seen_at."""
-    t = _latest(_merged_rows(spark, target, layout), [layout.key], layout, [])
+    lines = pack_lines(_merged_rows(spark, target, layout), layout, [layout.key, *LINE_ORDER, "first_seen_at"])
+    t = _latest(lines, [layout.key], layout, "first_seen_at")
     return t.select(*layout.names, F.col("batch_id").alias("source_batch_id"),
                     F.col("ingested_at").alias("updated_at"), "first_seen_at")

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from cohortline.functions.conform import pack_lines, packed_value
+from cohortline.functions.conform import conform_columns, pack_lines, packed_value
 from cohortline.operators.current import latest_rows
 from cohortline.operators.sequence import ordered_neighbors
 from cohortline.spec import PATIENT_LAYOUT as LAYOUT
@@ -37,6 +37,13 @@ def test_only_lines_with_wide_integers_keep_them_at_full_width(spark):
     assert packed.select(packed_value("packed", LAYOUT, "age")).schema["age"].dataType.simpleString() == "int"
 
 
+def test_conformed_values_are_packed_like_their_text(spark):
+    lines, _ = _lines(spark)
+    conformed = lines.select("line_no", *conform_columns(LAYOUT.fields))
+    packed = [{r.line_no: r.packed for r in pack_lines(x, LAYOUT, ["line_no"]).collect()} for x in (lines, conformed)]
+    assert packed[0] == packed[1]
+
+
 def test_keys_in_one_slice_are_shuffled_once(spark):
     lines, _ = _lines(spark)
     neighbours = ordered_neighbors(lines, LAYOUT.key, ["ingested_at", "batch_id", "line_no"], ["level"], cuts=[])

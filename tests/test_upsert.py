@@ -1,6 +1,8 @@
+import pytest
 from pyspark.sql import functions as F
 
 from cohortline.operators import upsert
+from cohortline.operators.current import latest_rows
 from cohortline.plans import patients
 from cohortline.plans.tables import SurveyTables
 from cohortline.streaming import changes
@@ -11,8 +13,30 @@ def _rows(df):
     return sorted(map(str, df.collect()))
 
 
-def test_incremental_upsert_matches_sql(spark, small):
-    assert_same(patients.incremental_upsert(spark, small), duck(small), patients.INCREMENTAL_UPSERT_SQL)
+@pytest.mark.parametrize("fixture", ["small", "odd"])
+def test_incremental_upsert_matches_sql(spark, request, fixture):
+    tables = request.getfixturevalue(fixture)
+    assert_same(patients.incremental_upsert(spark, tables), duck(tables), patients.INCREMENTAL_UPSERT_SQL)
+
+
+def test_lines_are_not_shuffled_to_find_their_merge(spark, small):
+    lines = upsert._lines_to_merge(SurveyTables(spark, small).rows, {1: 7, 3: 8})
+    assert "Exchange hashpartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in lines.select("batch_id", "epoch").distinct().collect()} == {(1, 7), (3, 8)}
+
+
+def test_odd_answers_and_repeated_lines_are_merged(spark, small, tmp_path):
+    t = SurveyTables(spark, small)
+    # Lines made up for the test: answers beyond a byte or no integers, a missing key, and every line twice.
+    rows = t.rows.where("batch_id <= 3").withColumns({
+        "age": F.when(F.col("line_no") % 3 == 0, F.lit("300")).otherwise(F.col("age")),
+        "snoring": F.when(F.col("line_no") % 4 == 0, F.lit("n/a")).otherwise(F.col("snoring")),
+        "patient_id": F.when(F.col("line_no") % 5 > 0, F.col("patient_id")),
+    })
+    got = upsert.upsert_batches(rows.unionByName(rows), t.batches, t.layout, str(tmp_path / "target"))
+    want = latest_rows(rows, t.layout).select(*t.layout.names, "batch_id", "ingested_at")
+    assert got.where("age = 300").count() > 0 and got.where("snoring IS NULL").count() > 0
+    assert _rows(got.select(*t.layout.names, F.col("source_batch_id").alias("batch_id"), F.col("updated_at").alias("ingested_at"))) == _rows(want)
 
 
 def test_restart_resumes_and_each_commit_writes_its_batch_only(spark, small, tmp_path):
