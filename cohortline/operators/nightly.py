Reduce the lines of a nightly run once, in small shares

Symptom: nightly_run sorted whole file splits of landed lines before it shuffled them, once as text for the latest lines and once packed for the report, and sorted them again for stage 1. A task's memory grew with the split until it spilled.
Evidence: Over 3.5 million lines one task held up to 235 MB, three scans read the lines, and 683 MB were shuffled for 0.08 GB of input. These splits still fit in memory, so nothing spilled at this size; full splits hold several times as many lines.
Fix: Packed lines are shuffled by key and batch first and sorted after it, so each task sorts a share and a very common key is spread over its batches. One table of steps per key and run now gives the latest lines, the report and the line counts, and stage 1 takes its rows as they are, one per key. States of earlier runs can still be continued.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1912 -> 1292 s, shuffle 7.47 -> 3.34 GB, spill 1.86 -> 0.00 GB, read 2.69 -> 1.64 GB, longest task 37 -> 40 s, peak JVM execution memory of a task 907 -> 268 MB; at 6 GB of input CPU 9248 -> 5925 s, shuffle 45.29 -> 20.50 GB, spill 9.23 -> 0.00 GB, read 16.50 -> 10.10 GB, longest task 50 -> 50 s, peak JVM execution memory of a task 912 -> 235 MB; with hot keys, at 1 GB of input CPU 1916 -> 1187 s, shuffle 7.47 -> 3.34 GB, spill 1.86 -> 0.00 GB, read 2.69 -> 1.64 GB, longest task 42 -> 30 s, peak JVM execution memory of a task 907 -> 268 MB.

@@ -5,33 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortline.functions.conform import pack_lines
-from cohortline.operators.current import LINE_ORDER, latest_struct
+from cohortline.functions.conform import pack_lines, packed_value
+from cohortline.operators.current import LINE_ORDER
 from cohortline.spec import Layout
 
 
-def changes_by_run(before: DataFrame, lines: DataFrame, layout: Layout) -> DataFrame:
-    """Keys that each run inserts into, or updates in, the table that ``before`` holds.
+def steps_by_run(before: DataFrame, lines: DataFrame, layout: Layout) -> DataFrame:
+    """What each run makes of each key: one row per key and run, with the key's latest line after that run.
 
-    ``before`` has the latest raw line per key, ``lines`` the new ones with their
-    ``run_date``.  Lines are reduced to one per key and run first, so the window
-    over a key's runs holds at most one row per run, however many lines the key
-    has.  Returns ``run_date``, ``inserted_patients`` and ``updated_patients``,
-    without runs that bring no key.
+    ``before`` has the latest line per key so far, ``lines`` the new ones with
+    their ``run_date``.  Besides the conformed line a step has ``run_date`` (NULL
+    for keys as they were before), the number of ``lines`` the run brought,
+    whether the key was ``inserted`` or ``updated``, and whether the step is the
+    ``latest`` one of its key.  Lines without a key only count as lines.
+
+    Lines are shuffled by key and batch before they are sorted, so a task sorts
+    its share of them and not a whole file split, and a key with very many lines
+    is spread over its batches.  At most one row per batch is left of a key
+    when all its rows meet.
     """
     key, line = layout.key, F.struct(*LINE_ORDER, "packed").alias("line")
-    fresh = pack_lines(lines.where(F.col(key).isNotNull()), layout, [key, "run_date", *LINE_ORDER])
-    per_run = fresh.groupBy(key, "run_date").agg(F.max(line).alias("line"))
-    known = pack_lines(before, layout, [key, *LINE_ORDER]).select(key, F.lit(None).cast("date").alias("run_date"), line)
-    runs = Window.partitionBy(key).orderBy(F.col("run_date").asc_nulls_first())
-    steps = per_run.unionByName(known).withColumn("now", F.max("line").over(runs.rowsBetween(Window.unboundedPreceding, 0)))
-    steps = steps.withColumn("earlier", F.lag("now").over(runs)).where("run_date IS NOT NULL")
+    fresh = pack_lines(lines, layout, [key, "run_date", *LINE_ORDER]).repartition(key, "batch_id")
+    per_batch = fresh.groupBy(key, "batch_id", "run_date").agg(F.max(line).alias("line"), F.count_distinct("line_no").alias("lines"))
+    known = pack_lines(before, layout, [key, *LINE_ORDER]).select(key, F.lit(None).cast("date").alias("run_date"), line, F.lit(0).cast("long").alias("lines"))
+    both = per_batch.drop("batch_id").unionByName(known).repartition(key)
+    per_run = both.groupBy(key, "run_date").agg(F.max("line").alias("line"), F.sum("lines").alias("lines"))
+
+    runs, keyed = Window.partitionBy(key).orderBy(F.col("run_date").asc_nulls_first()), F.col(key).isNotNull()
+    steps = per_run.withColumns({
+        "earlier": F.max("line").over(runs.rowsBetween(Window.unboundedPreceding, -1)),
+        "now": F.max("line").over(runs.rowsBetween(Window.unboundedPreceding, 0)),
+        "latest": keyed & F.lead(F.lit(True)).over(runs).isNull(),
+    })
     new = F.col("earlier").isNull()
-    return steps.groupBy("run_date").agg(F.count_if(new).alias("inserted_patients"), F.count_if(~new & (F.col("earlier.packed") != F.col("now.packed"))).alias("updated_patients"))
+    changed = {"inserted": keyed & new & F.col("run_date").isNotNull(), "updated": keyed & ~new & (F.col("earlier.packed") != F.col("now.packed"))}
+    values = [F.col(n) if n == key else packed_value("now.packed", layout, n) for n in layout.names]
+    return steps.select("run_date", "lines", *[c.alias(n) for n, c in changed.items()], "latest", *[f"now.{c}" for c in LINE_ORDER], *values)
+
+
+def changes_by_run(steps: DataFrame) -> DataFrame:
+    """``run_date``, ``lines``, ``inserted_patients`` and ``updated_patients`` of the runs in ``steps`` that brought lines."""
+    return steps.where("run_date IS NOT NULL").groupBy("run_date").agg(
+        F.sum("lines").alias("lines"), F.count_if("inserted").alias("inserted_patients"), F.count_if("updated").alias("updated_patients"))
 
 
-def latest_lines(before: DataFrame, lines: DataFrame, layout: Layout) -> DataFrame:
-    """The latest raw line per key of the table so far and the new lines."""
-    columns = [*LINE_ORDER, *layout.names]
-    both = before.select(columns).unionByName(lines.select(columns)).where(F.col(layout.key).isNotNull())
-    return both.groupBy(layout.key).agg(F.max(latest_struct(layout)).alias("line")).select("line.*").select(columns)
+def latest_lines(steps: DataFrame, layout: Layout) -> DataFrame:
+    """The latest line per key after all ``steps``; a table without steps holds only such lines."""
+    latest = steps.where("latest") if "latest" in steps.columns else steps
+    return latest.select(*LINE_ORDER, *layout.names)

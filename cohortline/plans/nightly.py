@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortline.functions.time import utc_date
-from cohortline.operators.nightly import changes_by_run, latest_lines
+from cohortline.operators.nightly import changes_by_run, latest_lines, steps_by_run
 from cohortline.plans.stages import run_stages
 from cohortline.plans.tables import SurveyTables
 from cohortline.streaming.changes import read_log
@@ -20,8 +20,8 @@ def nightly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     All pending dates are taken in by one set of Spark jobs, whose report still
     tells them apart.  ``<output>/stage1`` and ``<output>/stage2`` hold the tables after
-    the last run.  ``<output>/runs`` records finished runs and where the latest
-    line of every patient stands; it is written last, so a run that was stopped
+    the last run.  ``<output>/runs`` records finished runs and where the steps with the
+    latest line of every patient stand; it is written last, so a run that was stopped
     starts again from the state before it.  If the announced deliveries of a
     finished date have changed since, all dates are run anew.  Lines of batches
     that nobody announced are left out.  Returns the report of all finished runs.
@@ -37,20 +37,19 @@ def nightly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     pending = announced.select("batch_id", "run_date").distinct().join(finished.select("run_date"), "run_date", "left_anti")
     if not pending.isEmpty():
         last = finished.orderBy(F.desc("finished_at"), F.desc("run_date")).select("state", "patient_count").first()
-        before = spark.read.parquet(f"{last.state}/lines") if last else t.rows.limit(0)
-        lines = t.rows.join(pending, "batch_id")
-        latest_lines(before, lines, t.layout).write.parquet(f"{state}/lines")
-        _report(pending, lines, changes_by_run(before, lines, t.layout), last.patient_count if last else 0).write.parquet(f"{state}/report")
-        run_stages(spark, spark.read.parquet(f"{state}/lines"), t.layout, out)
+        before = latest_lines(spark.read.parquet(f"{last.state}/lines") if last else t.rows.limit(0), t.layout)
+        steps_by_run(before, t.rows.join(pending, "batch_id"), t.layout).write.parquet(f"{state}/lines")
+        steps = spark.read.parquet(f"{state}/lines")
+        _report(pending, changes_by_run(steps), last.patient_count if last else 0).write.parquet(f"{state}/report")
+        run_stages(spark, latest_lines(steps, t.layout), t.layout, out, one_per_key=True)
         done = spark.read.parquet(f"{state}/report").join(digests, "run_date").withColumns({"state": F.lit(state), "finished_at": F.current_timestamp()})
         done.coalesce(1).write.mode("overwrite" if anew else "append").parquet(f"{out}/runs")
     return read_log(spark, f"{out}/runs", _RUNS).drop("digest", "state", "finished_at")
 
 
-def _report(pending: DataFrame, lines: DataFrame, changes: DataFrame, patients_before: int) -> DataFrame:
+def _report(pending: DataFrame, changes: DataFrame, patients_before: int) -> DataFrame:
     """A row per pending run; the running total is over dates, of which there is one a day."""
-    landed = lines.select("run_date", "batch_id", "line_no").distinct().groupBy("run_date").agg(F.count("*").alias("lines"))
     deliveries = pending.groupBy("run_date").agg(F.count("*").alias("deliveries"))
-    runs = deliveries.join(landed, "run_date", "left").join(changes, "run_date", "left").fillna(0)
+    runs = deliveries.join(changes, "run_date", "left").fillna(0)
     total = F.sum("inserted_patients").over(Window.orderBy("run_date")) + F.lit(patients_before)
     return runs.select("run_date", "deliveries", "lines", "inserted_patients", "updated_patients", total.alias("patient_count"))

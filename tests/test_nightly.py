@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortline.functions.conform import conform_columns
+from cohortline.operators.nightly import changes_by_run, latest_lines, steps_by_run
 from cohortline.plans.nightly import nightly_run
+from cohortline.plans.stages import clean_records
 from cohortline.plans.tables import SurveyTables
 from cohortline.sources.parquet import read_stage
 
@@ -53,3 +55,32 @@ def test_resumed_and_renewed_runs_match_single_nights(spark, request, tmp_path,
     landed.batches.where("batch_id % 2 = 0").write.mode("overwrite").parquet(str(tmp_path / "survey_batches.parquet"))
     want, _ = night_by_night(t)
     assert sorted(tuple(r) for r in nightly_run(spark, t.root).collect()) == want
+
+
+def _steps(t, before, night):
+    lines = t.rows.where(F.col("batch_id") % 2 == night).withColumn("run_date", F.lit(dt.date(2026, 1, 1 + night)))
+    return steps_by_run(before, lines, t.layout)
+
+
+def test_lines_are_shuffled_before_they_are_sorted(spark, odd):
+    t = SurveyTables(spark, odd)
+    plan = _steps(t, t.rows.limit(0), 1)._jdf.queryExecution().sparkPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan[plan.rindex("REPARTITION_BY_COL"):]
+
+
+def test_steps_go_on_from_steps_and_from_landed_lines(spark, odd):
+    t = SurveyTables(spark, odd)
+    first = _steps(t, t.rows.limit(0), 0)
+    landed = t.rows.join(latest_lines(first, t.layout).select("batch_id", "line_no"), ["batch_id", "line_no"], "left_semi").distinct()
+    steps = [_steps(t, latest_lines(before, t.layout), 1) for before in (first, landed)]
+    assert changes_by_run(steps[0]).collect() == changes_by_run(steps[1]).collect()
+    patients = [set(clean_records(latest_lines(s, t.layout), t.layout, one_per_key=True).collect()) for s in steps]
+    assert patients[0] == patients[1] == set(clean_records(t.rows, t.layout).collect())
+
+
+def test_one_record_per_key_is_cleaned_without_a_shuffle(spark, small):
+    t = SurveyTables(spark, small)
+    records = t.rows.dropDuplicates(["patient_id"]).localCheckpoint()
+    cleaned = clean_records(records, t.layout, one_per_key=True)
+    assert "Exchange" not in cleaned._jdf.queryExecution().executedPlan().toString()
+    assert set(cleaned.collect()) == set(clean_records(records, t.layout).collect())
