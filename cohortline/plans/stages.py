@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,13 +38,13 @@ def clean_records(records: DataFrame, layout: Layout, order: Sequence[str] = LIN
     return reduced.select(*[F.col(key) if n == key else packed_value("_s.packed", layout, n) for n in layout.names])
 
 
-def clean_stage(records: DataFrame, layout: Layout, root: str, order: Sequence[str] = LINE_ORDER, one_per_key: bool = False) -> str:
-    """Stage 1: write ``<root>/stage1/patients`` from raw text records, replacing it."""
+def clean_stage(records: DataFrame, layout: Layout, root: str, order: Sequence[str] = LINE_ORDER, one_per_key: bool = False) -> int:
+    """Stage 1: write ``<root>/stage1/patients`` from raw text records, replacing it; return the rows written."""
     return write_stage(clean_records(records, layout, order, one_per_key), root, *STAGE1)
 
 
-def feature_stage(spark: SparkSession, layout: Layout, root: str) -> str:
-    """Stage 2: read stage 1 as written and write its feature projection.
+def feature_stage(spark: SparkSession, layout: Layout, root: str) -> int:
+    """Stage 2: read stage 1 as written and write its feature projection; return the rows written.
 
     Reading the written table back (instead of recomputing it) means stage 2
     never disagrees with stage 1 and the transform shuffles the input once.
@@ -55,18 +56,11 @@ def feature_stage(spark: SparkSession, layout: Layout, root: str) -> str:
 def run_stages(spark: SparkSession, records: DataFrame, layout: Layout, root: str,
                order: Sequence[str] = LINE_ORDER, one_per_key: bool = False) -> DataFrame:
     """Run both stages; report (stage, table_name, row_count) of the written tables."""
-    clean_stage(records, layout, root, order, one_per_key)
-    feature_stage(spark, layout, root)
-    return written_report(spark, root)
-
-
-def written_report(spark: SparkSession, root: str) -> DataFrame:
-    """(stage, table_name, row_count) of both written stage tables."""
-    parts = []
-    for stage, name in (STAGE1, STAGE2):
-        parts.append(
-            read_stage(spark, root, stage, name)
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(stage).alias("stage"), F.lit(name).alias("table_name"), "row_count")
-        )
-    return parts[0].unionByName(parts[1])
+    counts = {STAGE1: clean_stage(records, layout, root, order, one_per_key), STAGE2: feature_stage(spark, layout, root)}
+    return written_report(spark, counts)
+
+
+def written_report(spark: SparkSession, counts: Mapping[tuple[str, str], int]) -> DataFrame:
+    """(stage, table_name, row_count) of the written stage tables, without reading them again."""
+    stages, names = zip(*counts)
+    return spark.createDataFrame(pa.table({"stage": stages, "table_name": names, "row_count": pa.array(counts.values(), pa.int64())}))

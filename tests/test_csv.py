@@ -42,12 +42,20 @@ def test_transform_rejects_wrong_argument_count(spark):
 
 def test_transform_job_end_to_end(spark, tmp_path):
     _write(tmp_path / "in" / "a.csv", RAW, [_values("P1"), _values("P1", "High"), _values(" P1"), _values("P2")])
-    report = {r.table_name: (r.stage, r.row_count) for r in transform_job(spark, [str(tmp_path / "in"), str(tmp_path / "out")]).collect()}
+    written = transform_job(spark, [str(tmp_path / "in"), str(tmp_path / "out")])
+    report = {r.table_name: (r.stage, r.row_count) for r in written.collect()}
     assert report == {"patients": ("stage1", 3), "patients_features": ("stage2", 3)}
+    assert "FileScan" not in written._jdf.queryExecution().executedPlan().toString()  # the tables are not read again to count them
     stage1 = spark.read.parquet(str(tmp_path / "out" / "stage1" / "patients"))
     assert {r.patient_id: r.level for r in stage1.collect()}["P1"] == "High"
 
 
+def test_records_without_keys_give_empty_tables(spark, tmp_path):
+    _write(tmp_path / "in" / "a.csv", RAW, [_values("")])
+    report = transform_job(spark, [str(tmp_path / "in"), str(tmp_path / "out")]).collect()
+    assert sorted(r.row_count for r in report) == [0, 0]
+
+
 def test_inferred_reader_renames(spark, tmp_path):
     _write(tmp_path / "in" / "a.csv", ["index"] + RAW, [["0"] + _values("P1")])
     df = read_csv_inferred(spark, str(tmp_path / "in"), PATIENT_LAYOUT.rename_map)
